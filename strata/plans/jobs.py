@@ -1,26 +1,312 @@
 """Ready-to-run jobs: each reads the extract tables of a folder and returns one result.
 
 Every job takes ``(spark, folder)`` plus optional parameters; ``as_of`` is the
-run time that dates are judged against (future birthdates, ages, recency).
+run time that dates are judged against (future birthdates, ages, recency) and
+that stamps the silver rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import reports
+from strata.operators import cleanse as C
+from strata.operators import quality as Q
+from strata.operators import reports as R
 from strata.plans.star import Star, build_star, cleanse
-from strata.sources.tables import read_extract_tables
+from strata.sources.tables import read_extract_tables, read_table
 
 # Run time used when a job is not given one, so that repeated runs agree.
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
 
 def star(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Star:
+    """Cleanse the six extract tables of ``folder`` and build the star schema."""
     return build_star(cleanse(read_extract_tables(spark, folder), as_of))
 
 
+def _silver(spark: SparkSession, folder: str, table: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return C.CLEANSERS[table](read_table(spark, folder, table), as_of)
+
+
+# ---------------------------------------------------------------- silver
+
+def clean_customers(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _silver(spark, folder, "crm_cust_info", as_of)
+
+
+def clean_products(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _silver(spark, folder, "crm_prd_info", as_of)
+
+
+def clean_sales(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _silver(spark, folder, "crm_sales_details", as_of)
+
+
+def clean_sales_price_variant(spark: SparkSession, folder: str,
+                              as_of=DEFAULT_AS_OF) -> DataFrame:
+    return C.clean_sales(read_table(spark, folder, "crm_sales_details"), as_of,
+                         price_trigger="price")
+
+
+def clean_demographics(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _silver(spark, folder, "erp_cust_az12", as_of)
+
+
+def clean_locations(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _silver(spark, folder, "erp_loc_a101", as_of)
+
+
+def clean_categories(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _silver(spark, folder, "erp_px_cat_g1v2", as_of)
+
+
+# ---------------------------------------------------------------- gold
+
+def dim_customers(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return star(spark, folder, as_of).dim_customers
+
+
+def dim_products(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from strata.operators.modeling import dim_products as build
+    return build(clean_products(spark, folder, as_of), clean_categories(spark, folder, as_of))
+
+
+def fact_sales(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return star(spark, folder, as_of).fact_sales
+
+
+# ---------------------------------------------------------------- reports
+
 def monthly_sales_by_category(spark: SparkSession, folder: str,
                               as_of=DEFAULT_AS_OF) -> DataFrame:
     s = star(spark, folder, as_of)
-    return reports.monthly_sales_by_category(s.fact_sales, s.dim_products, s.products_rows)
+    return R.monthly_sales_by_category(s.fact_sales, s.dim_products, s.products_rows)
+
+
+def customer_behavior(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    s = star(spark, folder, as_of)
+    return R.customer_behavior(s.fact_sales, s.dim_customers, as_of, s.customers_rows)
+
+
+def product_performance(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    s = star(spark, folder, as_of)
+    return R.product_performance(s.fact_sales, s.dim_products, s.products_rows)
+
+
+def sales_trends(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                 grain: str = "month") -> DataFrame:
+    return R.sales_trends(star(spark, folder, as_of).fact_sales, grain)
+
+
+def sales_measures_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    s = star(spark, folder, as_of)
+    return R.sales_measures_summary(s.fact_sales, s.products_rows, s.customers_rows)
+
+
+def sales_by_country(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    s = star(spark, folder, as_of)
+    return R.sales_by_country(s.fact_sales, s.dim_customers, s.customers_rows)
+
+
+def customer_demographic_sales(spark: SparkSession, folder: str,
+                               as_of=DEFAULT_AS_OF) -> DataFrame:
+    s = star(spark, folder, as_of)
+    return R.customer_demographic_sales(s.fact_sales, s.dim_customers)
+
+
+def top_products_by_revenue(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                            k: int = 10) -> DataFrame:
+    s = star(spark, folder, as_of)
+    return R.top_products_by_revenue(s.fact_sales, s.dim_products, k, s.products_rows)
+
+
+def top_customers_by_revenue(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                             k: int = 10) -> DataFrame:
+    s = star(spark, folder, as_of)
+    return R.top_customers_by_revenue(s.fact_sales, s.dim_customers, k, s.customers_rows)
+
+
+def category_share_of_sales(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    s = star(spark, folder, as_of)
+    return R.category_share_of_sales(s.fact_sales, s.dim_products, s.products_rows)
+
+
+def sales_by_product_line(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    s = star(spark, folder, as_of)
+    return R.sales_by_product_line(s.fact_sales, s.dim_products, s.products_rows)
+
+
+def customer_age_groups(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    s = star(spark, folder, as_of)
+    return R.customer_age_groups(s.fact_sales, s.dim_customers, as_of)
+
+
+def customer_spend_segments(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return R.customer_spend_segments(star(spark, folder, as_of).fact_sales)
+
+
+def customer_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    s = star(spark, folder, as_of)
+    return R.customer_report(s.fact_sales, s.dim_customers, as_of, s.customers_rows)
+
+
+def product_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    s = star(spark, folder, as_of)
+    return R.product_report(s.fact_sales, s.dim_products, as_of, s.products_rows)
+
+
+def yearly_product_performance(spark: SparkSession, folder: str,
+                               as_of=DEFAULT_AS_OF) -> DataFrame:
+    s = star(spark, folder, as_of)
+    return R.yearly_product_performance(s.fact_sales, s.dim_products, s.products_rows)
+
+
+def customer_cohorts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return R.customer_cohorts(star(spark, folder, as_of).fact_sales)
+
+
+def order_fulfilment_lead_times(spark: SparkSession, folder: str,
+                                as_of=DEFAULT_AS_OF) -> DataFrame:
+    return R.order_fulfilment_lead_times(star(spark, folder, as_of).fact_sales)
+
+
+def order_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return R.order_summary(star(spark, folder, as_of).fact_sales)
+
+
+def product_cost_segments(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return R.product_cost_segments(dim_products(spark, folder, as_of))
+
+
+# ---------------------------------------------------------------- quality checks
+
+def check_customer_id_unique(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.check_customer_id_unique(clean_customers(spark, folder, as_of))
+
+
+def check_customer_key_padding(spark: SparkSession, folder: str,
+                               as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.check_customer_key_padding(clean_customers(spark, folder, as_of))
+
+
+def profile_marital_status(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.profile_marital_status(clean_customers(spark, folder, as_of))
+
+
+def check_product_id_unique(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.check_product_id_unique(clean_products(spark, folder, as_of))
+
+
+def check_product_name_padding(spark: SparkSession, folder: str,
+                               as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.check_product_name_padding(clean_products(spark, folder, as_of))
+
+
+def check_product_cost(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.check_product_cost(clean_products(spark, folder, as_of))
+
+
+def profile_product_line(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.profile_product_line(clean_products(spark, folder, as_of))
+
+
+def check_product_dates(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.check_product_dates(clean_products(spark, folder, as_of))
+
+
+def check_raw_due_dates(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.check_raw_due_dates(read_table(spark, folder, "crm_sales_details"))
+
+
+def check_sales_date_order(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.check_sales_date_order(clean_sales(spark, folder, as_of))
+
+
+def check_sales_arithmetic(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.check_sales_arithmetic(clean_sales(spark, folder, as_of))
+
+
+def check_birthdates(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.check_birthdates(clean_demographics(spark, folder, as_of), as_of)
+
+
+def profile_gender(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.profile_gender(clean_demographics(spark, folder, as_of))
+
+
+def profile_country(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.profile_country(clean_locations(spark, folder, as_of))
+
+
+def check_category_padding(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.check_category_padding(clean_categories(spark, folder, as_of))
+
+
+def check_category_padding_both(spark: SparkSession, folder: str,
+                                as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.check_category_padding(clean_categories(spark, folder, as_of), side="both")
+
+
+def profile_maintenance(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.profile_maintenance(clean_categories(spark, folder, as_of))
+
+
+def check_customer_key_unique(spark: SparkSession, folder: str,
+                              as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.check_customer_key_unique(dim_customers(spark, folder, as_of))
+
+
+def check_product_key_unique(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.check_product_key_unique(dim_products(spark, folder, as_of))
+
+
+def check_fact_references(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    s = star(spark, folder, as_of)
+    return Q.check_fact_references(s.fact_sales, s.dim_customers, s.dim_products)
+
+
+def check_lookup_key_duplicates(spark: SparkSession, folder: str,
+                                as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.check_lookup_key_duplicates(
+        clean_demographics(spark, folder, as_of), clean_locations(spark, folder, as_of),
+        clean_categories(spark, folder, as_of), clean_products(spark, folder, as_of))
+
+
+def fact_row_reconciliation(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    s = star(spark, folder, as_of)
+    return Q.fact_row_reconciliation(s.silver["crm_sales_details"], s.fact_sales)
+
+
+def unmatched_customer_links(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.unmatched_customer_links(clean_customers(spark, folder, as_of),
+                                      clean_demographics(spark, folder, as_of),
+                                      clean_locations(spark, folder, as_of))
+
+
+def erp_only_customers(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.erp_only_customers(clean_customers(spark, folder, as_of),
+                                clean_demographics(spark, folder, as_of),
+                                clean_locations(spark, folder, as_of))
+
+
+def sales_repair_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.sales_repair_report(read_table(spark, folder, "crm_sales_details"))
+
+
+def validate_raw_dates_strict(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.validate_raw_dates_strict(read_table(spark, folder, "crm_sales_details"))
+
+
+def check_field_lengths(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.check_field_lengths(read_extract_tables(spark, folder))
+
+
+def run_quality_checks_in_memory(spark: SparkSession, folder: str,
+                                 as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The check suite over layers built in this session without writing them."""
+    bronze = read_extract_tables(spark, folder)
+    s = build_star(cleanse(bronze, as_of))
+    tables = Q.Tables(bronze, s.silver, {"dim_customers": s.dim_customers,
+                                         "dim_products": s.dim_products,
+                                         "fact_sales": s.fact_sales}, as_of)
+    return Q.run_checks(tables)
