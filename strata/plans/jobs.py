@@ -7,13 +7,23 @@ that stamps the silver rows.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import cleanse as C
 from strata.operators import quality as Q
 from strata.operators import reports as R
+from strata.operators import sketches as S
+from strata.plans import warehouse as W
 from strata.plans.star import Star, build_star, cleanse
+from strata.schemas import BRONZE
+from strata.session import checkpoint_dir
+from strata.sources import extracts as X
 from strata.sources.tables import read_extract_tables, read_table
+from strata.sources.warehouse import LoadFailed, Warehouse, new_run_id
+from strata.streaming import sales as ST
 
 # Run time used when a job is not given one, so that repeated runs agree.
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
@@ -310,3 +320,176 @@ def run_quality_checks_in_memory(spark: SparkSession, folder: str,
                                          "dim_products": s.dim_products,
                                          "fact_sales": s.fact_sales}, as_of)
     return Q.run_checks(tables)
+
+
+# ---------------------------------------------------------------- raw deliveries
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/extract_lines.parquet")
+
+
+def read_customer_extract(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return X.read_extract(_lines(spark, folder), "crm_cust_info")
+
+
+def read_product_extract(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return X.read_extract(_lines(spark, folder), "crm_prd_info")
+
+
+def read_sales_extract(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return X.read_extract(_lines(spark, folder), "crm_sales_details")
+
+
+def read_demographics_extract(spark: SparkSession, folder: str,
+                              as_of=DEFAULT_AS_OF) -> DataFrame:
+    return X.read_extract(_lines(spark, folder), "erp_cust_az12")
+
+
+def quarantine_extract_rejects(spark: SparkSession, folder: str,
+                               as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Store every rejected delivered line in a quarantine table and return it."""
+    wh = fresh_warehouse(spark)
+    path = f"{wh.quarantine_path}/extract_lines/run={wh.run_id}"
+    X.extract_rejects(_lines(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str,
+                                       as_of=DEFAULT_AS_OF) -> DataFrame:
+    return S.approx_distinct_customers_by_month(clean_sales(spark, folder, as_of))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str,
+                                 as_of=DEFAULT_AS_OF) -> DataFrame:
+    return S.approx_order_value_quantiles(clean_sales(spark, folder, as_of))
+
+
+def approx_heavy_products(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return S.approx_heavy_products(read_table(spark, folder, "crm_sales_details"))
+
+
+# ---------------------------------------------------------------- warehouse runs
+
+# max_errors that lets every table load, for jobs that need all layers present.
+LOAD_EVERYTHING = 2**62
+
+
+def fresh_warehouse(spark: SparkSession) -> Warehouse:
+    """A new warehouse root inside the session's shared checkpoint folder."""
+    return Warehouse(spark, f"{checkpoint_dir(spark).rstrip('/')}/warehouse-{new_run_id()}")
+
+
+def _entries_of(step) -> list:
+    try:
+        return step()
+    except LoadFailed as failure:
+        return failure.entries
+
+
+def load_bronze(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                max_errors: int = 10) -> DataFrame:
+    wh = fresh_warehouse(spark)
+    entries = _entries_of(lambda: W.load_bronze(wh, read_extract_tables(spark, folder),
+                                                max_errors))
+    return W.audit_frame(wh, entries)
+
+
+def load_bronze_from_extracts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                              batch_id: int | None = None, max_errors: int = 10) -> DataFrame:
+    """Load one delivery (by default the latest) from raw lines into bronze."""
+    lines = _lines(spark, folder)
+    if batch_id is None:
+        batch_id = lines.agg(F.max("batch_id")).first()[0]
+    wh = fresh_warehouse(spark)
+    entries = _entries_of(lambda: W.load_bronze_from_extracts(wh, lines, batch_id, max_errors))
+    return W.audit_frame(wh, entries).select(
+        "table_name", "rows_read", "rows_written", "rows_rejected", "status")
+
+
+def _loaded(spark: SparkSession, folder: str, max_errors: int = LOAD_EVERYTHING) -> Warehouse:
+    wh = fresh_warehouse(spark)
+    W.load_bronze(wh, read_extract_tables(spark, folder), max_errors)
+    return wh
+
+
+def load_silver(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    wh = _loaded(spark, folder)
+    return W.audit_frame(wh, _entries_of(lambda: W.load_silver(wh, as_of)))
+
+
+def build_gold(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    wh = _loaded(spark, folder)
+    W.load_silver(wh, as_of)
+    return W.audit_frame(wh, _entries_of(lambda: W.build_gold(wh)))
+
+
+def run_quality_checks(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    wh = _loaded(spark, folder)
+    W.load_silver(wh, as_of)
+    W.build_gold(wh)
+    return W.run_quality_checks(wh, as_of)
+
+
+def refresh_warehouse(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                      max_errors: int = 10) -> DataFrame:
+    wh = fresh_warehouse(spark)
+    tables = read_extract_tables(spark, folder)
+    return W.audit_frame(wh, _entries_of(lambda: W.refresh_warehouse(wh, tables, as_of,
+                                                                     max_errors)))
+
+
+def publish_model(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    wh = fresh_warehouse(spark)
+    W.refresh_warehouse(wh, read_extract_tables(spark, folder), as_of, LOAD_EVERYTHING)
+    return W.publish_model(wh)
+
+
+def layer_row_reconciliation(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return W.layer_row_counts(read_extract_tables(spark, folder), as_of)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_root(spark: SparkSession) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/stream-{new_run_id()}"
+
+
+def _stream_source(folder: str, table: str) -> tuple[str, str | None]:
+    """Folder to stream and file filter for a table kept as ``<folder>/<table>.parquet``.
+
+    A table stored as a single local file is streamed from its folder with a
+    file-name filter; a table stored as a folder is streamed directly.
+    """
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    if os.path.isfile(path):
+        return folder, f"{table}.parquet"
+    return path, None
+
+
+def stream_clean_sales(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    root = _stream_root(spark)
+    source, glob = _stream_source(folder, "crm_sales_details")
+    ST.clean_sales_stream(spark, source, f"{root}/silver_sales", f"{root}/_checkpoint",
+                          as_of, file_glob=glob).awaitTermination()
+    return spark.read.parquet(f"{root}/silver_sales")
+
+
+def stream_sales_extract(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    root = _stream_root(spark)
+    source, glob = _stream_source(folder, "extract_lines")
+    ST.sales_extract_stream(spark, source, root, f"{root}/_checkpoint",
+                            file_glob=glob).awaitTermination()
+    schema = "batch_id bigint, line_no bigint, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in BRONZE["crm_sales_details"].fields)
+    return ST.read_stream_output(spark, f"{root}/accepted", schema)
+
+
+def stream_daily_sales(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    root = _stream_root(spark)
+    source, glob = _stream_source(folder, "crm_sales_details")
+    ST.daily_sales_stream(spark, source, root, f"{root}/_checkpoint", as_of,
+                          file_glob=glob).awaitTermination()
+    updates = ST.read_stream_output(spark, f"{root}/order_updates", ST.ORDER_UPDATES_SCHEMA)
+    return ST.current_daily_sales(updates)
