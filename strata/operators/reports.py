@@ -433,3 +433,241 @@ FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
 WHERE f.order_date IS NOT NULL
 GROUP BY CAST(date_trunc('month', f.order_date) AS DATE), upper(rtrim(p.category, ' '))
 """)
+
+_RUN_DATE = "DATE '2025-01-01'"
+
+
+def _sql_months(a: str, b: str) -> str:
+    return f"((year({b}) - year({a})) * 12 + month({b}) - month({a}))"
+
+
+def _sql_age(birth: str) -> str:
+    return (f"(year({_RUN_DATE}) - year({birth}) - CASE WHEN month({_RUN_DATE}) < month({birth}) "
+            f"OR (month({_RUN_DATE}) = month({birth}) AND day({_RUN_DATE}) < day({birth})) "
+            f"THEN 1 ELSE 0 END)")
+
+
+def _sql_sum0(c: str) -> str:
+    return f"CAST(coalesce(sum({c}), 0) AS BIGINT)"
+
+
+CUSTOMER_BEHAVIOR_SQL = over_star(f"""
+SELECT f.customer_key, min(c.customer_id) AS customer_id,
+       count(DISTINCT f.order_number) AS orders, count(DISTINCT f.product_key) AS products,
+       {_sql_sum0('f.sales_amount')} AS total_sales, {_sql_sum0('f.quantity')} AS total_quantity,
+       min(f.order_date) AS first_order_date, max(f.order_date) AS last_order_date,
+       CAST({_RUN_DATE} - max(f.order_date) AS INTEGER) AS days_since_last_order
+FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+WHERE f.customer_key IS NOT NULL
+GROUP BY f.customer_key
+""")
+
+PRODUCT_PERFORMANCE_SQL = over_star(f"""
+SELECT t.product_key, p.product_number, p.category, t.units, t.total_sales, t.orders,
+       t.total_sales - t.units * p.cost AS margin,
+       CAST(rank() OVER (PARTITION BY upper(rtrim(p.category, ' '))
+                         ORDER BY t.total_sales DESC) AS INTEGER) AS category_rank
+FROM (SELECT product_key, {_sql_sum0('quantity')} AS units,
+             {_sql_sum0('sales_amount')} AS total_sales, count(DISTINCT order_number) AS orders
+      FROM fact_sales WHERE product_key IS NOT NULL GROUP BY product_key) t
+LEFT JOIN dim_products p ON t.product_key = p.product_key
+""")
+
+
+def _sales_trends_sql(grain: str) -> str:
+    return over_star(f"""
+SELECT period_start, total_sales, orders, customers,
+       CAST(sum(total_sales) OVER (ORDER BY period_start
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total,
+       total_sales - lag(total_sales) OVER (ORDER BY period_start) AS change_from_previous
+FROM (SELECT CAST(date_trunc('{grain}', order_date) AS DATE) AS period_start,
+             {_sql_sum0('sales_amount')} AS total_sales,
+             count(DISTINCT order_number) AS orders, count(DISTINCT customer_key) AS customers
+      FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1) p
+""")
+
+
+SALES_TRENDS_SQL = _sales_trends_sql("month")
+SALES_TRENDS_YEARLY_SQL = _sales_trends_sql("year")
+
+SALES_MEASURES_SUMMARY_SQL = over_star(f"""
+SELECT {_sql_sum0('sales_amount')} AS total_sales, {_sql_sum0('quantity')} AS total_quantity,
+       avg(price) AS avg_price, count(*) AS order_lines, count(DISTINCT order_number) AS orders,
+       (SELECT count(*) FROM dim_products) AS products,
+       (SELECT count(*) FROM dim_customers) AS customers,
+       count(DISTINCT customer_key) AS customers_with_orders,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM fact_sales
+""")
+
+SALES_BY_COUNTRY_SQL = over_star(f"""
+SELECT min(c.country) AS country, count(DISTINCT f.customer_key) AS customers,
+       count(DISTINCT f.order_number) AS orders, {_sql_sum0('f.sales_amount')} AS total_sales,
+       {_sql_sum0('f.quantity')} AS total_quantity
+FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
+GROUP BY upper(rtrim(c.country, ' '))
+""")
+
+_PER_CUSTOMER_SALES = f"""(SELECT customer_key, {_sql_sum0('sales_amount')} AS sales
+      FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key)"""
+
+CUSTOMER_DEMOGRAPHIC_SALES_SQL = over_star(f"""
+SELECT c.gender, c.marital_status, count(*) AS customers, count(s.customer_key) AS buyers,
+       {_sql_sum0('s.sales')} AS total_sales
+FROM dim_customers c LEFT JOIN {_PER_CUSTOMER_SALES} s ON c.customer_key = s.customer_key
+GROUP BY c.gender, c.marital_status
+""")
+
+TOP_PRODUCTS_BY_REVENUE_SQL = over_star(f"""
+SELECT * FROM (
+  SELECT t.product_key, p.product_number, p.product_name, p.category, t.total_sales,
+         CAST(rank() OVER (ORDER BY t.total_sales DESC) AS INTEGER) AS sales_rank
+  FROM (SELECT product_key, {_sql_sum0('sales_amount')} AS total_sales
+        FROM fact_sales WHERE product_key IS NOT NULL GROUP BY product_key) t
+  LEFT JOIN dim_products p ON t.product_key = p.product_key) r
+WHERE sales_rank <= 10
+""")
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = over_star(f"""
+SELECT * FROM (
+  SELECT t.customer_key, c.customer_id, c.first_name, c.last_name, c.country, t.total_sales,
+         t.orders, CAST(rank() OVER (ORDER BY t.total_sales DESC) AS INTEGER) AS sales_rank
+  FROM (SELECT customer_key, {_sql_sum0('sales_amount')} AS total_sales,
+               count(DISTINCT order_number) AS orders
+        FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key) t
+  LEFT JOIN dim_customers c ON t.customer_key = c.customer_key) r
+WHERE sales_rank <= 10
+""")
+
+CATEGORY_SHARE_OF_SALES_SQL = over_star(f"""
+SELECT category, total_sales,
+       CASE WHEN sum(total_sales) OVER () = 0 THEN NULL
+            ELSE 100.0 * total_sales / sum(total_sales) OVER () END AS share_pct
+FROM (SELECT min(p.category) AS category, {_sql_sum0('f.sales_amount')} AS total_sales
+      FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
+      GROUP BY upper(rtrim(p.category, ' '))) g
+""")
+
+SALES_BY_PRODUCT_LINE_SQL = over_star(f"""
+SELECT p.product_line, count(DISTINCT f.product_key) AS products,
+       {_sql_sum0('f.quantity')} AS total_quantity, {_sql_sum0('f.sales_amount')} AS total_sales
+FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
+GROUP BY p.product_line
+""")
+
+CUSTOMER_AGE_GROUPS_SQL = over_star(f"""
+SELECT age_group, count(*) AS customers, {_sql_sum0('s.sales')} AS total_sales
+FROM (SELECT customer_key,
+             CASE WHEN a IS NULL THEN 'unknown' WHEN a < 20 THEN 'under 20'
+                  WHEN a < 30 THEN '20-29' WHEN a < 40 THEN '30-39' WHEN a < 50 THEN '40-49'
+                  ELSE '50+' END AS age_group
+      FROM (SELECT customer_key, {_sql_age('birthdate')} AS a FROM dim_customers) x) c
+LEFT JOIN {_PER_CUSTOMER_SALES} s ON c.customer_key = s.customer_key
+GROUP BY age_group
+""")
+
+_SEGMENT = ("CASE WHEN lifespan >= 12 AND total_sales > 5000 THEN 'VIP' "
+            "WHEN lifespan >= 12 THEN 'Regular' ELSE 'New' END")
+
+_CUSTOMER_TOTALS = f"""(SELECT customer_key, {_sql_sum0('sales_amount')} AS total_sales,
+        {_sql_sum0('quantity')} AS total_quantity, count(DISTINCT order_number) AS orders,
+        count(DISTINCT product_key) AS products, min(order_date) AS first_order,
+        max(order_date) AS last_order,
+        {_sql_months('min(order_date)', 'max(order_date)')} AS lifespan
+      FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key)"""
+
+CUSTOMER_SPEND_SEGMENTS_SQL = over_star(f"""
+SELECT segment, count(*) AS customers, CAST(sum(total_sales) AS BIGINT) AS total_sales
+FROM (SELECT total_sales, {_SEGMENT} AS segment FROM {_CUSTOMER_TOTALS} t) s
+GROUP BY segment
+""")
+
+CUSTOMER_REPORT_SQL = over_star(f"""
+SELECT t.customer_key, c.customer_number,
+       concat(coalesce(c.first_name, ''), ' ', coalesce(c.last_name, '')) AS customer_name,
+       CAST({_sql_age('c.birthdate')} AS INTEGER) AS age, {_SEGMENT} AS segment,
+       t.orders, t.total_sales, t.total_quantity, t.products, t.last_order AS last_order_date,
+       CAST(t.lifespan AS INTEGER) AS lifespan_months,
+       CAST({_sql_months('t.last_order', _RUN_DATE)} AS INTEGER) AS recency_months,
+       CASE WHEN t.orders = 0 THEN 0.0 ELSE t.total_sales / t.orders END AS avg_order_value,
+       CASE WHEN t.lifespan IS NULL OR t.lifespan = 0 THEN CAST(t.total_sales AS DOUBLE)
+            ELSE t.total_sales / t.lifespan END AS avg_monthly_spend
+FROM {_CUSTOMER_TOTALS} t LEFT JOIN dim_customers c ON t.customer_key = c.customer_key
+""")
+
+PRODUCT_REPORT_SQL = over_star(f"""
+SELECT t.product_key, p.product_name, p.category, p.subcategory, p.cost,
+       t.last_sale AS last_sale_date,
+       CAST({_sql_months('t.last_sale', _RUN_DATE)} AS INTEGER) AS recency_months,
+       CAST(t.lifespan AS INTEGER) AS lifespan_months, t.orders, t.customers, t.total_sales,
+       t.total_quantity, t.avg_selling_price,
+       CASE WHEN t.orders = 0 THEN 0.0 ELSE t.total_sales / t.orders END AS avg_order_revenue,
+       CASE WHEN t.lifespan IS NULL OR t.lifespan = 0 THEN CAST(t.total_sales AS DOUBLE)
+            ELSE t.total_sales / t.lifespan END AS avg_monthly_revenue,
+       CASE WHEN t.total_sales > 50000 THEN 'High-Performer'
+            WHEN t.total_sales >= 10000 THEN 'Mid-Range' ELSE 'Low-Performer' END AS performance
+FROM (SELECT product_key, max(order_date) AS last_sale,
+             {_sql_months('min(order_date)', 'max(order_date)')} AS lifespan,
+             count(DISTINCT order_number) AS orders, count(DISTINCT customer_key) AS customers,
+             {_sql_sum0('sales_amount')} AS total_sales, {_sql_sum0('quantity')} AS total_quantity,
+             avg(CASE WHEN quantity > 0 AND sales_amount IS NOT NULL
+                      THEN CAST(sales_amount AS DOUBLE) / quantity END) AS avg_selling_price
+      FROM fact_sales WHERE product_key IS NOT NULL GROUP BY product_key) t
+LEFT JOIN dim_products p ON t.product_key = p.product_key
+""")
+
+YEARLY_PRODUCT_PERFORMANCE_SQL = over_star(f"""
+SELECT y.product_key, y.product_name, y.year, y.total_sales,
+       avg(y.total_sales) OVER (PARTITION BY y.product_key) AS avg_sales,
+       y.total_sales - avg(y.total_sales) OVER (PARTITION BY y.product_key) AS diff_from_avg,
+       prev.total_sales AS previous_year_sales,
+       y.total_sales - prev.total_sales AS change_from_previous_year
+FROM (SELECT f.product_key, min(p.product_name) AS product_name,
+             CAST(year(f.order_date) AS INTEGER) AS year,
+             {_sql_sum0('f.sales_amount')} AS total_sales
+      FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
+      WHERE f.order_date IS NOT NULL GROUP BY f.product_key, year(f.order_date)) y
+LEFT JOIN (SELECT f.product_key, CAST(year(f.order_date) AS INTEGER) AS year,
+                  {_sql_sum0('f.sales_amount')} AS total_sales
+           FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
+           WHERE f.order_date IS NOT NULL GROUP BY f.product_key, year(f.order_date)) prev
+  ON prev.product_key = y.product_key AND prev.year = y.year - 1
+""")
+
+CUSTOMER_COHORTS_SQL = over_star(f"""
+SELECT c.cohort_month,
+       CAST({_sql_months('c.cohort_month', 'f.order_date')} AS INTEGER) AS month_offset,
+       count(DISTINCT f.customer_key) AS customers
+FROM fact_sales f
+JOIN (SELECT customer_key, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month
+      FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL
+      GROUP BY customer_key) c ON f.customer_key = c.customer_key
+WHERE f.order_date IS NOT NULL
+GROUP BY 1, 2
+""")
+
+ORDER_FULFILMENT_LEAD_TIMES_SQL = over_star("""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS order_lines,
+       count(shipping_date) AS shipped_lines,
+       avg(shipping_date - order_date) AS avg_days_to_ship,
+       CAST(max(shipping_date - order_date) AS INTEGER) AS max_days_to_ship,
+       count(CASE WHEN shipping_date < order_date THEN 1 END) AS lines_shipped_before_order,
+       count(CASE WHEN shipping_date > due_date THEN 1 END) AS lines_shipped_after_due
+FROM fact_sales WHERE order_date IS NOT NULL
+GROUP BY 1
+""")
+
+ORDER_SUMMARY_SQL = over_star(f"""
+SELECT order_number, count(*) AS order_lines, count(DISTINCT product_key) AS products,
+       min(customer_key) AS customer_key, min(order_date) AS order_date,
+       {_sql_sum0('sales_amount')} AS total_sales, {_sql_sum0('quantity')} AS total_quantity
+FROM fact_sales GROUP BY order_number
+""")
+
+PRODUCT_COST_SEGMENTS_SQL = over_star("""
+SELECT CASE WHEN cost IS NULL THEN 'unknown' WHEN cost < 100 THEN 'below 100'
+            WHEN cost < 500 THEN '100-499' WHEN cost < 1000 THEN '500-999' ELSE '1000+' END
+         AS cost_band,
+       count(*) AS products
+FROM dim_products GROUP BY 1
+""")

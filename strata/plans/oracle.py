@@ -8,11 +8,11 @@ gathers them by query name.
 
 from __future__ import annotations
 
-from strata.operators import cleanse, modeling, reports
+from strata.operators import cleanse, modeling, quality, reports
 
 
 def oracle_statements() -> dict[str, str]:
-    return {
+    out = {
         "clean_customers": cleanse.CLEAN_CUSTOMERS_SQL,
         "clean_products": cleanse.CLEAN_PRODUCTS_SQL,
         "clean_sales": cleanse.CLEAN_SALES_SQL,
@@ -24,4 +24,25 @@ def oracle_statements() -> dict[str, str]:
         "dim_products": modeling.DIM_PRODUCTS_SQL,
         "fact_sales": modeling.FACT_SALES_SQL,
         "monthly_sales_by_category": reports.MONTHLY_SALES_BY_CATEGORY_SQL,
+        "customer_behavior": reports.CUSTOMER_BEHAVIOR_SQL,
+        "product_performance": reports.PRODUCT_PERFORMANCE_SQL,
+        "sales_trends": reports.SALES_TRENDS_SQL,
+        "sales_measures_summary": reports.SALES_MEASURES_SUMMARY_SQL,
+        "sales_by_country": reports.SALES_BY_COUNTRY_SQL,
+        "customer_demographic_sales": reports.CUSTOMER_DEMOGRAPHIC_SALES_SQL,
+        "top_products_by_revenue": reports.TOP_PRODUCTS_BY_REVENUE_SQL,
+        "top_customers_by_revenue": reports.TOP_CUSTOMERS_BY_REVENUE_SQL,
+        "category_share_of_sales": reports.CATEGORY_SHARE_OF_SALES_SQL,
+        "sales_by_product_line": reports.SALES_BY_PRODUCT_LINE_SQL,
+        "customer_age_groups": reports.CUSTOMER_AGE_GROUPS_SQL,
+        "customer_spend_segments": reports.CUSTOMER_SPEND_SEGMENTS_SQL,
+        "customer_report": reports.CUSTOMER_REPORT_SQL,
+        "product_report": reports.PRODUCT_REPORT_SQL,
+        "yearly_product_performance": reports.YEARLY_PRODUCT_PERFORMANCE_SQL,
+        "customer_cohorts": reports.CUSTOMER_COHORTS_SQL,
+        "order_fulfilment_lead_times": reports.ORDER_FULFILMENT_LEAD_TIMES_SQL,
+        "order_summary": reports.ORDER_SUMMARY_SQL,
+        "product_cost_segments": reports.PRODUCT_COST_SEGMENTS_SQL,
     }
+    out.update(quality.CHECKS_SQL)
+    return out
