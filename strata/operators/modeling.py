@@ -95,11 +95,13 @@ def enrich_location(customers: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def enrich_category(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add category, subcategory and maintenance flag; the category list is small,
-    so its exact size is checked and it is broadcast when within the limit."""
+    """Add category, subcategory and maintenance flag.
+
+    The subcategory list does not grow with the data; the planner sees its
+    size from file statistics and broadcasts it while it stays small.
+    """
     return lookup(products, categories, match_key("cat_id"), match_key("id"),
-                  [F.col("cat"), F.col("subcat"), F.col("maintenance")],
-                  other_rows=categories.count())
+                  [F.col("cat"), F.col("subcat"), F.col("maintenance")])
 
 
 def prefer_source(primary: str, fallback: str, unknown: str = UNKNOWN):

@@ -35,7 +35,11 @@ def _attach(df: DataFrame, dim: DataFrame, key: str, cols: list[str],
 
 
 def _group_label(c: str) -> list[Column]:
-    """Group text by its match key, showing one member's spelling."""
+    """Group text by its match key, showing one member's spelling.
+
+    Callers first reduce to one row per exact spelling with hash
+    aggregation, so picking the spelling only sorts those few rows.
+    """
     return [match_key(c).alias(f"_{c}_key")]
 
 
@@ -51,7 +55,10 @@ def monthly_sales_by_category(fact: DataFrame, products: DataFrame,
                    .agg(_sum0("sales_amount").alias("sales_amount"),
                         F.count(F.lit(1)).alias("order_lines")))
     with_cat = _attach(per_product, products, "product_key", ["category"], products_rows)
-    return (with_cat.groupBy("month", *_group_label("category"))
+    per_spelling = (with_cat.groupBy("month", "category")
+                    .agg(F.sum("sales_amount").alias("sales_amount"),
+                         F.sum("order_lines").alias("order_lines")))
+    return (per_spelling.groupBy("month", *_group_label("category"))
             .agg(F.min("category").alias("category"),
                  F.sum("sales_amount").cast("long").alias("sales_amount"),
                  F.sum("order_lines").cast("long").alias("order_lines"))
@@ -218,7 +225,8 @@ def category_share_of_sales(fact: DataFrame, products: DataFrame,
                    .groupBy("product_key").agg(_sum0("sales_amount").alias("sales")))
     with_cat = _attach(per_product, products, "product_key", ["category"], products_rows,
                        how="inner")
-    per_cat = (with_cat.groupBy(*_group_label("category"))
+    per_spelling = with_cat.groupBy("category").agg(F.sum("sales").alias("sales"))
+    per_cat = (per_spelling.groupBy(*_group_label("category"))
                .agg(F.min("category").alias("category"),
                     F.sum("sales").cast("long").alias("total_sales")))
     # One row per category group, so the global total is over a bounded set.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import cleanse as C
+from strata.operators import modeling as M
 from strata.operators import quality as Q
 from strata.operators import reports as R
 from strata.operators import sketches as S
@@ -73,12 +74,14 @@ def clean_categories(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> D
 # ---------------------------------------------------------------- gold
 
 def dim_customers(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return star(spark, folder, as_of).dim_customers
+    return M.dim_customers(clean_customers(spark, folder, as_of),
+                           clean_demographics(spark, folder, as_of),
+                           clean_locations(spark, folder, as_of))
 
 
 def dim_products(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    from strata.operators.modeling import dim_products as build
-    return build(clean_products(spark, folder, as_of), clean_categories(spark, folder, as_of))
+    return M.dim_products(clean_products(spark, folder, as_of),
+                          clean_categories(spark, folder, as_of))
 
 
 def fact_sales(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
