@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import match_key
+from strata.operators.cleanse import current_versions, project_columns
 from strata.schemas import GOLD, UNKNOWN
 from strata.session import checkpoint_dir
 
@@ -142,19 +143,12 @@ def dim_customers(customers: DataFrame, demographics: DataFrame,
 
 
 def _product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
-    current = products.filter(F.col("prd_end_dt").isNull())
-    joined = enrich_category(current, categories)
-    return joined.select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("subcategory"),
-        F.col("maintenance").alias("maintenance_required"),
-        F.col("prd_cost").alias("cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"))
+    joined = enrich_category(current_versions(products, "prd_end_dt"), categories)
+    return project_columns(joined, {
+        "product_id": "prd_id", "product_number": "prd_key", "product_name": "prd_nm",
+        "category_id": "cat_id", "category": "cat", "subcategory": "subcat",
+        "maintenance_required": "maintenance", "cost": "prd_cost",
+        "product_line": "prd_line", "start_date": "prd_start_dt"})
 
 
 def dim_products_keyed(products: DataFrame, categories: DataFrame) -> Keyed:
@@ -171,6 +165,19 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return dim_products_keyed(products, categories).df
 
 
+def resolve_dimension_keys(sales: DataFrame, products: DataFrame, customers: DataFrame,
+                           products_rows: int | None = None,
+                           customers_rows: int | None = None) -> DataFrame:
+    """Add ``product_key`` (by product number) and ``customer_key`` (by customer id).
+
+    Unmatched lines stay, with NULL keys.
+    """
+    with_product = lookup(sales, products, match_key("sls_prd_key"), match_key("product_number"),
+                          [F.col("product_key")], products_rows)
+    return lookup(with_product, customers, F.col("sls_cust_id"), F.col("customer_id"),
+                  [F.col("customer_key")], customers_rows)
+
+
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
                products_rows: int | None = None, customers_rows: int | None = None) -> DataFrame:
     """Sales fact: every cleansed sales line with its product and customer keys.
@@ -179,11 +186,8 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
     matching k products and m customers gives k × m rows; an unmatched side
     gives one row with a NULL key.
     """
-    with_product = lookup(sales, products, match_key("sls_prd_key"), match_key("product_number"),
-                          [F.col("product_key")], products_rows)
-    with_customer = lookup(with_product, customers, F.col("sls_cust_id"), F.col("customer_id"),
-                           [F.col("customer_key")], customers_rows)
-    out = with_customer.select(
+    keyed = resolve_dimension_keys(sales, products, customers, products_rows, customers_rows)
+    out = keyed.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
         F.col("sls_order_dt").alias("order_date"),

@@ -17,7 +17,7 @@ from strata.operators.quality import DEFAULT_SUITE, Tables, fits_text_limit, run
 from strata.plans.star import build_star, cleanse
 from strata.schemas import (
     BRONZE, GOLD_DESCRIPTIONS, TABLE_OF_FILE, TABLES, TEXT_LIMIT, text_columns)
-from strata.sources.extracts import parse_lines
+from strata.sources.extracts import parse_lines, read_csv_files
 from strata.sources.warehouse import AuditEntry, LoadFailed, Stopwatch, Warehouse
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
@@ -81,30 +81,28 @@ def load_bronze(wh: Warehouse, tables: dict[str, DataFrame], max_errors: int = 1
     return _finish("bronze", entries)
 
 
-def load_bronze_from_extracts(wh: Warehouse, lines: DataFrame, batch_id: int,
-                              max_errors: int = 10) -> list[AuditEntry]:
-    """Load one delivery of the six CSV files from raw lines into bronze.
+def _load_parsed(wh: Warehouse, parsed: dict[str, DataFrame], reject_cols: list[str],
+                 max_errors: int) -> list[AuditEntry]:
+    """Load parsed deliveries (typed columns plus ``reason``) into bronze, one table at a time.
 
-    Malformed lines are quarantined with file, line number and reason; a file
-    with more than ``max_errors`` rejects keeps its table's previous version.
+    Rejected rows are quarantined with their reason; a table with more than
+    ``max_errors`` of them keeps its previous version.
     """
-    batch = lines.filter(F.col("batch_id") == F.lit(batch_id))
     entries = []
-    for file_name, name in TABLE_OF_FILE.items():
+    for name, rows in parsed.items():
         sw = Stopwatch()
         entry = AuditEntry("bronze", name)
         try:
-            seen = Observation(f"extract_read_{name}_{wh.run_id[-8:]}")
-            parsed = parse_lines(batch, name).observe(seen, F.count(F.lit(1)).alias("rows"))
-            rejects = parsed.filter(F.col("reason").isNotNull()).select(
-                "batch_id", "file_name", "line_no", "line", "reason")
+            seen = Observation(f"delivery_read_{name}_{wh.run_id[-8:]}")
+            counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+            rejects = counted.filter(F.col("reason").isNotNull()).select(*reject_cols, "reason")
             entry.rows_rejected = wh.quarantine(rejects, "bronze", name)
             entry.rows_read = int(seen.get["rows"])
             if entry.rows_rejected > max_errors:
                 entry.status = "failed"
                 entry.error = f"{entry.rows_rejected} rejected lines exceed max_errors={max_errors}"
             else:
-                accepted = (parse_lines(batch, name).filter(F.col("reason").isNull())
+                accepted = (rows.filter(F.col("reason").isNull())
                             .select(*[f.name for f in BRONZE[name].fields]))
                 entry.path, entry.rows_written = wh.write_version(accepted, "bronze", name)
         except Exception as exc:
@@ -117,6 +115,26 @@ def load_bronze_from_extracts(wh: Warehouse, lines: DataFrame, batch_id: int,
     return _finish("bronze", entries)
 
 
+def load_bronze_from_extracts(wh: Warehouse, lines: DataFrame, batch_id: int,
+                              max_errors: int = 10) -> list[AuditEntry]:
+    """Load one delivery of the six CSV files, held as raw lines, into bronze.
+
+    Malformed lines are quarantined with file, line number and reason; a file
+    with more than ``max_errors`` rejects keeps its table's previous version.
+    """
+    batch = lines.filter(F.col("batch_id") == F.lit(batch_id))
+    parsed = {name: parse_lines(batch, name) for name in TABLE_OF_FILE.values()}
+    return _load_parsed(wh, parsed, ["batch_id", "file_name", "line_no", "line"], max_errors)
+
+
+def load_bronze_from_files(wh: Warehouse, folder: str, max_errors: int = 10) -> list[AuditEntry]:
+    """Load the six delivered CSV files of ``folder`` (``cust_info.csv``, …) into bronze."""
+    root = folder.rstrip("/")
+    parsed = {name: read_csv_files(wh.spark, f"{root}/{file_name}", name)
+              for file_name, name in TABLE_OF_FILE.items()}
+    return _load_parsed(wh, parsed, ["file_name", "record"], max_errors)
+
+
 def load_silver(wh: Warehouse, as_of) -> list[AuditEntry]:
     """Rebuild the six silver tables from committed bronze, stamped with one ``as_of``.
 
