@@ -48,3 +48,20 @@ def test_top_k_keeps_ties(spark):
     got = sorted((r["id"], r["sales_rank"]) for r in top_k_with_ties(df, "total", 4).collect())
     assert got == [(0, 1), (1, 1), (2, 3), (3, 4), (4, 4), (5, 4)]
     assert top_k_with_ties(df, "total", 1).count() == 2
+
+
+def test_salted_lookup_equals_plain_join(spark):
+    from strata.operators.modeling import hot_keys, lookup
+
+    # A third of the probe rows share one key; the lookup side has a repeated key too.
+    probe = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(
+            (F.col("id") % 50).cast("string")).alias("k"), F.col("id"))
+    probe = probe.unionByName(spark.createDataFrame([(None, -1)], "k string, id long"))
+    dim = spark.createDataFrame(
+        [("HOT", 1), ("HOT", 2), ("7", 3), ("8", 4), (None, 5)], "k string, v long")
+    assert "HOT" in hot_keys(probe, "k")
+    salted = lookup(probe, dim, F.col("k"), F.col("k"), [F.col("v")], other_rows=5, limit=0)
+    plain = probe.join(dim.filter(F.col("k").isNotNull()), "k", "left")
+    key = lambda r: (r["id"], r["v"] if r["v"] is not None else -1)
+    assert sorted(map(key, salted.collect())) == sorted(map(key, plain.collect()))

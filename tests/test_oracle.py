@@ -23,3 +23,14 @@ def duck(folder):
 def test_query_matches_reference_sql(spark, folder, duck, name):
     df = getattr(jobs, name)(spark, folder)
     assert_same_rows(df, duck, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", ["fact_sales", "monthly_sales_by_category", "customer_report"])
+def test_shuffled_lookups_match_reference_sql(spark, monkeypatch, name):
+    from strata.operators import modeling
+
+    # Force every dimension lookup onto the shuffled, salted path.
+    monkeypatch.setattr(modeling, "BROADCAST_ROW_LIMIT", 0)
+    folder = data_dir("odd")
+    df = getattr(jobs, name)(spark, folder)
+    assert_same_rows(df, duck_over(folder), STATEMENTS[name])
