@@ -30,8 +30,14 @@ def parse_int_date(c: str | Column) -> Column:
     zero, NULL, short, long, negative and impossible values give NULL.
     """
     c = _col(c)
-    return F.when(c.between(10000000, 99999999),
-                  F.try_to_date(c.cast("string"), "yyyyMMdd"))
+    year = (c / 10000).cast("int")
+    month = ((c / 100).cast("int") % 100)
+    day = c % 100
+    first = F.make_date(year, month, F.lit(1))
+    # Arithmetic on the integer instead of formatting and parsing text; each
+    # branch is only evaluated when the guards before it hold.
+    return (F.when(~c.between(10000000, 99999999) | ~month.between(1, 12), F.lit(None))
+            .when(day.between(1, F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1)))
 
 
 def strict_int_date_invalid(c: str | Column) -> Column:
