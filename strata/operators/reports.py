@@ -679,3 +679,69 @@ SELECT CASE WHEN cost IS NULL THEN 'unknown' WHEN cost < 100 THEN 'below 100'
        count(*) AS products
 FROM dim_products GROUP BY 1
 """)
+
+
+def cohort_retention_rates(fact: DataFrame) -> DataFrame:
+    """Share of each first-purchase cohort still buying at each month offset.
+
+    Built on the cohort table, which has one row per cohort and offset, so
+    the per-cohort window runs over a bounded set.
+    """
+    cohorts = customer_cohorts(fact)
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return cohorts.select(
+        "cohort_month", "month_offset", "customers", size.alias("cohort_customers"),
+        (F.col("customers") * F.lit(100.0) / size).alias("retention_pct"))
+
+
+def product_version_history(products: DataFrame) -> DataFrame:
+    """Per product number (cleansed, compared up to case and trailing spaces): its
+    versions, first and latest start, open versions, and cost of the first and of
+    the latest open version."""
+    # Versions are ordered by start, then id, then cost, with NULLs lowest.
+    order = F.struct(F.coalesce("prd_start_dt", F.lit("0001-01-01").cast("date")),
+                     F.coalesce("prd_id", F.lit(-2**63)), F.col("prd_cost"))
+    first = F.min_by(F.struct("prd_cost"), order)
+    latest_open = F.max_by(F.struct("prd_cost"), F.when(F.col("prd_end_dt").isNull(), order))
+    return (products.filter(F.col("prd_key").isNotNull())
+            .groupBy(match_key("prd_key").alias("product_key_match"))
+            .agg(F.min("prd_key").alias("product_number"),
+                 F.count(F.lit(1)).alias("versions"),
+                 F.min("prd_start_dt").alias("first_start"),
+                 F.max("prd_start_dt").alias("last_start"),
+                 F.count(F.when(F.col("prd_end_dt").isNull(), 1)).alias("open_versions"),
+                 first.alias("_first"), latest_open.alias("_open"))
+            .select("product_number", "versions", "first_start", "last_start", "open_versions",
+                    F.col("_first.prd_cost").alias("first_cost"),
+                    F.col("_open.prd_cost").alias("current_cost")))
+
+
+COHORT_RETENTION_RATES_SQL = over_star(f"""
+SELECT cohort_month, month_offset, customers,
+       max(CASE WHEN month_offset = 0 THEN customers END)
+         OVER (PARTITION BY cohort_month) AS cohort_customers,
+       customers * 100.0 / max(CASE WHEN month_offset = 0 THEN customers END)
+         OVER (PARTITION BY cohort_month) AS retention_pct
+FROM (SELECT c.cohort_month,
+             CAST({_sql_months('c.cohort_month', 'f.order_date')} AS INTEGER) AS month_offset,
+             count(DISTINCT f.customer_key) AS customers
+      FROM fact_sales f
+      JOIN (SELECT customer_key, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month
+            FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL
+            GROUP BY customer_key) c ON f.customer_key = c.customer_key
+      WHERE f.order_date IS NOT NULL GROUP BY 1, 2) t
+""")
+
+PRODUCT_VERSION_HISTORY_SQL = over_star("""
+SELECT min(prd_key) AS product_number, count(*) AS versions,
+       min(prd_start_dt) AS first_start, max(prd_start_dt) AS last_start,
+       count(*) FILTER (WHERE prd_end_dt IS NULL) AS open_versions,
+       arg_min(prd_cost, (coalesce(prd_start_dt, DATE '0001-01-01'),
+                          coalesce(prd_id, -9223372036854775808), prd_cost)) AS first_cost,
+       arg_max(prd_cost, (coalesce(prd_start_dt, DATE '0001-01-01'),
+                          coalesce(prd_id, -9223372036854775808), prd_cost))
+         FILTER (WHERE prd_end_dt IS NULL) AS current_cost
+FROM silver_crm_prd_info WHERE prd_key IS NOT NULL
+GROUP BY upper(rtrim(prd_key, ' '))
+""")

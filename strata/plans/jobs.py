@@ -216,6 +216,16 @@ def order_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Data
     return R.order_summary(star(spark, folder, as_of).fact_sales)
 
 
+def cohort_retention_rates(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of each first-purchase cohort still buying at each month offset."""
+    return R.cohort_retention_rates(star(spark, folder, as_of).fact_sales)
+
+
+def product_version_history(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Versions, start dates and costs per product number, to audit validity derivation."""
+    return R.product_version_history(clean_products(spark, folder, as_of))
+
+
 def product_cost_segments(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Current products per unit-cost band."""
     return R.product_cost_segments(dim_products(spark, folder, as_of))

@@ -43,6 +43,8 @@ def oracle_statements() -> dict[str, str]:
         "order_fulfilment_lead_times": reports.ORDER_FULFILMENT_LEAD_TIMES_SQL,
         "order_summary": reports.ORDER_SUMMARY_SQL,
         "product_cost_segments": reports.PRODUCT_COST_SEGMENTS_SQL,
+        "cohort_retention_rates": reports.COHORT_RETENTION_RATES_SQL,
+        "product_version_history": reports.PRODUCT_VERSION_HISTORY_SQL,
     }
     out.update(quality.CHECKS_SQL)
     return out
