@@ -129,3 +129,16 @@ def test_check_suite(star):
     assert sorted(r["order_number"] for r in
                   Q.check_fact_references(s.fact_sales, s.dim_customers, s.dim_products)
                   .collect()) == ["SO3", "SO4"]
+
+
+def test_reference_check_with_sparse_keys(spark):
+    fact = spark.createDataFrame(
+        [("A", 1, 1), ("B", 2, 3), ("C", None, 2), ("D", 5, 9)],
+        "order_number string, product_key long, customer_key long")
+    dense = spark.createDataFrame([(1,), (2,), (3,)], "customer_key long")
+    sparse = spark.createDataFrame([(1,), (5,), (5,)], "product_key long")
+    assert Q.dense_key_range(dense, "customer_key") == (1, 3)
+    assert Q.dense_key_range(sparse, "product_key") is None
+    got = sorted((r["order_number"], r["missing_customer"], r["missing_product"])
+                 for r in Q.check_references(fact, dense, sparse).collect())
+    assert got == [("B", False, True), ("C", False, True), ("D", True, False)]
