@@ -9,6 +9,8 @@ gathers them by query name.
 from __future__ import annotations
 
 from strata.operators import cleanse, modeling, quality, reports
+from strata.sources import extracts
+from strata.streaming import sales as streams
 
 
 def oracle_statements() -> dict[str, str]:
@@ -46,5 +48,14 @@ def oracle_statements() -> dict[str, str]:
         "cohort_retention_rates": reports.COHORT_RETENTION_RATES_SQL,
         "product_version_history": reports.PRODUCT_VERSION_HISTORY_SQL,
     }
+    out.update({
+        "read_customer_extract": extracts.READ_CUSTOMER_EXTRACT_SQL,
+        "read_product_extract": extracts.READ_PRODUCT_EXTRACT_SQL,
+        "read_sales_extract": extracts.READ_SALES_EXTRACT_SQL,
+        "read_demographics_extract": extracts.READ_DEMOGRAPHICS_EXTRACT_SQL,
+        "stream_sales_extract": extracts.READ_SALES_EXTRACT_SQL,
+        "stream_clean_sales": cleanse.CLEAN_SALES_SQL,
+        "stream_daily_sales": streams.DAILY_SALES_SQL,
+    })
     out.update(quality.CHECKS_SQL)
     return out

@@ -8,6 +8,8 @@ to the same contents as one uninterrupted run.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -23,6 +25,13 @@ from strata.sources.warehouse import AuditEntry, LoadFailed, Stopwatch, Warehous
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 
+def run_time(as_of=None):
+    """The run's ``as_of``: the given value, or the current UTC time fixed once per run."""
+    if as_of is not None:
+        return as_of
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+
+
 def _too_long_reason(table: str):
     reasons = [F.when(F.length(c) > TEXT_LIMIT, F.lit(f"{c} longer than {TEXT_LIMIT} characters"))
                for c in text_columns(BRONZE[table])]
@@ -135,12 +144,13 @@ def load_bronze_from_files(wh: Warehouse, folder: str, max_errors: int = 10) ->
     return _load_parsed(wh, parsed, ["file_name", "record"], max_errors)
 
 
-def load_silver(wh: Warehouse, as_of) -> list[AuditEntry]:
+def load_silver(wh: Warehouse, as_of=None) -> list[AuditEntry]:
     """Rebuild the six silver tables from committed bronze, stamped with one ``as_of``.
 
     The steps are independent: a failed one keeps its previous table, the
     others still load, and :class:`LoadFailed` is raised at the end.
     """
+    as_of = run_time(as_of)
     paths = wh.current_paths("bronze")
     entries = []
     for name in TABLES:
@@ -215,15 +225,16 @@ def layer_tables(wh: Warehouse, as_of) -> Tables:
                   wh.read_layer("gold", GOLD_TABLES), as_of)
 
 
-def run_quality_checks(wh: Warehouse, as_of, suite=DEFAULT_SUITE) -> DataFrame:
+def run_quality_checks(wh: Warehouse, as_of=None, suite=DEFAULT_SUITE) -> DataFrame:
     """Run the check suite over the committed layers and store its summary as a table."""
+    as_of = run_time(as_of)
     summary = run_checks(layer_tables(wh, as_of), suite)
     path = f"{wh.check_results_path}/run={wh.run_id}"
     summary.coalesce(1).write.mode("overwrite").parquet(path)
     return wh.spark.read.parquet(path)
 
 
-def refresh_warehouse(wh: Warehouse, tables: dict[str, DataFrame], as_of,
+def refresh_warehouse(wh: Warehouse, tables: dict[str, DataFrame], as_of=None,
                       max_errors: int = 10) -> list[AuditEntry]:
     """Extracts to bronze, silver and gold, then the check suite, as one run.
 
@@ -231,6 +242,7 @@ def refresh_warehouse(wh: Warehouse, tables: dict[str, DataFrame], as_of,
     last good tables stay current and :class:`LoadFailed` carries the audit
     rows written so far.
     """
+    as_of = run_time(as_of)
     wh.start_run()
     entries: list[AuditEntry] = []
     steps = (lambda: load_bronze(wh, tables, max_errors),

@@ -29,7 +29,7 @@ def spark():
     session.stop()
 
 
-def duck_over(folder: str, tables=TABLES):
+def duck_over(folder: str, tables=TABLES + ("extract_lines",)):
     """A DuckDB connection with each extract table of ``folder`` as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
