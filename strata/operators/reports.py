@@ -182,9 +182,10 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "sales_ra
     """
     if k <= 0:
         return df.limit(0).withColumn(rank_col, F.lit(None).cast("int"))
-    top = [r[0] for r in df.select(value).orderBy(F.desc(value)).limit(k).collect()]
+    top = [r[0] for r in df.select(value).filter(F.col(value).isNotNull())
+           .orderBy(F.desc(value)).limit(k).collect()]
     if not top:
-        return df.withColumn(rank_col, F.lit(None).cast("int"))
+        return df.limit(0).withColumn(rank_col, F.lit(None).cast("int"))
     threshold = min(top)
     ranks = {v: 1 + sum(1 for t in top if t > v) for v in set(top)}
     rank_map = F.create_map(*[x for v, r in ranks.items() for x in (F.lit(v), F.lit(r))])
