@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import match_key
 from strata.operators.cleanse import current_versions, project_columns
+from strata.operators.skew import hot_keys, salted_left_join
 from strata.schemas import GOLD, UNKNOWN
 from strata.session import checkpoint_dir
 
@@ -69,44 +70,6 @@ def bounded_broadcast(df: DataFrame, rows: int | None = None,
     return F.broadcast(df) if rows <= limit else df
 
 
-# Probe-side keys on at least this share of rows are treated as hot, and
-# their rows are spread over this many salt buckets in a shuffled lookup.
-HOT_KEY_SHARE = 0.01
-SALT_BUCKETS = 32
-
-
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """Keys that may hold at least ``share`` of the rows of ``df``.
-
-    A frequent-items summary (about 1/share counters per task) returns every
-    such key, possibly with a few lighter ones; at most a bounded list
-    reaches the driver.
-    """
-    found = df.select(key).filter(F.col(key).isNotNull()).stat.freqItems([key], share).collect()
-    return [k for k in (found[0][0] if found else []) if k is not None]
-
-
-def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot: list,
-                     buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Left join on ``key`` that spreads each hot key over ``buckets`` tasks.
-
-    Rows of the left side with a hot key get a salt from a hash of the whole
-    row (the same on every recomputation); right rows of hot keys are copied
-    once per salt. Every left row still meets exactly the right rows of its
-    key, so the result equals the plain left join.
-    """
-    if not hot:
-        return left.join(right, key, "left")
-    is_hot = F.col(key).isin(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    salted_left = left.withColumn(
-        "_salt", F.when(is_hot, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
-    salted_right = right.withColumn(
-        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1)))
-                           .otherwise(F.array(F.lit(0)))))
-    return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")
-
-
 def lookup(df: DataFrame, other: DataFrame, left_key, right_key, cols: list[str],
            other_rows: int | None = None, limit: int | None = None) -> DataFrame:
     """Left-join ``cols`` of ``other`` where the keys are equal.

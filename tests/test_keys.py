@@ -65,3 +65,20 @@ def test_salted_lookup_equals_plain_join(spark):
     plain = probe.join(dim.filter(F.col("k").isNotNull()), "k", "left")
     key = lambda r: (r["id"], r["v"] if r["v"] is not None else -1)
     assert sorted(map(key, salted.collect())) == sorted(map(key, plain.collect()))
+
+
+def test_split_window_equals_plain_window(spark):
+    from strata.operators.skew import lead_within_key
+
+    # Made-up versions: key "H" holds most rows, with NULL and repeated starts.
+    rows = [("H", i % 40 if i % 17 else None, i % 3) for i in range(400)]
+    rows += [("a", 5, 1), ("a", 2, 2), ("b", None, 1), (None, 3, 1), (None, 1, 2)]
+    df = spark.createDataFrame(rows, "k string, start long, id long")
+    order = ["start", "id"]
+    split = lead_within_key(df, F.col("k"), order, "start", "next", share=0.05, ranges=4)
+    plain = df.withColumn("next", F.lead("start").over(
+        Window.partitionBy("k").orderBy(*[F.col(c).asc_nulls_first() for c in order])))
+    # Equal rows (same key, start and id) are interchangeable, so compare multisets.
+    as_rows = lambda d: sorted(map(tuple, d.select("k", "start", "id", "next").collect()),
+                               key=repr)
+    assert as_rows(split) == as_rows(plain)

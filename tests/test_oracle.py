@@ -34,3 +34,15 @@ def test_shuffled_lookups_match_reference_sql(spark, monkeypatch, name):
     folder = data_dir("odd")
     df = getattr(jobs, name)(spark, folder)
     assert_same_rows(df, duck_over(folder), STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", ["clean_products", "dim_products", "check_product_dates"])
+def test_split_validity_window_matches_reference_sql(spark, monkeypatch, name):
+    from strata.operators import skew
+
+    # Treat every product key as hot, so each is ordered in several value ranges.
+    monkeypatch.setattr(skew, "HOT_KEY_SHARE", 0.0001)
+    monkeypatch.setattr(skew, "SPLIT_RANGES", 8)
+    folder = data_dir("odd")
+    df = getattr(jobs, name)(spark, folder)
+    assert_same_rows(df, duck_over(folder), STATEMENTS[name])
