@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import as_of_date, calendar_months_between, completed_years, match_key
 from strata.operators.modeling import bounded_broadcast, over_star
+from strata.operators.skew import rank_within_key
 
 
 def _sum0(c: str) -> Column:
@@ -100,11 +101,11 @@ def product_performance(fact: DataFrame, products: DataFrame,
                    _count_distinct_non_null("order_number").alias("orders")))
     out = _attach(totals, products, "product_key", ["product_number", "category", "cost"],
                   products_rows)
-    by_category = Window.partitionBy(match_key("category")).orderBy(F.desc("total_sales"))
-    return out.select(
+    ranked = rank_within_key(out, match_key("category"), "total_sales", "category_rank")
+    return ranked.select(
         "product_key", "product_number", "category", "units", "total_sales", "orders",
         (F.col("total_sales") - F.col("units") * F.col("cost").cast("long")).alias("margin"),
-        F.rank().over(by_category).alias("category_rank"))
+        "category_rank")
 
 
 def sales_trends(fact: DataFrame, grain: str = "month") -> DataFrame:

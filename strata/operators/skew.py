@@ -103,3 +103,42 @@ def lead_within_key(df: DataFrame, key: Column, order_cols: list[str], value: st
     return (joined.withColumn(out, F.when(F.col("_is_last"), F.col("_next_head"))
                               .otherwise(F.col("_next")))
             .drop("_key", "_range", "_next", "_is_last", "_next_head"))
+
+
+def rank_within_key(df: DataFrame, key: Column, value: str, out: str,
+                    share: float | None = None, ranges: int | None = None) -> DataFrame:
+    """Add ``out``: the rank of ``value`` within its key, highest first, ties sharing
+    a rank and the next rank skipping (NULL values rank last).
+
+    Ordinary keys rank in one window partition each. Keys that may hold at
+    least ``share`` of the rows are cut into value ranges. Each range ranks
+    its rows locally, and the rows of the same key in higher ranges are added
+    as an offset. Equal values always share a range, so ties stay exact.
+    """
+    share = HOT_KEY_SHARE if share is None else share
+    ranges = SPLIT_RANGES if ranges is None else ranges
+    keyed = df.withColumn("_key", key)
+    hot = hot_keys(keyed, "_key", share)
+    desc = F.col(value).desc_nulls_last()
+    if not hot:
+        return keyed.withColumn(
+            out, F.rank().over(Window.partitionBy("_key").orderBy(desc))).drop("_key")
+    sample = keyed.filter(F.col("_key").isin(hot)).select(F.col(value).cast("double").alias("_v"))
+    probs = [i / ranges for i in range(1, ranges)]
+    boundaries = sorted(set(sample.dropna().approxQuantile("_v", probs, 0.001)))
+    split = keyed.withColumn("_range", F.when(F.col("_key").isin(hot),
+                                              range_bucket(F.col(value), boundaries))
+                             .otherwise(F.lit(0)))
+    local = split.withColumn("_local", F.rank().over(
+        Window.partitionBy("_key", "_range").orderBy(desc)))
+    # Rows per range of the hot keys: at most (1/share) keys times (ranges + 1),
+    # a proven bound, so the offsets are broadcast back.
+    counts = (split.filter(F.col("_key").isin(hot)).groupBy("_key", "_range")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    higher = Window.partitionBy("_key").orderBy(F.desc("_range")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(higher), F.lit(0))) \
+        .drop("_n")
+    joined = local.join(F.broadcast(offsets), ["_key", "_range"], "left")
+    return (joined.withColumn(out, (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("int"))
+            .drop("_key", "_range", "_local", "_offset"))

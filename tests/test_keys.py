@@ -82,3 +82,17 @@ def test_split_window_equals_plain_window(spark):
     as_rows = lambda d: sorted(map(tuple, d.select("k", "start", "id", "next").collect()),
                                key=repr)
     assert as_rows(split) == as_rows(plain)
+
+
+def test_split_rank_equals_plain_rank(spark):
+    from strata.operators.skew import rank_within_key
+
+    # Made-up totals: key "H" holds most rows, with ties and a NULL value.
+    rows = [("H", (i * 7) % 50, i) for i in range(300)] + [("H", None, 999)]
+    rows += [("a", 5, 1000), ("a", 5, 1001), ("a", 1, 1002), (None, 3, 1003)]
+    df = spark.createDataFrame(rows, "k string, v long, id long")
+    split = rank_within_key(df, F.col("k"), "v", "r", share=0.05, ranges=5)
+    plain = df.withColumn("r", F.rank().over(
+        Window.partitionBy("k").orderBy(F.col("v").desc_nulls_last())))
+    assert sorted(map(tuple, split.select("id", "r").collect())) == \
+        sorted(map(tuple, plain.select("id", "r").collect()))

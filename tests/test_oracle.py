@@ -46,3 +46,14 @@ def test_split_validity_window_matches_reference_sql(spark, monkeypatch, name):
     folder = data_dir("odd")
     df = getattr(jobs, name)(spark, folder)
     assert_same_rows(df, duck_over(folder), STATEMENTS[name])
+
+
+def test_split_category_rank_matches_reference_sql(spark, monkeypatch):
+    from strata.operators import skew
+
+    # Treat every category as hot, so ranks are assembled from value ranges.
+    monkeypatch.setattr(skew, "HOT_KEY_SHARE", 0.0001)
+    monkeypatch.setattr(skew, "SPLIT_RANGES", 6)
+    folder = data_dir("odd")
+    df = jobs.product_performance(spark, folder)
+    assert_same_rows(df, duck_over(folder), STATEMENTS["product_performance"])
