@@ -16,16 +16,30 @@ HOT_KEY_SHARE = 0.01
 SALT_BUCKETS = 32
 
 
-def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
-    """Keys that may hold at least ``share`` of the rows of ``df``.
+# A hot key must also hold at least this many rows: a smaller group fits one
+# task comfortably, and splitting it would only add work.
+HOT_KEY_MIN_ROWS = 1_000_000
 
-    A frequent-items summary (about 1/share counters per task) returns every
-    such key, possibly with a few lighter ones; at most a bounded list
-    reaches the driver.
+
+def hot_keys(df: DataFrame, key: str, share: float | None = None,
+             min_rows: int | None = None) -> list:
+    """Keys of ``df`` that may hold at least ``share`` of its rows and hold at
+    least ``min_rows`` rows.
+
+    A frequent-items summary (about 1/share counters per task) proposes every
+    key above the share, possibly with a few lighter ones; the candidates are
+    then counted exactly. At most about 1/share keys reach the driver.
     """
     share = HOT_KEY_SHARE if share is None else share
-    found = df.select(key).filter(F.col(key).isNotNull()).stat.freqItems([key], share).collect()
-    return [k for k in (found[0][0] if found else []) if k is not None]
+    min_rows = HOT_KEY_MIN_ROWS if min_rows is None else min_rows
+    present = df.select(key).filter(F.col(key).isNotNull())
+    found = present.stat.freqItems([key], share).collect()
+    candidates = [k for k in (found[0][0] if found else []) if k is not None]
+    if not candidates:
+        return []
+    counts = (present.filter(F.col(key).isin(candidates))
+              .groupBy(key).agg(F.count(F.lit(1)).alias("n")).collect())
+    return [r[0] for r in counts if r["n"] >= min_rows]
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot: list,

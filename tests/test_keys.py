@@ -60,8 +60,16 @@ def test_salted_lookup_equals_plain_join(spark):
     probe = probe.unionByName(spark.createDataFrame([(None, -1)], "k string, id long"))
     dim = spark.createDataFrame(
         [("HOT", 1), ("HOT", 2), ("7", 3), ("8", 4), (None, 5)], "k string, v long")
-    assert "HOT" in hot_keys(probe, "k")
-    salted = lookup(probe, dim, F.col("k"), F.col("k"), [F.col("v")], other_rows=5, limit=0)
+    assert "HOT" in hot_keys(probe, "k", min_rows=0)
+    assert hot_keys(probe, "k", min_rows=10**6) == []
+    from strata.operators import skew
+    skew.HOT_KEY_MIN_ROWS, saved = 0, skew.HOT_KEY_MIN_ROWS
+    try:
+        salted = lookup(probe, dim, F.col("k"), F.col("k"), [F.col("v")], other_rows=5, limit=0)
+        salted = salted.cache()
+        salted.count()
+    finally:
+        skew.HOT_KEY_MIN_ROWS = saved
     plain = probe.join(dim.filter(F.col("k").isNotNull()), "k", "left")
     key = lambda r: (r["id"], r["v"] if r["v"] is not None else -1)
     assert sorted(map(key, salted.collect())) == sorted(map(key, plain.collect()))
@@ -75,7 +83,13 @@ def test_split_window_equals_plain_window(spark):
     rows += [("a", 5, 1), ("a", 2, 2), ("b", None, 1), (None, 3, 1), (None, 1, 2)]
     df = spark.createDataFrame(rows, "k string, start long, id long")
     order = ["start", "id"]
-    split = lead_within_key(df, F.col("k"), order, "start", "next", share=0.05, ranges=4)
+    from strata.operators import skew
+    assert "H" in skew.hot_keys(df.withColumn("_k", F.col("k")), "_k", 0.05, 0)
+    skew.HOT_KEY_MIN_ROWS, saved = 0, skew.HOT_KEY_MIN_ROWS
+    try:
+        split = lead_within_key(df, F.col("k"), order, "start", "next", share=0.05, ranges=4)
+    finally:
+        skew.HOT_KEY_MIN_ROWS = saved
     plain = df.withColumn("next", F.lead("start").over(
         Window.partitionBy("k").orderBy(*[F.col(c).asc_nulls_first() for c in order])))
     # Equal rows (same key, start and id) are interchangeable, so compare multisets.
@@ -91,7 +105,12 @@ def test_split_rank_equals_plain_rank(spark):
     rows = [("H", (i * 7) % 50, i) for i in range(300)] + [("H", None, 999)]
     rows += [("a", 5, 1000), ("a", 5, 1001), ("a", 1, 1002), (None, 3, 1003)]
     df = spark.createDataFrame(rows, "k string, v long, id long")
-    split = rank_within_key(df, F.col("k"), "v", "r", share=0.05, ranges=5)
+    from strata.operators import skew
+    skew.HOT_KEY_MIN_ROWS, saved = 0, skew.HOT_KEY_MIN_ROWS
+    try:
+        split = rank_within_key(df, F.col("k"), "v", "r", share=0.05, ranges=5)
+    finally:
+        skew.HOT_KEY_MIN_ROWS = saved
     plain = df.withColumn("r", F.rank().over(
         Window.partitionBy("k").orderBy(F.col("v").desc_nulls_last())))
     assert sorted(map(tuple, split.select("id", "r").collect())) == \

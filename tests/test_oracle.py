@@ -29,8 +29,11 @@ def test_query_matches_reference_sql(spark, folder, duck, name):
 def test_shuffled_lookups_match_reference_sql(spark, monkeypatch, name):
     from strata.operators import modeling
 
+    from strata.operators import skew
+
     # Force every dimension lookup onto the shuffled, salted path.
     monkeypatch.setattr(modeling, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 0)
     folder = data_dir("odd")
     df = getattr(jobs, name)(spark, folder)
     assert_same_rows(df, duck_over(folder), STATEMENTS[name])
@@ -42,6 +45,7 @@ def test_split_validity_window_matches_reference_sql(spark, monkeypatch, name):
 
     # Treat every product key as hot, so each is ordered in several value ranges.
     monkeypatch.setattr(skew, "HOT_KEY_SHARE", 0.0001)
+    monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 0)
     monkeypatch.setattr(skew, "SPLIT_RANGES", 8)
     folder = data_dir("odd")
     df = getattr(jobs, name)(spark, folder)
@@ -53,6 +57,7 @@ def test_split_category_rank_matches_reference_sql(spark, monkeypatch):
 
     # Treat every category as hot, so ranks are assembled from value ranges.
     monkeypatch.setattr(skew, "HOT_KEY_SHARE", 0.0001)
+    monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 0)
     monkeypatch.setattr(skew, "SPLIT_RANGES", 6)
     folder = data_dir("odd")
     df = jobs.product_performance(spark, folder)
