@@ -113,6 +113,28 @@ class Warehouse:
         (self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.audit_path))
 
+    def refresh_table(self, df: DataFrame, layer: str, table: str,
+                      descriptions: dict[str, str] | None = None) -> AuditEntry:
+        """Replace a table's whole contents: write a new version, commit it, repoint its view.
+
+        If the write fails, the failure is recorded, the previous version stays
+        current and the error is raised.
+        """
+        sw = Stopwatch()
+        entry = AuditEntry(layer, table)
+        try:
+            entry.path, entry.rows_written = self.write_version(df, layer, table)
+            entry.rows_read = entry.rows_written
+        except Exception as exc:
+            entry.status, entry.error, entry.path = "failed", str(exc)[:500], None
+            entry.seconds = sw.seconds()
+            self.record([entry])
+            raise
+        entry.seconds = sw.seconds()
+        self.record([entry])
+        self.publish(layer, table, entry.path, descriptions)
+        return entry
+
     def quarantine(self, rejects: DataFrame, layer: str, table: str) -> int:
         """Store rejected rows (``record`` text and ``reason``) and return how many."""
         path = self._path("_quarantine", f"layer={layer}", f"table_name={table}",

@@ -92,3 +92,19 @@ def test_publish_model(spark, refreshed):
         wh.read("gold", "fact_sales").count()
     described = spark.sql("DESCRIBE TABLE gold.dim_customers").collect()
     assert all(r["comment"] for r in described if not r["col_name"].startswith("#"))
+
+
+def test_refresh_table_replaces_or_keeps(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="strata-wh-"))
+    wh.refresh_table(spark.createDataFrame([(1,), (2,)], "x int"), "silver", "demo")
+    assert sorted(r[0] for r in wh.read("silver", "demo").collect()) == [1, 2]
+    wh.start_run()
+    broken = spark.createDataFrame([(3,)], "x int").withColumn(
+        "x", F.raise_error(F.lit("made-up failure for the test")).cast("int"))
+    with pytest.raises(Exception):
+        wh.refresh_table(broken, "silver", "demo")
+    assert sorted(r[0] for r in wh.read("silver", "demo").collect()) == [1, 2]
+    assert spark.sql("SELECT count(*) FROM silver.demo").first()[0] == 2
+    wh.start_run()
+    wh.refresh_table(spark.createDataFrame([(4,)], "x int"), "silver", "demo")
+    assert [r[0] for r in spark.sql("SELECT x FROM silver.demo").collect()] == [4]
