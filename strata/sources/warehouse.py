@@ -1,6 +1,6 @@
 """Versioned table storage with an append-only load audit.
 
-Every write goes to a new folder ``<root>/<layer>/<table>/run=<run_id>``; a
+Every write goes to a new folder ``<root>/<layer>/<table>/run=<run id>-<suffix>``; a
 table's current version is the newest folder recorded as ``ok`` in the
 audit table. A failed or interrupted write is therefore never visible:
 readers keep the previous version until the audit append that commits the
@@ -89,7 +89,8 @@ class Warehouse:
         return self._path("_check_results")
 
     def version_path(self, layer: str, table: str) -> str:
-        return self._path(layer, table, f"run={self.run_id}")
+        """A folder no other write uses, so a new version never touches a committed one."""
+        return self._path(layer, table, f"run={self.run_id}-{uuid.uuid4().hex[:8]}")
 
     def start_run(self) -> str:
         """Begin a new run: later writes go to fresh version folders."""
