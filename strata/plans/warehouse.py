@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.cleanse import CLEANSERS, conform
@@ -67,19 +67,18 @@ def load_bronze(wh: Warehouse, tables: dict[str, DataFrame], max_errors: int = 1
         entry = AuditEntry("bronze", name)
         try:
             df = conform(tables[name], BRONZE[name])
-            seen = Observation(f"bronze_read_{name}_{wh.run_id[-8:]}")
-            counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-            fits = fits_text_limit(counted, name)
-            rejects = counted.filter(~fits).select(
+            fits = fits_text_limit(df, name)
+            rejects = df.filter(~fits).select(
                 F.to_json(F.struct(*df.columns)).alias("record"),
                 _too_long_reason(name).alias("reason"))
             entry.rows_rejected = wh.quarantine(rejects, "bronze", name)
-            entry.rows_read = int(seen.get["rows"])
             if entry.rows_rejected > max_errors:
                 entry.status = "failed"
                 entry.error = f"{entry.rows_rejected} rejected rows exceed max_errors={max_errors}"
+                entry.rows_read = entry.rows_rejected + df.filter(fits).count()
             else:
                 entry.path, entry.rows_written = wh.write_version(df.filter(fits), "bronze", name)
+                entry.rows_read = entry.rows_written + entry.rows_rejected
         except Exception as exc:  # a failed table keeps its previous version
             entry.status, entry.error, entry.path, entry.rows_written = "failed", str(exc)[:500], None, 0
         entry.seconds = sw.seconds()
@@ -102,18 +101,17 @@ def _load_parsed(wh: Warehouse, parsed: dict[str, DataFrame], reject_cols: list[
         sw = Stopwatch()
         entry = AuditEntry("bronze", name)
         try:
-            seen = Observation(f"delivery_read_{name}_{wh.run_id[-8:]}")
-            counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
-            rejects = counted.filter(F.col("reason").isNotNull()).select(*reject_cols, "reason")
+            rejects = rows.filter(F.col("reason").isNotNull()).select(*reject_cols, "reason")
             entry.rows_rejected = wh.quarantine(rejects, "bronze", name)
-            entry.rows_read = int(seen.get["rows"])
+            accepted = (rows.filter(F.col("reason").isNull())
+                        .select(*[f.name for f in BRONZE[name].fields]))
             if entry.rows_rejected > max_errors:
                 entry.status = "failed"
                 entry.error = f"{entry.rows_rejected} rejected lines exceed max_errors={max_errors}"
+                entry.rows_read = entry.rows_rejected + accepted.count()
             else:
-                accepted = (rows.filter(F.col("reason").isNull())
-                            .select(*[f.name for f in BRONZE[name].fields]))
                 entry.path, entry.rows_written = wh.write_version(accepted, "bronze", name)
+                entry.rows_read = entry.rows_written + entry.rows_rejected
         except Exception as exc:
             entry.status, entry.error, entry.path, entry.rows_written = "failed", str(exc)[:500], None, 0
         entry.seconds = sw.seconds()

@@ -16,7 +16,7 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -99,11 +99,14 @@ class Warehouse:
 
     # ------------------------------------------------------------------ writes
     def write_version(self, df: DataFrame, layer: str, table: str) -> tuple[str, int]:
-        """Write ``df`` as a new, not yet visible version; return its path and row count."""
+        """Write ``df`` as a new, not yet visible version; return its path and row count.
+
+        Rows are counted from the committed files, so retried tasks never
+        distort the count.
+        """
         path = self.version_path(layer, table)
-        obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        return path, int(obs.get["rows"])
+        df.write.mode("overwrite").parquet(path)
+        return path, self.row_count(path)
 
     def record(self, entries: list[AuditEntry]) -> None:
         """Append audit rows in one write; ``ok`` rows with a path commit those versions."""
@@ -140,9 +143,8 @@ class Warehouse:
         """Store rejected rows (``record`` text and ``reason``) and return how many."""
         path = self._path("_quarantine", f"layer={layer}", f"table_name={table}",
                           f"run={self.run_id}")
-        obs = Observation(f"rejects_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-        rejects.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        return int(obs.get["rows"])
+        rejects.write.mode("overwrite").parquet(path)
+        return self.row_count(path)
 
     # ------------------------------------------------------------------ reads
     def audit(self) -> DataFrame:
