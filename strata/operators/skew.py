@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 HOT_KEY_SHARE = 0.01
 SALT_BUCKETS = 32
 
-
 # A hot key must also hold at least this many rows: a smaller group fits one
 # task comfortably, and splitting it would only add work.
 HOT_KEY_MIN_ROWS = 1_000_000
@@ -102,7 +101,8 @@ def lead_within_key(df: DataFrame, key: Column, order_cols: list[str], value: st
     sample = keyed.filter(F.col("_key").isin(hot)).select(numeric.alias("_v")).dropna()
     probs = [i / ranges for i in range(1, ranges)]
     boundaries = sorted(set(sample.approxQuantile("_v", probs, 0.001)))
-    split = keyed.withColumn("_range", F.when(F.col("_key").isin(hot), range_bucket(numeric, boundaries))
+    split = keyed.withColumn("_range", F.when(F.col("_key").isin(hot),
+                                              range_bucket(numeric, boundaries))
                              .otherwise(F.lit(0)))
     w = Window.partitionBy("_key", "_range").orderBy(*order)
     within = split.withColumns({"_next": F.lead(value).over(w),

@@ -47,6 +47,11 @@ def audit_frame(wh: Warehouse, entries: list[AuditEntry]) -> DataFrame:
               "rows_rejected bigint, status string, seconds double")
 
 
+def _mark_failed(entry: AuditEntry, exc: Exception) -> None:
+    """Record a failed step; nothing was committed, so the previous version stays current."""
+    entry.status, entry.error, entry.path, entry.rows_written = "failed", str(exc)[:500], None, 0
+
+
 def _finish(layer: str, entries: list[AuditEntry]) -> list[AuditEntry]:
     failed = [e.table_name for e in entries if e.status != "ok"]
     if failed:
@@ -79,8 +84,8 @@ def load_bronze(wh: Warehouse, tables: dict[str, DataFrame], max_errors: int = 1
             else:
                 entry.path, entry.rows_written = wh.write_version(df.filter(fits), "bronze", name)
                 entry.rows_read = entry.rows_written + entry.rows_rejected
-        except Exception as exc:  # a failed table keeps its previous version
-            entry.status, entry.error, entry.path, entry.rows_written = "failed", str(exc)[:500], None, 0
+        except Exception as exc:
+            _mark_failed(entry, exc)
         entry.seconds = sw.seconds()
         wh.record([entry])
         if entry.status == "ok":
@@ -113,7 +118,7 @@ def _load_parsed(wh: Warehouse, parsed: dict[str, DataFrame], reject_cols: list[
                 entry.path, entry.rows_written = wh.write_version(accepted, "bronze", name)
                 entry.rows_read = entry.rows_written + entry.rows_rejected
         except Exception as exc:
-            entry.status, entry.error, entry.path, entry.rows_written = "failed", str(exc)[:500], None, 0
+            _mark_failed(entry, exc)
         entry.seconds = sw.seconds()
         wh.record([entry])
         if entry.status == "ok":
@@ -163,7 +168,7 @@ def load_silver(wh: Warehouse, as_of=None) -> list[AuditEntry]:
             entry.path, entry.rows_written = wh.write_version(
                 CLEANSERS[name](bronze, as_of), "silver", name)
         except Exception as exc:
-            entry.status, entry.error, entry.path, entry.rows_written = "failed", str(exc)[:500], None, 0
+            _mark_failed(entry, exc)
         entry.seconds = sw.seconds()
         wh.record([entry])
         if entry.status == "ok":
@@ -207,7 +212,7 @@ def build_gold(wh: Warehouse) -> list[AuditEntry]:
         e.path, e.rows_written = wh.write_version(fact, "gold", "fact_sales")
     except Exception as exc:
         for e in entries.values():
-            e.status, e.error, e.path, e.rows_written = "failed", str(exc)[:500], None, 0
+            _mark_failed(e, exc)
     seconds = sw.seconds()
     for e in entries.values():
         e.seconds = seconds
