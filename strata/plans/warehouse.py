@@ -197,12 +197,18 @@ def build_gold(wh: Warehouse) -> list[AuditEntry]:
             silver[name] = wh.spark.read.parquet(paths[("silver", name)])
         for table, source in sources.items():
             entries[table].rows_read = wh.row_count(paths[("silver", source)])
-        customers = dim_customers_keyed(silver["crm_cust_info"], silver["erp_cust_az12"],
-                                        silver["erp_loc_a101"])
-        products = dim_products_keyed(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-        for table, keyed in (("dim_customers", customers), ("dim_products", products)):
+        builders = {
+            "dim_customers": lambda: dim_customers_keyed(
+                silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
+            "dim_products": lambda: dim_products_keyed(
+                silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),
+        }
+        for table, build in builders.items():
+            step = Stopwatch()
             e = entries[table]
-            e.path, e.rows_written = wh.write_version(keyed.df, "gold", table)
+            e.path, e.rows_written = wh.write_version(build().df, "gold", table)
+            e.seconds = step.seconds()
+        step = Stopwatch()
         dc = wh.spark.read.parquet(entries["dim_customers"].path)
         dp = wh.spark.read.parquet(entries["dim_products"].path)
         fact = fact_sales(silver["crm_sales_details"], dp, dc,
@@ -210,12 +216,11 @@ def build_gold(wh: Warehouse) -> list[AuditEntry]:
                           customers_rows=entries["dim_customers"].rows_written)
         e = entries["fact_sales"]
         e.path, e.rows_written = wh.write_version(fact, "gold", "fact_sales")
+        e.seconds = step.seconds()
     except Exception as exc:
         for e in entries.values():
             _mark_failed(e, exc)
-    seconds = sw.seconds()
-    for e in entries.values():
-        e.seconds = seconds
+            e.seconds = sw.seconds()
     wh.record(list(entries.values()))
     if all(e.status == "ok" for e in entries.values()):
         for t, e in entries.items():
