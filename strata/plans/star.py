@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from strata.operators.cleanse import CLEANSERS
 from strata.operators.modeling import dim_customers_keyed, dim_products_keyed, fact_sales
+from strata.session import checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,7 @@ def build_star(silver: dict[str, DataFrame]) -> Star:
     two driver threads and share the cluster instead of running one after
     the other.
     """
+    checkpoint_dir(silver["crm_cust_info"].sparkSession)
     with ThreadPoolExecutor(max_workers=2, thread_name_prefix="strata-dims") as pool:
         pending_customers = pool.submit(
             dim_customers_keyed, silver["crm_cust_info"], silver["erp_cust_az12"],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +48,9 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+_CHECKPOINT_LOCK = threading.Lock()
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
@@ -54,6 +58,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     one gets a fresh private folder; a cluster session must name a shared
     folder, because executors cannot see a machine-local path.
     """
+    with _CHECKPOINT_LOCK:
+        return _checkpoint_dir(spark)
+
+
+def _checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
