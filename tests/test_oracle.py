@@ -19,8 +19,25 @@ def duck(folder):
     return duck_over(folder)
 
 
+_STARS = {}
+
+
+@pytest.fixture
+def shared_star(monkeypatch):
+    """Build the star schema once per folder for the plain comparisons below."""
+    build = jobs.star
+
+    def cached(spark, folder, as_of=jobs.DEFAULT_AS_OF):
+        key = (folder, str(as_of))
+        if key not in _STARS:
+            _STARS[key] = build(spark, folder, as_of)
+        return _STARS[key]
+
+    monkeypatch.setattr(jobs, "star", cached)
+
+
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_reference_sql(spark, folder, duck, name):
+def test_query_matches_reference_sql(spark, folder, duck, shared_star, name):
     df = getattr(jobs, name)(spark, folder)
     assert_same_rows(df, duck, STATEMENTS[name])
 
