@@ -58,4 +58,5 @@ def oracle_statements() -> dict[str, str]:
         "stream_daily_sales": streams.DAILY_SALES_SQL,
     })
     out.update(quality.CHECKS_SQL)
+    out["check_field_lengths"] = quality.CHECK_FIELD_LENGTHS_SQL
     return out
