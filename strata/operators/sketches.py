@@ -69,3 +69,14 @@ def approx_heavy_products(raw_sales: DataFrame, min_share: float = 0.01,
                     & (F.col("lines") >= F.lit(min_share) * F.col("total")))
             .select("product_key", F.col("lines").cast("double").alias("approx_lines")))
 
+
+
+# Reference SQL (DuckDB dialect): keys on at least 1% of all lines, with exact counts,
+# which the frequent-items candidates followed by exact counting reproduce.
+APPROX_HEAVY_PRODUCTS_SQL = """
+SELECT upper(rtrim(sls_prd_key, ' ')) AS product_key, CAST(count(*) AS DOUBLE) AS approx_lines
+FROM crm_sales_details
+WHERE sls_prd_key IS NOT NULL
+GROUP BY upper(rtrim(sls_prd_key, ' '))
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM crm_sales_details)
+"""

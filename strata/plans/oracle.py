@@ -8,7 +8,7 @@ gathers them by query name.
 
 from __future__ import annotations
 
-from strata.operators import cleanse, modeling, quality, reports
+from strata.operators import cleanse, modeling, quality, reports, sketches
 from strata.sources import extracts
 from strata.streaming import sales as streams
 
@@ -59,4 +59,5 @@ def oracle_statements() -> dict[str, str]:
     })
     out.update(quality.CHECKS_SQL)
     out["check_field_lengths"] = quality.CHECK_FIELD_LENGTHS_SQL
+    out["approx_heavy_products"] = sketches.APPROX_HEAVY_PRODUCTS_SQL
     return out
