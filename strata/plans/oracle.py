@@ -9,6 +9,7 @@ gathers them by query name.
 from __future__ import annotations
 
 from strata.operators import cleanse, modeling, quality, reports, sketches
+from strata.plans import warehouse
 from strata.sources import extracts
 from strata.streaming import sales as streams
 
@@ -60,4 +61,5 @@ def oracle_statements() -> dict[str, str]:
     out.update(quality.CHECKS_SQL)
     out["check_field_lengths"] = quality.CHECK_FIELD_LENGTHS_SQL
     out["approx_heavy_products"] = sketches.APPROX_HEAVY_PRODUCTS_SQL
+    out["layer_row_reconciliation"] = warehouse.LAYER_ROW_COUNTS_SQL
     return out

@@ -317,3 +317,26 @@ def layer_row_counts(tables: dict[str, DataFrame], as_of) -> DataFrame:
         "layer string, table_name string, rows bigint")
     return out.unionByName(dims)
 
+
+
+def _layer_row_counts_sql() -> str:
+    """Reference SQL (DuckDB dialect) for :func:`layer_row_counts`.
+
+    Each extract table is first narrowed, under its own name, to the rows
+    whose text fits the limit (bronze); the silver and star CTEs then read them.
+    """
+    from strata.operators.modeling import _star_ctes
+    bronze = []
+    for name in TABLES:
+        fits = " AND ".join(f"coalesce(length({c}) <= {TEXT_LIMIT}, true)"
+                            for c in text_columns(BRONZE[name]))
+        bronze.append(f"{name} AS (SELECT * FROM {name} WHERE {fits})")
+    counts = [f"SELECT 'bronze' AS layer, '{n}' AS table_name, count(*) AS rows FROM {n}"
+              for n in TABLES]
+    counts += [f"SELECT 'silver', '{n}', count(*) FROM silver_{n}" for n in TABLES]
+    counts += [f"SELECT 'gold', '{n}', count(*) FROM {n}" for n in GOLD_TABLES]
+    return ("WITH " + ",\n".join(bronze) + ",\n" + _star_ctes() + "\n"
+            + "\nUNION ALL\n".join(counts))
+
+
+LAYER_ROW_COUNTS_SQL = _layer_row_counts_sql()
