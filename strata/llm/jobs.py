@@ -16,6 +16,7 @@ from strata.llm.packing import pack_documents
 from strata.llm.sentence_dedup import remove_repeated_passages
 from strata.llm.sharding import assign_shards
 from strata.llm.simhash import near_duplicates
+from strata.llm.suffix_dedup import remove_repeated_strings
 from strata.llm.toxicity import fit_severity, score_severity
 from strata.sources.tables import table_path
 
@@ -73,3 +74,10 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
     model = fit_severity(docs, read_corpus_table(spark, folder, "labels"))
     return score_severity(docs, model).select("doc_id", "severity", "toxic")
+
+
+def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much of it earlier documents hold in strings of 50 bytes, and what remains."""
+    found = remove_repeated_strings(read_corpus_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                        F.sha2("kept", 256).alias("kept_sha256"))

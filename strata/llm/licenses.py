@@ -75,6 +75,15 @@ def _seed(band: int) -> int:
     return int.from_bytes(hashlib.sha256(b"band %d" % band).digest()[:8], "big", signed=True)
 
 
+def _least(hashes: list[int], band: int) -> int:
+    """The hash that comes first in the band's order."""
+    return min(hashes, key=lambda h: h ^ _seed(band))
+
+
+def _holds_any(hashes: str, known: list[int]) -> Column:
+    return F.exists(hashes, lambda h: h.isin(known))
+
+
 def _retrieved(hashes: Column, layout: Windows, templates: list[list[int]]) -> Column:
     """Starts of windows whose smallest hash agrees with a template's in any band."""
     def agrees(start: Column) -> Column:
@@ -83,7 +92,7 @@ def _retrieved(hashes: Column, layout: Windows, templates: list[list[int]]) -> C
         for band in range(layout.bands):
             seed = _seed(band)
             least = F.array_min(F.transform(window, lambda h: h.bitwiseXOR(F.lit(seed))))
-            found = found | least.isin(sorted({min(h ^ seed for h in t) for t in templates}))
+            found = found | least.isin(sorted({_least(t, band) ^ seed for t in templates}))
         return found
 
     starts = F.sequence(F.lit(1), F.size(hashes), F.lit(layout.stride))
@@ -120,6 +129,16 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None,
                        _once(words(column(text_column)).alias("words")))
     read = read.select("doc_id", _once(*[shingles(F.col("words"), s).alias(f"by_{s}") for s in sizes]))
     layouts = list(templates)
+    # A window can only agree with a template if it holds the template's smallest hash,
+    # so documents without any of these need no windows.
+    smallest: dict[int, set[int]] = {s: set() for s in sizes}
+    for layout in layouts:
+        for _, hashes in templates[layout]:
+            smallest[layout.size] |= {_least(hashes, band) for band in range(layout.bands)}
+    possible = F.lit(False)
+    for size in sizes:
+        possible = possible | _holds_any(f"by_{size}", sorted(smallest[size]))
+    read = read.filter(possible)
     hits = read.select("doc_id", *[f"by_{s}" for s in sizes], F.array(*[
         F.coalesce(_retrieved(F.col(f"by_{layout.size}"), layout, [h for _, h in templates[layout]]),
                    F.array().cast("array<int>")) for layout in layouts]).alias("starts"))

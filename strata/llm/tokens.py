@@ -26,7 +26,7 @@ from strata.llm.common import column
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
 # Chunks remembered by one Python worker.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 WORD_END = "</w>"
 # A byte that UTF-8 never uses marks the end of a word in the merge table.
 END_MARK = b"\xff"
@@ -46,10 +46,14 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Encoder:
-    """Encodes texts to little-endian 32-bit token ids, exactly as the tokenizer file does."""
+class Encoder(dict):
+    """Encodes texts to little-endian 32-bit token ids, exactly as the tokenizer file does.
+
+    Holds the ids of the chunks met so far.
+    """
 
     def __init__(self, path: str):
+        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
@@ -63,38 +67,34 @@ class Encoder:
                 ranks[body + END_MARK * end] = rank
         self.merge = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks,
                                        special_tokens={})._core_bpe.encode_single_piece
-        self.known: dict[str, bytes] = {}
 
-    def _chunk(self, chunk: str) -> bytes:
+    def __missing__(self, chunk: str) -> bytes:
         word = chunk.rstrip(punctuation)
-        ids = []
-        if word and not (word.isalpha() and max(word) < AFTER_LATIN and "\u0130" not in word):
-            ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+        if len(word) < len(chunk) and (not word or _is_latin(word)):
+            closing = array("I", self.merge(chunk[len(word):].encode() + END_MARK)).tobytes()
+            ids = self[word] + closing
+        elif _is_latin(word):
+            ids = array("I", self.merge(word.lower().encode() + END_MARK)).tobytes()
         else:
-            if word:
-                ids = self.merge(word.lower().encode() + END_MARK)
-            if len(word) < len(chunk):
-                ids = ids + self.merge(chunk[len(word):].encode() + END_MARK)
-        return array("I", ids).tobytes()
+            ids = self._plainly(chunk)
+        self[chunk] = ids
+        return ids
+
+    def _plainly(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.special):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        known = self.known
-        chunks = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join([known[c] for c in chunks])
-        except KeyError:
-            pass
-        if len(known) > REMEMBERED:
-            known.clear()
-        out = []
-        for chunk in chunks:
-            ids = known.get(chunk)
-            if ids is None:
-                ids = known[chunk] = self._chunk(chunk)
-            out.append(ids)
-        return b"".join(out)
+            return self._plainly(text)
+        if len(self) > REMEMBERED:
+            self.clear()
+            self[""] = b""
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+def _is_latin(word: str) -> bool:
+    """Whether a chunk is one word whose lower case doesn't depend on its surroundings."""
+    return word.isalpha() and (word.isascii() or max(word) < AFTER_LATIN and "\u0130" not in word)
 
 
 @lru_cache(maxsize=1)
