@@ -19,7 +19,8 @@ from strata.llm.common import column, staged
 from strata.llm.words import BASE, blocks, mixed
 
 LENGTH = 50
-TRIGGER = 16
+# Long enough that unrelated texts seldom share a trigger.
+TRIGGER = 24
 PHRASES = "array<struct<trigger:bigint, phrase:bigint, start:int, n:int>>"
 
 
@@ -47,7 +48,8 @@ def parse(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     starts = np.flatnonzero(ends - np.arange(len(ends)) >= LENGTH)
     if not len(starts):
         return (np.zeros(0, np.int64),) * 5
-    least = (mixed(by_16) & ~np.uint64(0xFFFFFFFF)) | np.arange(len(by_16), dtype=np.uint64)
+    triggers = mixed(_joined(by_16, by_8, 16))
+    least = (triggers & ~np.uint64(0xFFFFFFFF)) | np.arange(len(triggers), dtype=np.uint64)
     span = 1
     while 2 * span <= LENGTH - TRIGGER + 1:
         least = np.minimum(least[:-span], least[span:])
@@ -63,7 +65,7 @@ def parse(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     phrase = mixed(whole[first] * BASE + whole[last] + n.astype(np.uint64))
     text = np.searchsorted(np.cumsum(sizes), first, "right")
     before = np.cumsum(sizes) - sizes
-    return (text, mixed(by_16[trigger[new]]).view(np.int64), phrase.view(np.int64),
+    return (text, triggers[trigger[new]].view(np.int64), phrase.view(np.int64),
             first - before[text], n)
 
 
