@@ -5,25 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_MIN = -2147483648
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def expected_amount(qty: str | Column, price: str | Column) -> Column:
-    """quantity × |price|; NULL when either is NULL or the product leaves the int range."""
-    qty, price = _col(qty), _col(price)
-    return F.try_multiply(qty, F.when(price != F.lit(_INT_MIN), F.abs(price)))
+    """quantity × |price| as a 64-bit number; NULL when either is NULL."""
+    return _col(qty).cast("long") * F.abs(_col(price).cast("long"))
 
 
 def repair_amount(amount: str | Column, qty: str | Column, price: str | Column) -> Column:
-    """Use quantity × |price| when the amount is NULL, not positive or inconsistent."""
+    """Use quantity × |price| when the amount is NULL, not positive or inconsistent.
+
+    A product outside the 32-bit range gives NULL.
+    """
     amount = _col(amount)
     e = expected_amount(qty, price)
     return (F.when(amount.isNull() | (amount <= 0) | (amount != e), e)
-            .otherwise(amount).cast("int"))
+            .otherwise(amount).try_cast("int"))
 
 
 def repair_price(amount: str | Column, qty: str | Column, price: str | Column,
@@ -32,7 +31,8 @@ def repair_price(amount: str | Column, qty: str | Column, price: str | Column,
 
     ``trigger="amount"`` (the default) derives it when the price is NULL or the
     raw amount is not positive; ``trigger="price"`` when the price is NULL or
-    not positive. Zero or NULL quantity gives NULL.
+    not positive. Zero or NULL quantity gives NULL, and so
+    does a price outside the 32-bit range.
     """
     amount, qty, price = _col(amount), _col(qty), _col(price)
     if trigger == "amount":
@@ -41,7 +41,7 @@ def repair_price(amount: str | Column, qty: str | Column, price: str | Column,
         needs = price.isNull() | (price <= 0)
     else:
         raise ValueError(f"unknown price trigger {trigger!r}")
-    return F.when(needs, _truncated_div(amount, qty)).otherwise(price).cast("int")
+    return F.when(needs, _truncated_div(amount, qty)).otherwise(price).try_cast("int")
 
 
 def _truncated_div(a: Column, b: Column) -> Column:

@@ -204,73 +204,3 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"))
     return out.select([F.col(f.name).cast(f.dataType) for f in GOLD["fact_sales"].fields])
-
-
-# Reference SQL (DuckDB dialect) for the silver tables and the star schema as
-# common table expressions; queries over the star append their own SELECT.
-def _mk(c: str) -> str:
-    return f"upper(rtrim({c}, ' '))"
-
-
-def _order_nulls_first(cols: list[str]) -> str:
-    return ", ".join(f"{c} NULLS FIRST" for c in cols)
-
-
-_CUSTOMER_COLS = ["customer_id", "customer_number", "first_name", "last_name", "country",
-                  "marital_status", "gender", "birthdate", "create_date"]
-_PRODUCT_COLS = ["product_id", "product_number", "product_name", "category_id", "category",
-                 "subcategory", "maintenance_required", "cost", "product_line", "start_date"]
-
-
-def _star_ctes() -> str:
-    from strata.operators import cleanse as c
-    return f"""
-silver_crm_cust_info AS ({c.CLEAN_CUSTOMERS_SQL}),
-silver_crm_prd_info AS ({c.CLEAN_PRODUCTS_SQL}),
-silver_crm_sales_details AS ({c.CLEAN_SALES_SQL}),
-silver_erp_cust_az12 AS ({c.CLEAN_DEMOGRAPHICS_SQL}),
-silver_erp_loc_a101 AS ({c.CLEAN_LOCATIONS_SQL}),
-silver_erp_px_cat_g1v2 AS ({c.CLEAN_CATEGORIES_SQL}),
-customer_rows AS (
-  SELECT ci.cst_id AS customer_id, ci.cst_key AS customer_number,
-         ci.cst_firstname AS first_name, ci.cst_lastname AS last_name, la.cntry AS country,
-         ci.cst_marital_status AS marital_status,
-         CASE WHEN ci.cst_gndr != 'n/a' THEN ci.cst_gndr ELSE coalesce(ca.gen, 'n/a') END AS gender,
-         ca.bdate AS birthdate, ci.cst_create_date AS create_date
-  FROM silver_crm_cust_info ci
-  LEFT JOIN silver_erp_cust_az12 ca ON {_mk('ci.cst_key')} = {_mk('ca.cid')}
-  LEFT JOIN silver_erp_loc_a101 la ON {_mk('ci.cst_key')} = {_mk('la.cid')}),
-dim_customers AS (
-  SELECT CAST(row_number() OVER (ORDER BY {_order_nulls_first(_CUSTOMER_COLS)}) AS BIGINT)
-           AS customer_key, *
-  FROM customer_rows),
-product_rows AS (
-  SELECT pn.prd_id AS product_id, pn.prd_key AS product_number, pn.prd_nm AS product_name,
-         pn.cat_id AS category_id, pc.cat AS category, pc.subcat AS subcategory,
-         pc.maintenance AS maintenance_required, pn.prd_cost AS cost,
-         pn.prd_line AS product_line, pn.prd_start_dt AS start_date
-  FROM silver_crm_prd_info pn
-  LEFT JOIN silver_erp_px_cat_g1v2 pc ON {_mk('pn.cat_id')} = {_mk('pc.id')}
-  WHERE pn.prd_end_dt IS NULL),
-dim_products AS (
-  SELECT CAST(row_number() OVER (ORDER BY {_order_nulls_first(_PRODUCT_COLS)}) AS BIGINT)
-           AS product_key, *
-  FROM product_rows),
-fact_sales AS (
-  SELECT sd.sls_ord_num AS order_number, pr.product_key, cu.customer_key,
-         sd.sls_order_dt AS order_date, sd.sls_ship_dt AS shipping_date,
-         sd.sls_due_dt AS due_date, sd.sls_sales AS sales_amount,
-         sd.sls_quantity AS quantity, sd.sls_price AS price
-  FROM silver_crm_sales_details sd
-  LEFT JOIN dim_products pr ON {_mk('sd.sls_prd_key')} = {_mk('pr.product_number')}
-  LEFT JOIN dim_customers cu ON sd.sls_cust_id = cu.customer_id)"""
-
-
-def over_star(select_sql: str) -> str:
-    """Prefix a SELECT with the star-schema CTEs (silver_*, dim_*, fact_sales)."""
-    return "WITH " + _star_ctes() + "\n" + select_sql
-
-
-DIM_CUSTOMERS_SQL = over_star("SELECT * FROM dim_customers")
-DIM_PRODUCTS_SQL = over_star("SELECT * FROM dim_products")
-FACT_SALES_SQL = over_star("SELECT * FROM fact_sales")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import as_of_date, calendar_months_between, completed_years, match_key
-from strata.operators.modeling import bounded_broadcast, over_star
+from strata.operators.modeling import bounded_broadcast
 from strata.operators.skew import rank_within_key
 
 
@@ -434,8 +434,8 @@ def product_cost_segments(products: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("products")))
 
 
-# Reference SQL (DuckDB dialect) for the reports, over the star-schema CTEs.
-MONTHLY_SALES_BY_CATEGORY_SQL = over_star("""
+# Reference SQL (DuckDB dialect) for the reports, over the gold tables.
+MONTHLY_SALES_BY_CATEGORY_SQL = ("""
 SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS month, min(p.category) AS category,
        CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS sales_amount,
        count(*) AS order_lines
@@ -461,7 +461,7 @@ def _sql_sum0(c: str) -> str:
     return f"CAST(coalesce(sum({c}), 0) AS BIGINT)"
 
 
-CUSTOMER_BEHAVIOR_SQL = over_star(f"""
+CUSTOMER_BEHAVIOR_SQL = (f"""
 SELECT f.customer_key, min(c.customer_id) AS customer_id,
        count(DISTINCT f.order_number) AS orders, count(DISTINCT f.product_key) AS products,
        {_sql_sum0('f.sales_amount')} AS total_sales, {_sql_sum0('f.quantity')} AS total_quantity,
@@ -472,7 +472,7 @@ WHERE f.customer_key IS NOT NULL
 GROUP BY f.customer_key
 """)
 
-PRODUCT_PERFORMANCE_SQL = over_star(f"""
+PRODUCT_PERFORMANCE_SQL = (f"""
 SELECT t.product_key, p.product_number, p.category, t.units, t.total_sales, t.orders,
        t.total_sales - t.units * p.cost AS margin,
        CAST(rank() OVER (PARTITION BY upper(rtrim(p.category, ' '))
@@ -485,7 +485,7 @@ LEFT JOIN dim_products p ON t.product_key = p.product_key
 
 
 def _sales_trends_sql(grain: str) -> str:
-    return over_star(f"""
+    return (f"""
 SELECT period_start, total_sales, orders, customers,
        CAST(sum(total_sales) OVER (ORDER BY period_start
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total,
@@ -500,7 +500,7 @@ FROM (SELECT CAST(date_trunc('{grain}', order_date) AS DATE) AS period_start,
 SALES_TRENDS_SQL = _sales_trends_sql("month")
 SALES_TRENDS_YEARLY_SQL = _sales_trends_sql("year")
 
-SALES_MEASURES_SUMMARY_SQL = over_star(f"""
+SALES_MEASURES_SUMMARY_SQL = (f"""
 SELECT {_sql_sum0('sales_amount')} AS total_sales, {_sql_sum0('quantity')} AS total_quantity,
        avg(price) AS avg_price, count(*) AS order_lines, count(DISTINCT order_number) AS orders,
        (SELECT count(*) FROM dim_products) AS products,
@@ -510,7 +510,7 @@ SELECT {_sql_sum0('sales_amount')} AS total_sales, {_sql_sum0('quantity')} AS to
 FROM fact_sales
 """)
 
-SALES_BY_COUNTRY_SQL = over_star(f"""
+SALES_BY_COUNTRY_SQL = (f"""
 SELECT min(c.country) AS country, count(DISTINCT f.customer_key) AS customers,
        count(DISTINCT f.order_number) AS orders, {_sql_sum0('f.sales_amount')} AS total_sales,
        {_sql_sum0('f.quantity')} AS total_quantity
@@ -521,14 +521,14 @@ GROUP BY upper(rtrim(c.country, ' '))
 _PER_CUSTOMER_SALES = f"""(SELECT customer_key, {_sql_sum0('sales_amount')} AS sales
       FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key)"""
 
-CUSTOMER_DEMOGRAPHIC_SALES_SQL = over_star(f"""
+CUSTOMER_DEMOGRAPHIC_SALES_SQL = (f"""
 SELECT c.gender, c.marital_status, count(*) AS customers, count(s.customer_key) AS buyers,
        {_sql_sum0('s.sales')} AS total_sales
 FROM dim_customers c LEFT JOIN {_PER_CUSTOMER_SALES} s ON c.customer_key = s.customer_key
 GROUP BY c.gender, c.marital_status
 """)
 
-TOP_PRODUCTS_BY_REVENUE_SQL = over_star(f"""
+TOP_PRODUCTS_BY_REVENUE_SQL = (f"""
 SELECT * FROM (
   SELECT t.product_key, p.product_number, p.product_name, p.category, t.total_sales,
          CAST(rank() OVER (ORDER BY t.total_sales DESC) AS INTEGER) AS sales_rank
@@ -538,7 +538,7 @@ SELECT * FROM (
 WHERE sales_rank <= 10
 """)
 
-TOP_CUSTOMERS_BY_REVENUE_SQL = over_star(f"""
+TOP_CUSTOMERS_BY_REVENUE_SQL = (f"""
 SELECT * FROM (
   SELECT t.customer_key, c.customer_id, c.first_name, c.last_name, c.country, t.total_sales,
          t.orders, CAST(rank() OVER (ORDER BY t.total_sales DESC) AS INTEGER) AS sales_rank
@@ -549,7 +549,7 @@ SELECT * FROM (
 WHERE sales_rank <= 10
 """)
 
-CATEGORY_SHARE_OF_SALES_SQL = over_star(f"""
+CATEGORY_SHARE_OF_SALES_SQL = (f"""
 SELECT category, total_sales,
        CASE WHEN sum(total_sales) OVER () = 0 THEN NULL
             ELSE 100.0 * total_sales / sum(total_sales) OVER () END AS share_pct
@@ -558,14 +558,14 @@ FROM (SELECT min(p.category) AS category, {_sql_sum0('f.sales_amount')} AS total
       GROUP BY upper(rtrim(p.category, ' '))) g
 """)
 
-SALES_BY_PRODUCT_LINE_SQL = over_star(f"""
+SALES_BY_PRODUCT_LINE_SQL = (f"""
 SELECT p.product_line, count(DISTINCT f.product_key) AS products,
        {_sql_sum0('f.quantity')} AS total_quantity, {_sql_sum0('f.sales_amount')} AS total_sales
 FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
 GROUP BY p.product_line
 """)
 
-CUSTOMER_AGE_GROUPS_SQL = over_star(f"""
+CUSTOMER_AGE_GROUPS_SQL = (f"""
 SELECT age_group, count(*) AS customers, {_sql_sum0('s.sales')} AS total_sales
 FROM (SELECT customer_key,
              CASE WHEN a IS NULL THEN 'unknown' WHEN a < 20 THEN 'under 20'
@@ -586,13 +586,13 @@ _CUSTOMER_TOTALS = f"""(SELECT customer_key, {_sql_sum0('sales_amount')} AS tota
         {_sql_months('min(order_date)', 'max(order_date)')} AS lifespan
       FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key)"""
 
-CUSTOMER_SPEND_SEGMENTS_SQL = over_star(f"""
+CUSTOMER_SPEND_SEGMENTS_SQL = (f"""
 SELECT segment, count(*) AS customers, CAST(sum(total_sales) AS BIGINT) AS total_sales
 FROM (SELECT total_sales, {_SEGMENT} AS segment FROM {_CUSTOMER_TOTALS} t) s
 GROUP BY segment
 """)
 
-CUSTOMER_REPORT_SQL = over_star(f"""
+CUSTOMER_REPORT_SQL = (f"""
 SELECT t.customer_key, c.customer_number,
        concat(coalesce(c.first_name, ''), ' ', coalesce(c.last_name, '')) AS customer_name,
        CAST({_sql_age('c.birthdate')} AS INTEGER) AS age, {_SEGMENT} AS segment,
@@ -605,7 +605,7 @@ SELECT t.customer_key, c.customer_number,
 FROM {_CUSTOMER_TOTALS} t LEFT JOIN dim_customers c ON t.customer_key = c.customer_key
 """)
 
-PRODUCT_REPORT_SQL = over_star(f"""
+PRODUCT_REPORT_SQL = (f"""
 SELECT t.product_key, p.product_name, p.category, p.subcategory, p.cost,
        t.last_sale AS last_sale_date,
        CAST({_sql_months('t.last_sale', _RUN_DATE)} AS INTEGER) AS recency_months,
@@ -626,7 +626,7 @@ FROM (SELECT product_key, max(order_date) AS last_sale,
 LEFT JOIN dim_products p ON t.product_key = p.product_key
 """)
 
-YEARLY_PRODUCT_PERFORMANCE_SQL = over_star(f"""
+YEARLY_PRODUCT_PERFORMANCE_SQL = (f"""
 SELECT y.product_key, y.product_name, y.year, y.total_sales,
        avg(y.total_sales) OVER (PARTITION BY y.product_key) AS avg_sales,
        y.total_sales - avg(y.total_sales) OVER (PARTITION BY y.product_key) AS diff_from_avg,
@@ -644,7 +644,7 @@ LEFT JOIN (SELECT f.product_key, CAST(year(f.order_date) AS INTEGER) AS year,
   ON prev.product_key = y.product_key AND prev.year = y.year - 1
 """)
 
-CUSTOMER_COHORTS_SQL = over_star(f"""
+CUSTOMER_COHORTS_SQL = (f"""
 SELECT c.cohort_month,
        CAST({_sql_months('c.cohort_month', 'f.order_date')} AS INTEGER) AS month_offset,
        count(DISTINCT f.customer_key) AS customers
@@ -656,7 +656,7 @@ WHERE f.order_date IS NOT NULL
 GROUP BY 1, 2
 """)
 
-ORDER_FULFILMENT_LEAD_TIMES_SQL = over_star("""
+ORDER_FULFILMENT_LEAD_TIMES_SQL = ("""
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS order_lines,
        count(shipping_date) AS shipped_lines,
        avg(shipping_date - order_date) AS avg_days_to_ship,
@@ -667,14 +667,14 @@ FROM fact_sales WHERE order_date IS NOT NULL
 GROUP BY 1
 """)
 
-ORDER_SUMMARY_SQL = over_star(f"""
+ORDER_SUMMARY_SQL = (f"""
 SELECT order_number, count(*) AS order_lines, count(DISTINCT product_key) AS products,
        min(customer_key) AS customer_key, min(order_date) AS order_date,
        {_sql_sum0('sales_amount')} AS total_sales, {_sql_sum0('quantity')} AS total_quantity
 FROM fact_sales GROUP BY order_number
 """)
 
-PRODUCT_COST_SEGMENTS_SQL = over_star("""
+PRODUCT_COST_SEGMENTS_SQL = ("""
 SELECT CASE WHEN cost IS NULL THEN 'unknown' WHEN cost < 100 THEN 'below 100'
             WHEN cost < 500 THEN '100-499' WHEN cost < 1000 THEN '500-999' ELSE '1000+' END
          AS cost_band,
@@ -719,7 +719,7 @@ def product_version_history(products: DataFrame) -> DataFrame:
                     F.col("_open.prd_cost").alias("current_cost")))
 
 
-COHORT_RETENTION_RATES_SQL = over_star(f"""
+COHORT_RETENTION_RATES_SQL = (f"""
 SELECT cohort_month, month_offset, customers,
        max(CASE WHEN month_offset = 0 THEN customers END)
          OVER (PARTITION BY cohort_month) AS cohort_customers,
@@ -735,7 +735,7 @@ FROM (SELECT c.cohort_month,
       WHERE f.order_date IS NOT NULL GROUP BY 1, 2) t
 """)
 
-PRODUCT_VERSION_HISTORY_SQL = over_star("""
+PRODUCT_VERSION_HISTORY_SQL = ("""
 SELECT min(prd_key) AS product_number, count(*) AS versions,
        min(prd_start_dt) AS first_start, max(prd_start_dt) AS last_start,
        count(*) FILTER (WHERE prd_end_dt IS NULL) AS open_versions,

@@ -453,9 +453,13 @@ def approx_heavy_products(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
 LOAD_EVERYTHING = 2**62
 
 
-def fresh_warehouse(spark: SparkSession) -> Warehouse:
-    """A new warehouse root inside the session's shared checkpoint folder."""
-    return Warehouse(spark, f"{checkpoint_dir(spark).rstrip('/')}/warehouse-{new_run_id()}")
+def fresh_warehouse(spark: SparkSession, in_catalog: bool = False) -> Warehouse:
+    """A new warehouse root inside the session's shared checkpoint folder.
+
+    The catalog names of a standing warehouse stay as they are unless asked for.
+    """
+    return Warehouse(spark, f"{checkpoint_dir(spark).rstrip('/')}/warehouse-{new_run_id()}",
+                     in_catalog=in_catalog)
 
 
 def _entries_of(step) -> list:
@@ -514,17 +518,19 @@ def run_quality_checks(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
 
 
 def refresh_warehouse(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
-                      max_errors: int = 10) -> DataFrame:
-    """Extracts to bronze, silver, gold and checks in one run; the audit rows."""
+                      max_errors: int = LOAD_EVERYTHING) -> DataFrame:
+    """Extracts to bronze, silver, gold and checks in one run; the audit rows.
+
+    Raises :class:`LoadFailed` when a table has more than ``max_errors`` rejects.
+    """
     wh = fresh_warehouse(spark)
     tables = read_extract_tables(spark, folder)
-    return W.audit_frame(wh, _entries_of(lambda: W.refresh_warehouse(wh, tables, as_of,
-                                                                     max_errors)))
+    return W.audit_frame(wh, W.refresh_warehouse(wh, tables, as_of, max_errors))
 
 
 def publish_model(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Refresh a warehouse and publish its layers for SQL; one row per gold column."""
-    wh = fresh_warehouse(spark)
+    wh = fresh_warehouse(spark, in_catalog=True)
     W.refresh_warehouse(wh, read_extract_tables(spark, folder), as_of, LOAD_EVERYTHING)
     return W.publish_model(wh)
 

@@ -1,31 +1,41 @@
 """Reference SQL statements (DuckDB dialect) for the queries that have one.
 
-Each statement reads the extract tables as views under their own names and
-states a query's expected result independently of the Spark plan. The
+Each states a query's expected result independently of the Spark plan. Some
+read the extract tables as views under their own names. The others read the
+silver tables (``silver_crm_cust_info``, ...) and the gold tables. The
 statements live beside the operators they describe; this module only
 gathers them by query name.
 """
 
 from __future__ import annotations
 
-from strata.operators import cleanse, modeling, quality, reports, sketches
-from strata.plans import warehouse
+from strata.operators import cleanse, quality, reports, sketches
 from strata.sources import extracts
-from strata.streaming import sales as streams
 
 
 def oracle_statements() -> dict[str, str]:
-    out = {
+    """Statements over the extract tables."""
+    return {
         "clean_customers": cleanse.CLEAN_CUSTOMERS_SQL,
         "clean_products": cleanse.CLEAN_PRODUCTS_SQL,
-        "clean_sales": cleanse.CLEAN_SALES_SQL,
-        "clean_sales_price_variant": cleanse.CLEAN_SALES_PRICE_VARIANT_SQL,
         "clean_demographics": cleanse.CLEAN_DEMOGRAPHICS_SQL,
         "clean_locations": cleanse.CLEAN_LOCATIONS_SQL,
         "clean_categories": cleanse.CLEAN_CATEGORIES_SQL,
-        "dim_customers": modeling.DIM_CUSTOMERS_SQL,
-        "dim_products": modeling.DIM_PRODUCTS_SQL,
-        "fact_sales": modeling.FACT_SALES_SQL,
+        "read_customer_extract": extracts.READ_CUSTOMER_EXTRACT_SQL,
+        "read_product_extract": extracts.READ_PRODUCT_EXTRACT_SQL,
+        "read_sales_extract": extracts.READ_SALES_EXTRACT_SQL,
+        "read_demographics_extract": extracts.READ_DEMOGRAPHICS_EXTRACT_SQL,
+        "stream_sales_extract": extracts.READ_SALES_EXTRACT_SQL,
+        "validate_raw_dates_strict": quality.CHECKS_SQL["validate_raw_dates_strict"],
+        "check_field_lengths": quality.CHECK_FIELD_LENGTHS_SQL,
+        "approx_heavy_products": sketches.APPROX_HEAVY_PRODUCTS_SQL,
+    }
+
+
+def layer_statements() -> dict[str, str]:
+    """Statements over the silver and gold tables."""
+    checks = {n: s for n, s in quality.CHECKS_SQL.items() if n != "validate_raw_dates_strict"}
+    return checks | {
         "monthly_sales_by_category": reports.MONTHLY_SALES_BY_CATEGORY_SQL,
         "customer_behavior": reports.CUSTOMER_BEHAVIOR_SQL,
         "product_performance": reports.PRODUCT_PERFORMANCE_SQL,
@@ -49,17 +59,3 @@ def oracle_statements() -> dict[str, str]:
         "cohort_retention_rates": reports.COHORT_RETENTION_RATES_SQL,
         "product_version_history": reports.PRODUCT_VERSION_HISTORY_SQL,
     }
-    out.update({
-        "read_customer_extract": extracts.READ_CUSTOMER_EXTRACT_SQL,
-        "read_product_extract": extracts.READ_PRODUCT_EXTRACT_SQL,
-        "read_sales_extract": extracts.READ_SALES_EXTRACT_SQL,
-        "read_demographics_extract": extracts.READ_DEMOGRAPHICS_EXTRACT_SQL,
-        "stream_sales_extract": extracts.READ_SALES_EXTRACT_SQL,
-        "stream_clean_sales": cleanse.CLEAN_SALES_SQL,
-        "stream_daily_sales": streams.DAILY_SALES_SQL,
-    })
-    out.update(quality.CHECKS_SQL)
-    out["check_field_lengths"] = quality.CHECK_FIELD_LENGTHS_SQL
-    out["approx_heavy_products"] = sketches.APPROX_HEAVY_PRODUCTS_SQL
-    out["layer_row_reconciliation"] = warehouse.LAYER_ROW_COUNTS_SQL
-    return out

@@ -49,7 +49,7 @@ def audit_frame(wh: Warehouse, entries: list[AuditEntry]) -> DataFrame:
 
 def _mark_failed(entry: AuditEntry, exc: Exception) -> None:
     """Record a failed step; nothing was committed, so the previous version stays current."""
-    entry.status, entry.error, entry.path, entry.rows_written = "failed", str(exc)[:500], None, 0
+    entry.status, entry.error, entry.path, entry.rows_written = "failed", str(exc), None, 0
 
 
 def _finish(layer: str, entries: list[AuditEntry]) -> list[AuditEntry]:
@@ -246,22 +246,28 @@ def refresh_warehouse(wh: Warehouse, tables: dict[str, DataFrame], as_of=None,
                       max_errors: int = 10) -> list[AuditEntry]:
     """Extracts to bronze, silver and gold, then the check suite, as one run.
 
-    Each layer reads only its predecessor's committed tables. On failure the
-    last good tables stay current and :class:`LoadFailed` carries the audit
-    rows written so far.
+    Each layer reads only its predecessor's tables of this run. Readers keep the
+    last good tables until one audit append makes all new ones current. On
+    failure that never happens, and :class:`LoadFailed` carries the audit rows.
     """
     as_of = run_time(as_of)
     wh.start_run()
+    wh.hold()
     entries: list[AuditEntry] = []
     steps = (lambda: load_bronze(wh, tables, max_errors),
              lambda: load_silver(wh, as_of),
              lambda: build_gold(wh))
-    for step in steps:
-        try:
-            entries += step()
-        except LoadFailed as failure:
-            raise LoadFailed(str(failure), entries + failure.entries) from failure
-    run_quality_checks(wh, as_of)
+    complete = False
+    try:
+        for step in steps:
+            try:
+                entries += step()
+            except LoadFailed as failure:
+                raise LoadFailed(str(failure), entries + failure.entries) from failure
+        run_quality_checks(wh, as_of)
+        complete = True
+    finally:
+        wh.release(complete)
     return entries
 
 
@@ -316,27 +322,3 @@ def layer_row_counts(tables: dict[str, DataFrame], as_of) -> DataFrame:
         [("gold", "dim_customers", s.customers_rows), ("gold", "dim_products", s.products_rows)],
         "layer string, table_name string, rows bigint")
     return out.unionByName(dims)
-
-
-
-def _layer_row_counts_sql() -> str:
-    """Reference SQL (DuckDB dialect) for :func:`layer_row_counts`.
-
-    Each extract table is first narrowed, under its own name, to the rows
-    whose text fits the limit (bronze); the silver and star CTEs then read them.
-    """
-    from strata.operators.modeling import _star_ctes
-    bronze = []
-    for name in TABLES:
-        fits = " AND ".join(f"coalesce(length({c}) <= {TEXT_LIMIT}, true)"
-                            for c in text_columns(BRONZE[name]))
-        bronze.append(f"{name} AS (SELECT * FROM {name} WHERE {fits})")
-    counts = [f"SELECT 'bronze' AS layer, '{n}' AS table_name, count(*) AS rows FROM {n}"
-              for n in TABLES]
-    counts += [f"SELECT 'silver', '{n}', count(*) FROM silver_{n}" for n in TABLES]
-    counts += [f"SELECT 'gold', '{n}', count(*) FROM {n}" for n in GOLD_TABLES]
-    return ("WITH " + ",\n".join(bronze) + ",\n" + _star_ctes() + "\n"
-            + "\nUNION ALL\n".join(counts))
-
-
-LAYER_ROW_COUNTS_SQL = _layer_row_counts_sql()

@@ -93,43 +93,43 @@ PRODUCT_LINE_LABELS = {"M": "Mountain", "R": "Road", "S": "Other Sales", "T": "T
 ERP_GENDER_LABELS = {"F": "Female", "FEMALE": "Female", "M": "Male", "MALE": "Male"}
 COUNTRY_ALIASES = {"DE": "Germany", "US": "United States", "USA": "United States"}
 
-# Business descriptions of the published gold columns.
+# How each published gold column comes about, and what its NULL or "n/a" means.
 GOLD_DESCRIPTIONS = {
     "dim_customers": {
-        "customer_key": "Surrogate key uniquely identifying each customer row of the dimension.",
-        "customer_id": "Numeric identifier the CRM assigns to the customer.",
-        "customer_number": "Alphanumeric customer number used for tracking and referencing.",
-        "first_name": "The customer's first name as recorded in the CRM.",
-        "last_name": "The customer's last or family name.",
-        "country": "Country of residence from the ERP location records.",
-        "marital_status": "Marital status: Married, Single or n/a.",
-        "gender": "Gender: Male, Female or n/a; the CRM value wins over the ERP value.",
-        "birthdate": "Date of birth from the ERP demographics.",
-        "create_date": "Date the customer record was created in the CRM.",
+        "customer_key": "1 to N in id order, numbered afresh by every build. Joins to fact_sales.",
+        "customer_id": "Id from the CRM. One row per id unless an ERP number repeats.",
+        "customer_number": "Links to the ERP, whatever its case and trailing spaces.",
+        "first_name": "From the id's latest record, without outer spaces.",
+        "last_name": "From the id's latest record, without outer spaces.",
+        "country": "From the ERP, with codes spelled out. n/a: left blank there. NULL: not in the ERP.",
+        "marital_status": "Decoded from S and M. n/a: any other code, or none.",
+        "gender": "From the CRM, else from the ERP. n/a: neither has a known code.",
+        "birthdate": "From the ERP. NULL: unknown there, or later than the load.",
+        "create_date": "Of the record that won as the latest. NULL: all of them were undated.",
     },
     "dim_products": {
-        "product_key": "Surrogate key uniquely identifying each current product row.",
-        "product_id": "Identifier of the product version in the CRM.",
-        "product_number": "Structured alphanumeric product code.",
-        "product_name": "Descriptive product name with type, colour and size.",
-        "category_id": "Identifier of the product's category and subcategory.",
-        "category": "Broad product classification such as Bikes or Components.",
-        "subcategory": "Detailed classification within the category.",
-        "maintenance_required": "Whether the product needs maintenance: Yes or No.",
-        "cost": "Unit cost of the product in whole currency units.",
-        "product_line": "Product line or series such as Road or Mountain.",
-        "start_date": "Date the current product version became available.",
+        "product_key": "1 to N in id order, numbered afresh by every build. Joins to fact_sales.",
+        "product_id": "Id of the version that has no successor.",
+        "product_number": "The raw product key from its seventh character on.",
+        "product_name": "As delivered, outer spaces included.",
+        "category_id": "First five characters of the raw product key, with _ for the hyphen.",
+        "category": "Looked up by category_id. NULL: the ERP doesn't list that id.",
+        "subcategory": "Looked up by category_id. NULL: the ERP doesn't list that id.",
+        "maintenance_required": "Looked up by category_id. NULL: unlisted, or left empty.",
+        "cost": "Of this version. 0 also stands for a missing cost.",
+        "product_line": "Decoded from M, R, S and T. n/a: any other code, or none.",
+        "start_date": "First day of this version, without its time of day.",
     },
     "fact_sales": {
-        "order_number": "Alphanumeric identifier of the sales order.",
-        "product_key": "Surrogate key of the product sold.",
-        "customer_key": "Surrogate key of the buying customer.",
-        "order_date": "Date the order was placed.",
-        "shipping_date": "Date the order line was shipped.",
-        "due_date": "Date payment for the order line was due.",
-        "sales_amount": "Value of the order line in whole currency units.",
-        "quantity": "Number of units ordered on the line.",
-        "price": "Price per unit in whole currency units.",
+        "order_number": "Shared by all lines of an order.",
+        "product_key": "Today's version of the product. NULL: no current product has that number.",
+        "customer_key": "NULL: the CRM doesn't know the customer.",
+        "order_date": "NULL: the delivered number is no calendar day.",
+        "shipping_date": "NULL: the delivered number is no calendar day.",
+        "due_date": "NULL: the delivered number is no calendar day.",
+        "sales_amount": "Recomputed from quantity and price where they disagreed with it.",
+        "quantity": "As delivered.",
+        "price": "Derived from amount and quantity where it was missing.",
     },
 }
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +71,10 @@ class Warehouse:
     spark: SparkSession
     root: str
     run_id: str = field(default_factory=new_run_id)
+    # Whether commits also point the session's catalog views at this warehouse.
+    in_catalog: bool = True
+    _held: list[AuditEntry] | None = field(default=None, repr=False)
+    _views: list[tuple] = field(default_factory=list, repr=False)
 
     # ------------------------------------------------------------------ paths
     def _path(self, *parts: str) -> str:
@@ -97,6 +101,23 @@ class Warehouse:
         self.run_id = new_run_id()
         return self.run_id
 
+    def hold(self) -> None:
+        """Keep what follows from readers until :meth:`release`; only this object reads it."""
+        self._held, self._views = [], []
+
+    def release(self, complete: bool) -> None:
+        """End a hold with one audit append: readers get all held tables, or none of them."""
+        held, views = self._held, self._views
+        self._held, self._views = None, []
+        if not complete:
+            held = [replace(e, status="withdrawn", path=None) if e.status == "ok" else e
+                    for e in held]
+        if held:
+            self.record(held)
+        if complete:
+            for view in views:
+                self.publish(*view)
+
     # ------------------------------------------------------------------ writes
     def write_version(self, df: DataFrame, layer: str, table: str) -> tuple[str, int]:
         """Write ``df`` as a new, not yet visible version; return its path and row count.
@@ -110,6 +131,9 @@ class Warehouse:
 
     def record(self, entries: list[AuditEntry]) -> None:
         """Append audit rows in one write; ``ok`` rows with a path commit those versions."""
+        if self._held is not None:
+            self._held += entries
+            return
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         rows = [(self.run_id, e.layer, e.table_name, int(e.rows_read), int(e.rows_written),
                  int(e.rows_rejected), e.status, float(e.seconds), e.path, e.error, now)
@@ -130,7 +154,7 @@ class Warehouse:
             entry.path, entry.rows_written = self.write_version(df, layer, table)
             entry.rows_read = entry.rows_written
         except Exception as exc:
-            entry.status, entry.error, entry.path = "failed", str(exc)[:500], None
+            entry.status, entry.error, entry.path = "failed", str(exc), None
             entry.seconds = sw.seconds()
             self.record([entry])
             raise
@@ -160,7 +184,11 @@ class Warehouse:
             committed = committed.filter(F.col("layer") == layer)
         latest = (committed.groupBy("layer", "table_name")
                   .agg(F.max_by("path", F.struct("recorded_at", "run_id")).alias("path")))
-        return {(r["layer"], r["table_name"]): r["path"] for r in latest.collect()}
+        paths = {(r["layer"], r["table_name"]): r["path"] for r in latest.collect()}
+        for entry in self._held or ():
+            if entry.status == "ok" and entry.path and layer in (None, entry.layer):
+                paths[entry.layer, entry.table_name] = entry.path
+        return paths
 
     def read(self, layer: str, table: str) -> DataFrame:
         path = self.current_paths(layer).get((layer, table))
@@ -190,6 +218,11 @@ class Warehouse:
     def publish(self, layer: str, table: str, path: str,
                 descriptions: dict[str, str] | None = None) -> None:
         """Point the catalog view ``layer.table`` at a committed version."""
+        if not self.in_catalog:
+            return
+        if self._held is not None:
+            self._views.append((layer, table, path, descriptions))
+            return
         self.ensure_namespaces((layer,))
         cols = ""
         if descriptions:

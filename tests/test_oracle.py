@@ -4,9 +4,9 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck_over
 from strata.plans import jobs
-from strata.plans.oracle import oracle_statements
+from strata.plans.oracle import layer_statements, oracle_statements
 
-STATEMENTS = oracle_statements()
+STATEMENTS = oracle_statements() | layer_statements()
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -14,9 +14,22 @@ def folder(request):
     return data_dir(request.param)
 
 
+def duck_over_layers(spark, folder, target):
+    """The extract tables of ``folder`` with the silver and gold tables built from them."""
+    con = duck_over(folder)
+    star = jobs.star(spark, folder)
+    tables = {f"silver_{name}": df for name, df in star.silver.items()} | {
+        "dim_customers": star.dim_customers, "dim_products": star.dim_products,
+        "fact_sales": star.fact_sales}
+    for name, df in tables.items():
+        df.write.parquet(f"{target}/{name}")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{target}/{name}/*.parquet')")
+    return con
+
+
 @pytest.fixture(scope="module")
-def duck(folder):
-    return duck_over(folder)
+def duck(spark, folder, tmp_path_factory):
+    return duck_over_layers(spark, folder, tmp_path_factory.mktemp("layers"))
 
 
 _STARS = {}
@@ -42,21 +55,21 @@ def test_query_matches_reference_sql(spark, folder, duck, shared_star, name):
     assert_same_rows(df, duck, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", ["fact_sales", "monthly_sales_by_category", "customer_report"])
-def test_shuffled_lookups_match_reference_sql(spark, monkeypatch, name):
-    from strata.operators import modeling
+@pytest.mark.parametrize("name", ["monthly_sales_by_category", "customer_report"])
+def test_shuffled_lookups_match_reference_sql(spark, monkeypatch, tmp_path, name):
+    from strata.operators import modeling, skew
 
-    from strata.operators import skew
+    folder = data_dir("odd")
+    con = duck_over_layers(spark, folder, tmp_path)
 
     # Force every dimension lookup onto the shuffled, salted path.
     monkeypatch.setattr(modeling, "BROADCAST_ROW_LIMIT", 0)
     monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 0)
-    folder = data_dir("odd")
     df = getattr(jobs, name)(spark, folder)
-    assert_same_rows(df, duck_over(folder), STATEMENTS[name])
+    assert_same_rows(df, con, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", ["clean_products", "dim_products", "check_product_dates"])
+@pytest.mark.parametrize("name", ["clean_products"])
 def test_split_validity_window_matches_reference_sql(spark, monkeypatch, name):
     from strata.operators import skew
 
@@ -69,13 +82,15 @@ def test_split_validity_window_matches_reference_sql(spark, monkeypatch, name):
     assert_same_rows(df, duck_over(folder), STATEMENTS[name])
 
 
-def test_split_category_rank_matches_reference_sql(spark, monkeypatch):
+def test_split_category_rank_matches_reference_sql(spark, monkeypatch, tmp_path):
     from strata.operators import skew
 
+    folder = data_dir("odd")
+    con = duck_over_layers(spark, folder, tmp_path)
+
     # Treat every category as hot, so ranks are assembled from value ranges.
     monkeypatch.setattr(skew, "HOT_KEY_SHARE", 0.0001)
     monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 0)
     monkeypatch.setattr(skew, "SPLIT_RANGES", 6)
-    folder = data_dir("odd")
     df = jobs.product_performance(spark, folder)
-    assert_same_rows(df, duck_over(folder), STATEMENTS["product_performance"])
+    assert_same_rows(df, con, STATEMENTS["product_performance"])

@@ -60,11 +60,33 @@ def test_failed_load_keeps_previous_tables(spark, refreshed):
     statuses = {(e.layer, e.table_name): e.status for e in failure.value.entries}
     assert statuses[("bronze", "erp_loc_a101")] == "failed"
     assert statuses[("bronze", "crm_cust_info")] == "ok"
-    after = wh.current_paths()
-    assert after[("bronze", "erp_loc_a101")] == before[("bronze", "erp_loc_a101")]
-    assert all(after[k] == v for k, v in before.items() if k[0] != "bronze")
-    audit = wh.audit().filter(F.col("status") == "failed").count()
-    assert audit >= 1
+    assert wh.current_paths() == before
+    audit = wh.audit().filter(F.col("status") == "failed")
+    assert "made-up failure for the test" in audit.first()["error"]
+
+
+@pytest.mark.parametrize("stage", ["load_silver", "build_gold", "run_quality_checks"])
+def test_stopped_refresh_changes_nothing_for_readers(spark, refreshed, monkeypatch, stage):
+    wh, tables, _ = refreshed
+    before = {k: _contents(wh, *k) for k in wh.current_paths()}
+    fewer = {name: df.limit(40) for name, df in tables.items()}
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped by the test")
+
+    monkeypatch.setattr(W, stage, stopped)
+    with pytest.raises(RuntimeError):
+        W.refresh_warehouse(wh, fewer, AS_OF, max_errors=10)
+    reader = Warehouse(spark, wh.root)
+    assert {k: _contents(reader, *k) for k in reader.current_paths()} == before
+
+
+def test_private_warehouse_leaves_the_catalog_alone(spark):
+    standing = Warehouse(spark, tempfile.mkdtemp(prefix="strata-wh-"))
+    standing.refresh_table(spark.createDataFrame([(1,)], "x int"), "silver", "shared_name")
+    private = Warehouse(spark, tempfile.mkdtemp(prefix="strata-wh-"), in_catalog=False)
+    private.refresh_table(spark.createDataFrame([(2,)], "x int"), "silver", "shared_name")
+    assert spark.sql("SELECT x FROM silver.shared_name").first()[0] == 1
 
 
 def test_too_many_rejects_fail_only_that_table(spark):
