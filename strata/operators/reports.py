@@ -101,7 +101,9 @@ def product_performance(fact: DataFrame, products: DataFrame,
                    _count_distinct_non_null("order_number").alias("orders")))
     out = _attach(totals, products, "product_key", ["product_number", "category", "cost"],
                   products_rows)
-    ranked = rank_within_key(out, match_key("category"), "total_sales", "category_rank")
+    # Ranking reads the totals several times, so they are computed once.
+    ranked = rank_within_key(out.checkpoint(), match_key("category"), "total_sales",
+                             "category_rank")
     return ranked.select(
         "product_key", "product_number", "category", "units", "total_sales", "orders",
         (F.col("total_sales") - F.col("units") * F.col("cost").cast("long")).alias("margin"),
@@ -183,6 +185,8 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "sales_ra
     """
     if k <= 0:
         return df.limit(0).withColumn(rank_col, F.lit(None).cast("int"))
+    # Read twice below, so the totals are computed once.
+    df = df.checkpoint()
     top = [r[0] for r in df.select(value).filter(F.col(value).isNotNull())
            .orderBy(F.desc(value)).limit(k).collect()]
     if not top:
@@ -434,6 +438,88 @@ def product_cost_segments(products: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("products")))
 
 
+def sales_cube(fact: DataFrame, products: DataFrame, customers: DataFrame,
+               products_rows: int | None = None, customers_rows: int | None = None) -> DataFrame:
+    """Dated sales by order year, customer country and product category, with every subtotal.
+
+    ``by_year``, ``by_country`` and ``by_category`` tell which of them a row is
+    split by; NULL is a value of its own. Countries and categories equal up to
+    case and trailing spaces are one value.
+    """
+    lines = (fact.filter(F.col("order_date").isNotNull())
+             .groupBy(F.year("order_date").alias("year"), "order_number", "customer_key",
+                      "product_key")
+             .agg(_sum0("sales_amount").alias("sales"), _sum0("quantity").alias("qty")))
+    lines = _attach(lines, products, "product_key", ["category"], products_rows)
+    lines = _attach(lines, customers, "customer_key", ["country"], customers_rows)
+    keys = ["year", "_country_key", "_category_key"]
+    cube = lines.withColumns({"_country_key": match_key("country"),
+                              "_category_key": match_key("category")}).cube(*keys).agg(
+        *[(F.grouping(k) == 0).alias(f"by_{n}")
+          for k, n in zip(keys, ("year", "country", "category"))],
+        F.min("country").alias("country"), F.min("category").alias("category"),
+        _count_distinct_non_null("order_number").alias("orders"),
+        _count_distinct_non_null("customer_key").alias("customers"),
+        _sum0("sales").alias("total_sales"), _sum0("qty").alias("total_quantity"))
+    return cube.select(
+        "by_year", "by_country", "by_category", "year",
+        *[F.when(F.col(f"by_{n}"), F.col(n)).alias(n) for n in ("country", "category")],
+        "orders", "customers", "total_sales", "total_quantity")
+
+
+def monthly_margin_as_sold(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Monthly margin at the unit cost of the product version valid on each order date.
+
+    ``sales`` and ``versions`` are silver tables. Of several valid versions the
+    latest start counts, then the largest id, then the highest cost. Lines are
+    summed per product and day first, so a popular product joins as one row per
+    day. Lines without a valid version count as unmatched and cost nothing.
+    """
+    days = (sales.filter(F.col("sls_order_dt").isNotNull())
+            .groupBy(match_key("sls_prd_key").alias("key"), F.col("sls_order_dt").alias("day"))
+            .agg(F.count(F.lit(1)).alias("lines"), _sum0("sls_sales").alias("sales"),
+                 _sum0("sls_quantity").alias("qty")))
+    known = versions.select(match_key("prd_key").alias("version_key"), "prd_id", "prd_cost",
+                            "prd_start_dt", "prd_end_dt")
+    valid = ((F.col("key") == F.col("version_key"))
+             & (F.col("prd_start_dt").isNull() | (F.col("prd_start_dt") <= F.col("day")))
+             & (F.col("prd_end_dt").isNull() | (F.col("prd_end_dt") >= F.col("day"))))
+    found = F.when(F.col("version_key").isNotNull(), F.struct("prd_start_dt", "prd_id", "prd_cost"))
+    costed = (days.join(known, valid, "left").groupBy("key", "day", "lines", "sales", "qty")
+              .agg(F.max(found).alias("version")))
+    matched = F.col("version").isNotNull()
+    months = costed.groupBy(F.trunc("day", "month").alias("month")).agg(
+        F.sum("lines").alias("order_lines"),
+        F.sum(F.when(matched, 0).otherwise(F.col("lines"))).alias("unmatched_lines"),
+        F.sum("sales").alias("total_sales"),
+        F.sum(F.when(matched, F.col("sales")).otherwise(0)).alias("matched_sales"),
+        F.coalesce(F.sum(F.col("qty") * F.col("version.prd_cost")), F.lit(0)).alias("total_cost"))
+    return months.withColumn("margin", F.col("matched_sales") - F.col("total_cost"))
+
+
+def customer_rfm_scores(fact: DataFrame, as_of) -> DataFrame:
+    """Recency, frequency and monetary value of every buying customer, scored from 1 to 5.
+
+    A score is 1 plus five times the share of customers that are strictly worse,
+    rounded down, so equal values score alike. Customers without a dated order
+    are left out.
+    """
+    totals = (fact.filter(F.col("customer_key").isNotNull()).groupBy("customer_key")
+              .agg(F.datediff(as_of_date(as_of), F.max("order_date")).alias("recency_days"),
+                   _count_distinct_non_null("order_number").alias("frequency"),
+                   _sum0("sales_amount").alias("monetary"))
+              .filter(F.col("recency_days").isNotNull())
+              .withColumns({"_f": -F.col("frequency"), "_m": -F.col("monetary")}).checkpoint())
+    customers = F.lit(totals.count())
+    scored = totals
+    for value, score in (("recency_days", "r_score"), ("_f", "f_score"), ("_m", "m_score")):
+        # The highest value is the worst, so a rank counts the worse customers plus one.
+        scored = rank_within_key(scored, F.lit(0), value, "_rank")
+        scored = scored.withColumn(
+            score, (1 + F.floor(5 * (F.col("_rank") - 1) / customers)).cast("int")).drop("_rank")
+    return scored.drop("_f", "_m")
+
+
 # Reference SQL (DuckDB dialect) for the reports, over the gold tables.
 MONTHLY_SALES_BY_CATEGORY_SQL = ("""
 SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS month, min(p.category) AS category,

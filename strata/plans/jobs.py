@@ -226,6 +226,24 @@ def product_version_history(spark: SparkSession, folder: str, as_of=DEFAULT_AS_O
     return R.product_version_history(clean_products(spark, folder, as_of))
 
 
+def sales_cube(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Sales by order year, customer country and product category, with every subtotal."""
+    s = star(spark, folder, as_of)
+    return R.sales_cube(s.fact_sales, s.dim_products, s.dim_customers, s.products_rows,
+                        s.customers_rows)
+
+
+def monthly_margin_as_sold(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Monthly sales margin at the unit cost valid on each order date."""
+    return R.monthly_margin_as_sold(clean_sales(spark, folder, as_of),
+                                    clean_products(spark, folder, as_of))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Recency, frequency and monetary scores of every buying customer."""
+    return R.customer_rfm_scores(star(spark, folder, as_of).fact_sales, as_of)
+
+
 def product_cost_segments(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Current products per unit-cost band."""
     return R.product_cost_segments(dim_products(spark, folder, as_of))
