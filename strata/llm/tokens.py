@@ -26,7 +26,7 @@ from strata.llm.common import column
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
 # Chunks remembered by one Python worker.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 WORD_END = "</w>"
 # A byte that UTF-8 never uses marks the end of a word in the merge table.
 END_MARK = b"\xff"

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text that one set of arrays covers; a longer text gets a set of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 # Bytes of a word's opening, where inflected forms agree.
 HEAD_BYTES = 4
@@ -22,7 +22,7 @@ BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 def powers(base: np.uint64, count: int) -> np.ndarray:
     """1, base, base**2, ... modulo 2**64."""
-    return _powers(base, 1 << max(20, (count - 1).bit_length()))[:count]
+    return _powers(base, 1 << max(18, (count - 1).bit_length()))[:count]
 
 
 @lru_cache(maxsize=8)
