@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import atexit
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import checkpoint_dir
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_TEXTS = 1000
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -27,6 +31,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def text_udf(function: Callable, returns: str) -> Callable[..., Column]:
+    """An Arrow UDF over whole texts, which reach Python in batches of few rows.
+
+    A task holds a batch in memory several times. The session's own batch size
+    counts if it differs from Spark's default, which is meant for short rows.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(BATCH_SETTING) == "10000":
+        spark.conf.set(BATCH_SETTING, str(BATCH_TEXTS))
+    return F.arrow_udf(function, returns)
+
+
 def without(docs: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose id is in the only column of ``ids``; NULL ids stay."""
     dropped = ids.toDF("_dropped_id")

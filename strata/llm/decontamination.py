@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import column
+from strata.llm.common import column, text_udf
 from strata.llm.words import Words, blocks
 
 WINDOW = 10
@@ -165,7 +165,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
         index = spark.sparkContext.broadcast(
             build_index([(r["item_id"], r["text"]) for r in rows], window, gram))
-        scan = F.arrow_udf(lambda texts, index=index: search(texts, index.value), FOUND)
+        scan = text_udf(lambda texts, index=index: search(texts, index.value), FOUND)
         found.append(scan(column(text_column).cast("binary")))
     names = [f"_part_{i}" for i in range(parts)]
     scanned = docs.select("*", *[f.alias(n) for f, n in zip(found, names)])

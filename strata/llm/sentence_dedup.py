@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import column, staged
+from strata.llm.common import column, staged, text_udf
 from strata.llm.words import BASE, BASE_INVERSE, mixed, powers
 
 # Sentences and words that a run has at least, and words that a sentence has at most.
@@ -101,7 +101,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id",
     passage. Rows that repeat an id count as one document, and rows without an
     id keep their whole text, though others are not compared with them.
     """
-    found = F.arrow_udf(_runs_of, "array<struct<hash:bigint, start:int, stop:int>>")
+    found = text_udf(_runs_of, "array<struct<hash:bigint, start:int, stop:int>>")
     table = staged(docs.filter(column(id_column).isNotNull())
                    .select(column(id_column).alias("doc_id"),
                            found(column(text_column).cast("binary")).alias("runs")), "sentence-runs")
@@ -113,7 +113,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id",
     later = (spans.join(repeated, "hash").filter(F.struct("doc_id", "start") > F.col("first"))
              .groupBy(F.col("doc_id").alias("_id"))
              .agg(F.collect_set(F.struct("start", "stop")).alias("removed")))
-    cut = F.arrow_udf(_cut, "struct<text:string, n_removed:bigint, n_removed_words:bigint>")
+    cut = text_udf(_cut, "struct<text:string, n_removed:bigint, n_removed_words:bigint>")
     texts = docs.select(column(id_column).alias("doc_id"), column(text_column).cast("binary").alias("raw"))
     return (texts.join(later, texts["doc_id"] == later["_id"], "left")
             .select("doc_id", cut("raw", "removed").alias("out")).select("doc_id", "out.*"))

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import column, staged, without
+from strata.llm.common import column, staged, text_udf, without
 from strata.llm.components import connected_components
 
 SHINGLE = 3
@@ -45,7 +45,7 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
 def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  shingle: int = SHINGLE) -> DataFrame:
     """``doc_id`` and ``print``, the fingerprint as a signed integer; NULL has no words."""
-    simhash = F.arrow_udf(
+    simhash = text_udf(
         lambda texts: pa.array([fingerprint(t.as_py() or b"", shingle) for t in texts], pa.int64()),
         "bigint")
     return docs.select(column(id_column).alias("doc_id"),

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import column, staged
+from strata.llm.common import column, staged, text_udf
 from strata.llm.words import BASE, blocks, mixed
 
 LENGTH = 50
@@ -111,7 +111,7 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id",
     """
     texts = docs.select(column(id_column).alias("doc_id"),
                         column(text_column).cast("binary").alias("raw"))
-    parse_texts = F.arrow_udf(_phrases, PHRASES)
+    parse_texts = text_udf(_phrases, PHRASES)
     parsed = (texts.filter(F.col("doc_id").isNotNull())
               .select("doc_id", F.inline(parse_texts("raw"))))
     key = ["trigger", "phrase"]
@@ -128,7 +128,7 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id",
         *key, F.array(F.struct(F.lit(0).alias("at"), F.col("n").alias("n"), F.col("doc_id").alias("owner"))
                       ).alias("owners"))
 
-    slices = F.arrow_udf(_suffixes, "array<struct<trigger:bigint, phrase:bigint, at:int, suffix:binary>>")
+    slices = text_udf(_suffixes, "array<struct<trigger:bigint, phrase:bigint, at:int, suffix:binary>>")
     wanted = (shared.filter(F.col("kinds") > 1).groupBy(F.col("doc_id").alias("_id"))
               .agg(F.collect_list(F.struct(*key, "start", "n")).alias("phrases")))
     suffixes = (texts.join(wanted, texts["doc_id"] == wanted["_id"])
@@ -145,7 +145,7 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id",
                        (F.col("start") + F.col("own.at") + F.col("own.n") - 1 + LENGTH).alias("stop"))
                .groupBy(F.col("doc_id").alias("_id"))
                .agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
-    cut = F.arrow_udf(_cut, "struct<kept:binary, n_bytes:bigint, n_removed:bigint, n_spans:bigint>")
+    cut = text_udf(_cut, "struct<kept:binary, n_bytes:bigint, n_removed:bigint, n_spans:bigint>")
     return (texts.join(removed, texts["doc_id"] == removed["_id"], "left")
             .select("doc_id", cut("raw", "spans").alias("out")).select("doc_id", "out.*"))
 

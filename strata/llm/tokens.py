@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.common import column
+from strata.llm.common import column, text_udf
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
@@ -122,7 +122,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, id_column: str =
             rows.append([{"length": len(p) // 4, "ids_crc32": zlib.crc32(p)} for p in parts])
         return pa.array(rows, pa.list_(pa.struct([("length", pa.int64()), ("ids_crc32", pa.int64())])))
 
-    cut = F.arrow_udf(cut, "array<struct<length:bigint, ids_crc32:bigint>>")
+    cut = text_udf(cut, "array<struct<length:bigint, ids_crc32:bigint>>")
     found = docs.select(column(id_column).alias("doc_id"), cut(column(text_column)).alias("pieces"))
     return (found.select("doc_id", F.posexplode("pieces").alias("piece", "cut"))
             .select("doc_id", "piece", (F.col("piece").cast("long") * size).alias("start"),

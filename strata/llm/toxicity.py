@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import column
+from strata.llm.common import column, text_udf
 from strata.llm.words import Words, blocks
 
 FEATURE_BITS = 20
@@ -109,7 +109,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
               .select(F.col("doc_id").alias("_labelled"), "toxic"))
-    found = F.arrow_udf(_distinct_features, "array<int>")
+    found = text_udf(_distinct_features, "array<int>")
     table = (docs.join(F.broadcast(chosen), column(id_column) == F.col("_labelled"))
              .select("toxic", found(column(text_column).cast("binary")).alias("features")).toArrow())
     toxic = table["toxic"].to_numpy().astype(bool)
@@ -155,7 +155,7 @@ def score_severity(docs: DataFrame, model: SeverityModel, text_column: str = "te
             [pa.array(np.concatenate(severity)), pa.array(np.concatenate(toxic))],
             names=["severity", "toxic"])
 
-    score = F.arrow_udf(score, "struct<severity:double, toxic:boolean>")
+    score = text_udf(score, "struct<severity:double, toxic:boolean>")
     kept = [column(c) for c in docs.columns if c.lower() not in ("severity", "toxic")]
     return (docs.select(*kept, score(column(text_column).cast("binary")).alias("_severity"))
             .select(*kept, "_severity.severity", "_severity.toxic"))
