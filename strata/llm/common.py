@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from strata.session import checkpoint_dir
 
+# Whether Spark deletes a query's shuffle files as soon as it ends.
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BATCH_TEXTS = 1000
 
@@ -53,11 +55,20 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
     Later steps read the files instead of computing ``df`` again, and a lost
-    executor loses none of them. The folder is removed when Python exits.
+    executor loses none of them. The shuffles behind it are deleted at once, the
+    folder when Python exits.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP_SETTING, None)
+    spark.conf.set(CLEANUP_SETTING, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEANUP_SETTING)
+        else:
+            spark.conf.set(CLEANUP_SETTING, before)
     atexit.register(_remove, spark, path)
     return spark.read.schema(df.schema).parquet(path)
 

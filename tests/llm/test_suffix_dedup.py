@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from strata.llm.suffix_dedup import remove_repeated_strings
 
 
@@ -23,7 +25,20 @@ def expected(rows):
     return out
 
 
-def test_every_shared_string_is_removed(documents):
+@pytest.mark.parametrize("batch, partitions", [("10000", "4"), ("3", "13")])
+def test_every_shared_string_is_removed(spark, documents, batch, partitions):
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": batch, "spark.sql.shuffle.partitions": partitions}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        check_shared_strings(documents)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def check_shared_strings(documents):
     draw = random.Random(6)
     word = lambda: draw.choice(["ab", "cé", "def", "g", "hij", "漢"]) + str(draw.randrange(30))
     text = lambda n: " ".join(word() for _ in range(n))
