@@ -9,13 +9,16 @@ to the same contents as one uninterrupted run.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.cleanse import CLEANSERS, conform
 from strata.operators.modeling import dim_customers_keyed, dim_products_keyed, fact_sales
-from strata.operators.quality import DEFAULT_SUITE, Tables, fits_text_limit, run_checks
+from strata.operators.quality import (
+    DEFAULT_SUITE, Tables, fits_text_limit, require_valid_raw_dates, run_checks)
 from strata.plans.star import build_star, cleanse
 from strata.schemas import (
     BRONZE, GOLD_DESCRIPTIONS, TABLE_OF_FILE, TABLES, TEXT_LIMIT, text_columns)
@@ -59,72 +62,83 @@ def _finish(layer: str, entries: list[AuditEntry]) -> list[AuditEntry]:
     return entries
 
 
-def load_bronze(wh: Warehouse, tables: dict[str, DataFrame], max_errors: int = 10) -> list[AuditEntry]:
-    """Load the six extracts into bronze by full replacement, one audit row per table.
+def _load_layer(wh: Warehouse, layer: str, load: Callable[[AuditEntry], None]) -> list[AuditEntry]:
+    """Load the six tables of a layer side by side and record them in one audit append.
 
-    Rows with text over the declared limit are quarantined with their reason.
-    A table with more than ``max_errors`` rejects keeps its previous version;
-    the others still load, and :class:`LoadFailed` is raised at the end.
+    ``load`` fills in the audit entry of one table. A failed table keeps its
+    previous version, the others still load, and :class:`LoadFailed` is raised
+    at the end.
     """
-    entries = []
-    for name in TABLES:
+    def step(name: str) -> AuditEntry:
         sw = Stopwatch()
-        entry = AuditEntry("bronze", name)
+        entry = AuditEntry(layer, name)
         try:
-            df = conform(tables[name], BRONZE[name])
-            fits = fits_text_limit(df, name)
-            rejects = df.filter(~fits).select(
-                F.to_json(F.struct(*df.columns)).alias("record"),
-                _too_long_reason(name).alias("reason"))
-            entry.rows_rejected = wh.quarantine(rejects, "bronze", name)
-            if entry.rows_rejected > max_errors:
-                entry.status = "failed"
-                entry.error = f"{entry.rows_rejected} rejected rows exceed max_errors={max_errors}"
-                entry.rows_read = entry.rows_rejected + df.filter(fits).count()
-            else:
-                entry.path, entry.rows_written = wh.write_version(df.filter(fits), "bronze", name)
-                entry.rows_read = entry.rows_written + entry.rows_rejected
+            load(entry)
         except Exception as exc:
             _mark_failed(entry, exc)
         entry.seconds = sw.seconds()
-        wh.record([entry])
+        return entry
+
+    with ThreadPoolExecutor(len(TABLES)) as pool:
+        entries = list(pool.map(step, TABLES))
+    wh.record(entries)
+    for entry in entries:
         if entry.status == "ok":
-            wh.publish("bronze", name, entry.path)
-        entries.append(entry)
-    return _finish("bronze", entries)
+            wh.publish(layer, entry.table_name, entry.path)
+    return _finish(layer, entries)
+
+
+def load_bronze(wh: Warehouse, tables: dict[str, DataFrame], max_errors: int = 10) -> list[AuditEntry]:
+    """Load the six extracts into bronze by full replacement, one audit row per table.
+
+    Rows with text over the declared limit are quarantined with their reason.
+    A table with more than ``max_errors`` rejects keeps its previous version;
+    the others still load, and :class:`LoadFailed` is raised at the end.
+    """
+    def load(entry: AuditEntry) -> None:
+        name = entry.table_name
+        df = conform(tables[name], BRONZE[name])
+        fits = fits_text_limit(df, name)
+        # Not visible before it is recorded, so the accepted rows can be written first.
+        path, written = wh.write_version(df.filter(fits), "bronze", name)
+        entry.rows_read = tables[name].count()
+        entry.rows_rejected = entry.rows_read - written
+        if entry.rows_rejected:
+            wh.quarantine(df.filter(~fits).select(
+                F.to_json(F.struct(*df.columns)).alias("record"),
+                _too_long_reason(name).alias("reason")), "bronze", name)
+        if entry.rows_rejected > max_errors:
+            entry.status = "failed"
+            entry.error = f"{entry.rows_rejected} rejected rows exceed max_errors={max_errors}"
+        else:
+            entry.path, entry.rows_written = path, written
+
+    return _load_layer(wh, "bronze", load)
 
 
 def _load_parsed(wh: Warehouse, parsed: dict[str, DataFrame], reject_cols: list[str],
                  max_errors: int) -> list[AuditEntry]:
-    """Load parsed deliveries (typed columns plus ``reason``) into bronze, one table at a time.
+    """Load parsed deliveries (typed columns plus ``reason``) into bronze.
 
     Rejected rows are quarantined with their reason; a table with more than
     ``max_errors`` of them keeps its previous version.
     """
-    entries = []
-    for name, rows in parsed.items():
-        sw = Stopwatch()
-        entry = AuditEntry("bronze", name)
-        try:
-            rejects = rows.filter(F.col("reason").isNotNull()).select(*reject_cols, "reason")
-            entry.rows_rejected = wh.quarantine(rejects, "bronze", name)
-            accepted = (rows.filter(F.col("reason").isNull())
-                        .select(*[f.name for f in BRONZE[name].fields]))
-            if entry.rows_rejected > max_errors:
-                entry.status = "failed"
-                entry.error = f"{entry.rows_rejected} rejected lines exceed max_errors={max_errors}"
-                entry.rows_read = entry.rows_rejected + accepted.count()
-            else:
-                entry.path, entry.rows_written = wh.write_version(accepted, "bronze", name)
-                entry.rows_read = entry.rows_written + entry.rows_rejected
-        except Exception as exc:
-            _mark_failed(entry, exc)
-        entry.seconds = sw.seconds()
-        wh.record([entry])
-        if entry.status == "ok":
-            wh.publish("bronze", name, entry.path)
-        entries.append(entry)
-    return _finish("bronze", entries)
+    def load(entry: AuditEntry) -> None:
+        name = entry.table_name
+        rows = parsed[name]
+        rejects = rows.filter(F.col("reason").isNotNull()).select(*reject_cols, "reason")
+        entry.rows_rejected = wh.quarantine(rejects, "bronze", name)
+        accepted = (rows.filter(F.col("reason").isNull())
+                    .select(*[f.name for f in BRONZE[name].fields]))
+        if entry.rows_rejected > max_errors:
+            entry.status = "failed"
+            entry.error = f"{entry.rows_rejected} rejected lines exceed max_errors={max_errors}"
+            entry.rows_read = entry.rows_rejected + accepted.count()
+        else:
+            entry.path, entry.rows_written = wh.write_version(accepted, "bronze", name)
+            entry.rows_read = entry.rows_written + entry.rows_rejected
+
+    return _load_layer(wh, "bronze", load)
 
 
 def load_bronze_from_extracts(wh: Warehouse, lines: DataFrame, batch_id: int,
@@ -147,34 +161,29 @@ def load_bronze_from_files(wh: Warehouse, folder: str, max_errors: int = 10) ->
     return _load_parsed(wh, parsed, ["file_name", "record"], max_errors)
 
 
-def load_silver(wh: Warehouse, as_of=None) -> list[AuditEntry]:
+def load_silver(wh: Warehouse, as_of=None, strict_dates: bool = False) -> list[AuditEntry]:
     """Rebuild the six silver tables from committed bronze, stamped with one ``as_of``.
 
     The steps are independent: a failed one keeps its previous table, the
-    others still load, and :class:`LoadFailed` is raised at the end.
+    others still load, and :class:`LoadFailed` is raised at the end. With
+    ``strict_dates``, sales fail when an eight-digit date isn't in the calendar;
+    otherwise such dates become NULL.
     """
     as_of = run_time(as_of)
     paths = wh.current_paths("bronze")
-    entries = []
-    for name in TABLES:
-        sw = Stopwatch()
-        entry = AuditEntry("silver", name)
-        try:
-            source = paths.get(("bronze", name))
-            if source is None:
-                raise LookupError(f"bronze.{name} has no committed version")
-            bronze = wh.spark.read.parquet(source)
-            entry.rows_read = wh.row_count(source)
-            entry.path, entry.rows_written = wh.write_version(
-                CLEANSERS[name](bronze, as_of), "silver", name)
-        except Exception as exc:
-            _mark_failed(entry, exc)
-        entry.seconds = sw.seconds()
-        wh.record([entry])
-        if entry.status == "ok":
-            wh.publish("silver", name, entry.path)
-        entries.append(entry)
-    return _finish("silver", entries)
+
+    def load(entry: AuditEntry) -> None:
+        name = entry.table_name
+        source = paths.get(("bronze", name))
+        if source is None:
+            raise LookupError(f"bronze.{name} has no committed version")
+        bronze = wh.spark.read.parquet(source)
+        entry.rows_read = wh.row_count(source)
+        if strict_dates and name == "crm_sales_details":
+            require_valid_raw_dates(bronze)
+        entry.path, entry.rows_written = wh.write_version(CLEANSERS[name](bronze, as_of), "silver", name)
+
+    return _load_layer(wh, "silver", load)
 
 
 def build_gold(wh: Warehouse) -> list[AuditEntry]:
@@ -243,7 +252,7 @@ def run_quality_checks(wh: Warehouse, as_of=None, suite=DEFAULT_SUITE) -> DataFr
 
 
 def refresh_warehouse(wh: Warehouse, tables: dict[str, DataFrame], as_of=None,
-                      max_errors: int = 10) -> list[AuditEntry]:
+                      max_errors: int = 10, strict_dates: bool = False) -> list[AuditEntry]:
     """Extracts to bronze, silver and gold, then the check suite, as one run.
 
     Each layer reads only its predecessor's tables of this run. Readers keep the
@@ -255,7 +264,7 @@ def refresh_warehouse(wh: Warehouse, tables: dict[str, DataFrame], as_of=None,
     wh.hold()
     entries: list[AuditEntry] = []
     steps = (lambda: load_bronze(wh, tables, max_errors),
-             lambda: load_silver(wh, as_of),
+             lambda: load_silver(wh, as_of, strict_dates),
              lambda: build_gold(wh))
     complete = False
     try:

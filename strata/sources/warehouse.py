@@ -166,8 +166,8 @@ class Warehouse:
     def quarantine(self, rejects: DataFrame, layer: str, table: str) -> int:
         """Store rejected rows (``record`` text and ``reason``) and return how many."""
         path = self._path("_quarantine", f"layer={layer}", f"table_name={table}",
-                          f"run={self.run_id}")
-        rejects.write.mode("overwrite").parquet(path)
+                          f"run={self.run_id}", f"load={uuid.uuid4().hex[:8]}")
+        rejects.write.parquet(path)
         return self.row_count(path)
 
     # ------------------------------------------------------------------ reads

@@ -104,6 +104,34 @@ def test_too_many_rejects_fail_only_that_table(spark):
         wh.read("bronze", "erp_loc_a101")
 
 
+def test_strict_dates_fail_the_sales_load(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="strata-wh-"))
+    tables = read_extract_tables(spark, data_dir("sf0.001"))
+    tables["crm_sales_details"] = tables["crm_sales_details"].limit(3).withColumns(
+        {name: F.lit(20230228) for name in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")})
+    W.load_bronze(wh, tables, max_errors=1000)
+    W.load_silver(wh, AS_OF, strict_dates=True)
+    before = _contents(wh, "silver", "crm_sales_details")
+    # 30 February, made up for the test.
+    tables["crm_sales_details"] = tables["crm_sales_details"].withColumn("sls_due_dt", F.lit(20230230))
+    W.load_bronze(wh, tables, max_errors=1000)
+    with pytest.raises(LoadFailed) as failure:
+        W.load_silver(wh, AS_OF, strict_dates=True)
+    failed = [e for e in failure.value.entries if e.status != "ok"]
+    assert [e.table_name for e in failed] == ["crm_sales_details"] and "calendar" in failed[0].error
+    assert _contents(wh, "silver", "crm_sales_details") == before
+    W.load_silver(wh, AS_OF)
+    assert {r[0] for r in wh.read("silver", "crm_sales_details").select("sls_due_dt").collect()} == {None}
+
+
+def test_loads_of_one_run_keep_all_rejects(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="strata-wh-"))
+    for letter in "xy":
+        rejects = spark.createDataFrame([(letter, "made up for the test")], "record string, reason string")
+        assert wh.quarantine(rejects, "bronze", "crm_cust_info") == 1
+    assert {r["record"] for r in spark.read.parquet(wh.quarantine_path).collect()} == {"x", "y"}
+
+
 def test_publish_model(spark, refreshed):
     wh, _, _ = refreshed
     cols = W.publish_model(wh).collect()
