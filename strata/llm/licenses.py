@@ -10,26 +10,20 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.common import column
+from strata.llm.license_texts import LICENSES
 
 SHINGLE = 5
 CONTAINMENT = 0.8
 # The chance that the bands miss a window that holds a notice.
 MISS = 0.005
 
-# Common one-line notices.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-}
-
 
 def words(text: Column) -> Column:
     """Lower-cased runs of letters and digits, as an array; empty without any."""
@@ -104,19 +98,22 @@ def _once(*values: Column) -> Column:
     return F.inline(F.array(F.struct(*values)))
 
 
-def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None,
+def find_licenses(docs: DataFrame, notices: Mapping[str, str | Sequence[str]] = LICENSES,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document and notice in it: ``doc_id``, ``license``, ``containment``, ``start_word``.
+    """One row per document and license in it: ``doc_id``, ``license``, ``containment``, ``start_word``.
 
     ``containment`` is the share of the notice's distinct five-word shingles
     (the whole notice, if shorter) within a window, 0.8 at least; ``start_word``
     counts from 0 to the first such window. Case and punctuation don't matter.
     NULL and empty texts hold no notice; rows that repeat an id are one
-    document. ``notices`` maps names to texts and is broadcast, so it must fit
-    in memory.
+    document. ``notices`` maps each license to its notice or to several, of
+    which the best counts. It is broadcast, so it must fit in memory. Without
+    it, the notices and texts of common licenses are looked for.
     """
     spark = docs.sparkSession
-    table = spark.createDataFrame(sorted((notices or NOTICES).items()), "license string, notice string")
+    table = spark.createDataFrame(
+        [(name, notice) for name, known in sorted(notices.items())
+         for notice in ([known] if isinstance(known, str) else known)], "license string, notice string")
     table = table.select("license", words(F.col("notice")).alias("words"))
     templates: dict[Windows, list[tuple[str, list[int]]]] = {}
     for size in range(1, SHINGLE + 1):
