@@ -8,6 +8,7 @@ removed; the first occurrence, by document id and position, stays.
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +23,38 @@ from strata.llm.words import BASE, BASE_INVERSE, mixed, powers
 RUN_SENTENCES = 3
 RUN_WORDS = 20
 SENTENCE_WORDS = 12
+# Long sentences are cut after words whose hash is the least among so many on either side.
+NEIGHBOURS = 3
 
 # A sentence ends after .!? and white space, or a line break. Pieces cover the whole text.
 _SENTENCE = re.compile(rb"[^.!?\n]*+(?:[.!?]++(?!\s)[^.!?\n]*+)*+(?:[.!?]*+\s++|[.!?]++|$)")
-_WORDS = re.compile(rb"\s*+(?:\S++\s*+){1,%d}" % SENTENCE_WORDS)
+_WORD = re.compile(rb"\s*+\S++\s*+")
+
+
+def _parts(sentence: bytes) -> list[bytes]:
+    """A long sentence cut where its words say so, and after twelve words at the latest.
+
+    A cut depends on the words around it only, so a passage is cut alike
+    wherever in a sentence it begins.
+    """
+    words = _WORD.findall(sentence)
+    hashes = [zlib.crc32(w.strip().lower()) for w in words]
+    out, first = [], 0
+    for i in range(len(words)):
+        near = hashes[max(i - NEIGHBOURS, 0):i + NEIGHBOURS + 1]
+        least = len(near) > 2 * NEIGHBOURS and near.index(min(near)) == NEIGHBOURS
+        if least or i + 1 - first == SENTENCE_WORDS or i + 1 == len(words):
+            out.append(b"".join(words[first:i + 1]))
+            first = i + 1
+    return out
 
 
 def sentences(text: bytes) -> list[bytes]:
-    """The text cut into sentences; long ones are cut again every few words."""
+    """The text cut into sentences; long ones are cut again where their words say so."""
     out = []
     for piece in _SENTENCE.findall(text):
         if len(piece) > 2 * SENTENCE_WORDS and len(piece.split()) > SENTENCE_WORDS:
-            out += _WORDS.findall(piece)
+            out += _parts(piece)
         elif piece:
             out.append(piece)
     return out

@@ -41,3 +41,17 @@ def test_passages_over_fifty_words_are_removed_once(documents):
     assert got[300]["text"].split() == itself[1].split("\n")[0].split()
     assert got[None]["text"] == rows[0][1]
     assert remove_repeated_passages(documents([])).count() == 0
+
+
+def test_passages_inside_long_sentences_are_removed_at_any_offset(documents):
+    draw = random.Random(3)
+    unpunctuated = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    passage = unpunctuated(60)
+    rows = [(i, f"{unpunctuated(i)} {passage} {unpunctuated(30)}") for i in range(14)]
+    got = {r["doc_id"]: r for r in remove_repeated_passages(documents(rows)).collect()}
+    assert got[0]["text"] == rows[0][1]
+    for i, text in rows[1:]:
+        left = got[i]["text"].split()
+        own = [w for w in text.split() if w not in passage.split()]
+        assert [w for w in left if w in own] == own
+        assert len(left) - len(own) < 30
