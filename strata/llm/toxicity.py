@@ -1,7 +1,8 @@
 """Toxicity severity by cumulative-link ordinal regression.
 
 A document's features are its distinct words and word openings, hashed. Those
-that occur clearly more or less often in toxic documents get a weight. One
+that occur clearly more or less often in toxic documents than in clean ones of
+the same language get a weight; the less clear, the more it is shrunk. One
 weighted sum serves all grades: ordered thresholds cut it into grades, and the
 model gives the expected severity.
 """
@@ -21,8 +22,10 @@ from strata.llm.words import Words, blocks
 FEATURE_BITS = 20
 # Labelled documents that the model is fitted on, at most.
 TRAINING_DOCUMENTS = 12_000
-# Standard errors by which a feature's share of toxic and clean documents must differ.
-EVIDENCE = 7.0
+# Standard errors by which a feature's share of toxic and clean documents must differ,
+# and from which on its weight is not shrunk.
+EVIDENCE = 4.5
+FULL_EVIDENCE = 7.0
 GRADES = 3
 STEPS = 400
 
@@ -96,22 +99,48 @@ def _distinct_features(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.int32()))
 
 
+def _evidence(numbers: np.ndarray, document: np.ndarray, toxic: np.ndarray,
+              language: np.ndarray) -> np.ndarray:
+    """Standard errors by which each feature is more frequent in toxic documents of a language.
+
+    Languages without both kinds of label are taken together.
+    """
+    _, group = np.unique(language, return_inverse=True)
+    bad, all_ = np.bincount(group, toxic), np.bincount(group)
+    group = np.where((bad > 0) & (bad < all_), np.arange(len(all_)) + 1, 0)[group]
+    excess, variance = np.zeros((2, 1 << FEATURE_BITS))
+    for g in np.unique(group):
+        n, bad = (group == g).sum(), toxic[group == g].sum()
+        if bad in (0, n):
+            continue
+        here = group[document] == g
+        found = np.bincount(numbers[here], minlength=len(excess))
+        excess += np.bincount(numbers[here & toxic[document]], minlength=len(excess)) - found * (bad / n)
+        variance += found * (n - found) * (bad / n * (1 - bad / n) / (n - 1))
+    return excess / np.sqrt(np.where(variance > 0, variance, np.inf))
+
+
 def fit_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
-                 text_column: str = "text", rows: int = TRAINING_DOCUMENTS) -> SeverityModel:
+                 text_column: str = "text", rows: int = TRAINING_DOCUMENTS,
+                 language_column: str = "lang") -> SeverityModel:
     """Fit on at most ``rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Clean documents are grade
     0. Toxic ones with more distinct toxic features than half of them are grade
     2, the others grade 1. Rows with a NULL id or label are left out. Without
-    both kinds of label every document has severity 0.
+    both kinds of label every document has severity 0. Documents without a
+    language, or all if ``docs`` lacks the column, count as one language.
     """
     chosen = (labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
               .select(F.col("doc_id").alias("_labelled"), "toxic"))
     found = text_udf(_distinct_features, "array<int>")
-    table = (docs.join(F.broadcast(chosen), column(id_column) == F.col("_labelled"))
-             .select("toxic", found(column(text_column).cast("binary")).alias("features")).toArrow())
+    language = column(language_column).cast("string") if language_column in docs.columns else F.lit("")
+    table = (docs.select(column(id_column).alias("_id"), column(text_column).alias("_text"),
+                         F.coalesce(language, F.lit("")).alias("language"))
+             .join(F.broadcast(chosen), F.col("_id") == F.col("_labelled"))
+             .select("toxic", "language", found(F.col("_text").cast("binary")).alias("features")).toArrow())
     toxic = table["toxic"].to_numpy().astype(bool)
     features = table["features"].combine_chunks()
     weights = np.zeros(1 << FEATURE_BITS)
@@ -119,21 +148,19 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
         return SeverityModel(weights, np.full(GRADES - 1, np.inf))
     numbers = features.flatten().to_numpy()
     document = np.repeat(np.arange(len(toxic)), features.value_lengths().to_numpy())
-    bad, all_ = toxic.sum(), len(toxic)
-    in_bad = np.bincount(numbers[toxic[document]], minlength=len(weights))
-    in_all = np.bincount(numbers, minlength=len(weights))
-    share = (in_all + 1) / (all_ + 2)
-    error = np.sqrt(share * (1 - share) * (1 / bad + 1 / (all_ - bad)))
-    evidence = (in_bad / bad - (in_all - in_bad) / (all_ - bad)) / error
+    evidence = _evidence(numbers, document, toxic, table["language"].to_numpy().astype(str))
     used = np.flatnonzero(np.abs(evidence) >= EVIDENCE)
+    # A smaller value costs a feature more penalty for the same effect.
+    value = np.minimum(np.abs(evidence[used]) / FULL_EVIDENCE, 1) ** 2
     place = np.full(len(weights), -1)
     place[used] = np.arange(len(used))
     kept = place[numbers] >= 0
-    x = np.zeros((all_, len(used)))
-    x[document[kept], place[numbers[kept]]] = 1
-    signs = x[:, evidence[used] > 0].sum(axis=1)
+    x = np.zeros((len(toxic), len(used)))
+    x[document[kept], place[numbers[kept]]] = value[place[numbers[kept]]]
+    signs = np.count_nonzero(x[:, evidence[used] > 0], axis=1)
     grade = np.where(toxic, 1 + (signs > np.median(signs[toxic])), 0)
-    weights[used], thresholds = fit_ordinal(x, grade)
+    fitted, thresholds = fit_ordinal(x, grade)
+    weights[used] = fitted * value
     return SeverityModel(weights, thresholds)
 
 

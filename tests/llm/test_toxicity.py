@@ -49,3 +49,17 @@ def test_one_kind_of_label_and_empty_tables(spark, documents):
     docs = documents([(1, "a"), (2, "b")])
     assert drop_toxic(docs, labels).count() == 2
     assert score_severity(documents([]), fit_severity(documents([]), labels)).count() == 0
+
+
+def test_languages_with_few_labels_are_learned(spark, documents):
+    draw, rows, labels = random.Random(4), [], []
+    for i, (lang, marker, toxic) in enumerate([("en", "vilea", 1)] * 36 + [("en", "", 0)] * 226
+                                              + [("de", "garstig", 1)] * 6 + [("de", "", 0)] * 40):
+        rows.append((i, " ".join([f"{lang}{draw.randrange(400)}" for _ in range(40)] + [marker]), lang))
+        labels.append((i, 1, toxic))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = fit_severity(docs, spark.createDataFrame(labels, LABELS))
+    unseen = [(i, " ".join([f"de{draw.randrange(400)}" for _ in range(40)] + ["garstig"] * (i % 2)))
+              for i in range(40)]
+    got = {r["doc_id"]: r["toxic"] for r in score_severity(documents(unseen), model).collect()}
+    assert sum(got[i] == bool(i % 2) for i in got) >= 38
