@@ -9,24 +9,19 @@ gathers them by query name.
 
 from __future__ import annotations
 
-from strata.operators import cleanse, quality, reports, sketches
+from strata.operators import quality, reports, sketches
 from strata.sources import extracts
 
 
 def oracle_statements() -> dict[str, str]:
     """Statements over the extract tables."""
     return {
-        "clean_customers": cleanse.CLEAN_CUSTOMERS_SQL,
-        "clean_products": cleanse.CLEAN_PRODUCTS_SQL,
-        "clean_demographics": cleanse.CLEAN_DEMOGRAPHICS_SQL,
-        "clean_locations": cleanse.CLEAN_LOCATIONS_SQL,
-        "clean_categories": cleanse.CLEAN_CATEGORIES_SQL,
         "read_customer_extract": extracts.READ_CUSTOMER_EXTRACT_SQL,
         "read_product_extract": extracts.READ_PRODUCT_EXTRACT_SQL,
         "read_sales_extract": extracts.READ_SALES_EXTRACT_SQL,
         "read_demographics_extract": extracts.READ_DEMOGRAPHICS_EXTRACT_SQL,
         "stream_sales_extract": extracts.READ_SALES_EXTRACT_SQL,
-        "validate_raw_dates_strict": quality.CHECKS_SQL["validate_raw_dates_strict"],
+        "validate_raw_dates_strict": quality.RECONCILIATION_SQL["validate_raw_dates_strict"],
         "check_field_lengths": quality.CHECK_FIELD_LENGTHS_SQL,
         "approx_heavy_products": sketches.APPROX_HEAVY_PRODUCTS_SQL,
     }
@@ -34,7 +29,7 @@ def oracle_statements() -> dict[str, str]:
 
 def layer_statements() -> dict[str, str]:
     """Statements over the silver and gold tables."""
-    checks = {n: s for n, s in quality.CHECKS_SQL.items() if n != "validate_raw_dates_strict"}
+    checks = {n: s for n, s in quality.RECONCILIATION_SQL.items() if n != "validate_raw_dates_strict"}
     return checks | {
         "monthly_sales_by_category": reports.MONTHLY_SALES_BY_CATEGORY_SQL,
         "customer_behavior": reports.CUSTOMER_BEHAVIOR_SQL,

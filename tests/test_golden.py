@@ -73,6 +73,50 @@ def test_silver_products(star):
     ], key=repr)
 
 
+def test_silver_customers(star):
+    _, s = star
+    got = _rows(s.silver["crm_cust_info"], ["cst_id", "cst_key", "cst_firstname", "cst_lastname",
+                                            "cst_marital_status", "cst_gndr", "cst_create_date"])
+    assert got == [
+        (1, "AW001", "Jon", "Yang", "Married", "Male", D(2024, 1, 5)),
+        (2, "AW002", "Eva", "Ruiz", "Single", "Female", D(2024, 2, 1)),
+        (3, "AW003", "Kim", "Lee", "n/a", "n/a", D(2024, 3, 1)),
+        (4, " AW004", "Sam", "Roe", "n/a", "n/a", D(2024, 4, 1)),
+    ]
+
+
+def test_silver_erp_tables(star):
+    _, s = star
+    assert _rows(s.silver["erp_cust_az12"], ["cid", "bdate", "gen"]) == [
+        ("AW001", D(1971, 10, 6), "Female"), ("AW002", None, "n/a"),
+        ("AW003", D(1916, 2, 10), "Female"), ("AW004", D(1980, 5, 5), "Male")]
+    assert _rows(s.silver["erp_loc_a101"], ["cid", "cntry"]) == [
+        ("AW001", "Germany"), ("AW002", "United States"), ("AW004", "France"), ("AW005", "n/a"),
+        ("aw003", "n/a")]
+    assert _rows(s.silver["erp_px_cat_g1v2"], ["id", "cat", "subcat", "maintenance"]) == [
+        ("AC_HE", "Accessories", "Helmets ", "Yes"), ("BI_RB", " Bikes", "Racers", "No")]
+
+
+def test_single_checks(star):
+    _, s = star
+    sv = s.silver
+    one = lambda df: _rows(df, df.columns[:1])
+    assert one(Q.check_customer_id_unique(sv["crm_cust_info"])) == []
+    assert one(Q.check_customer_key_padding(sv["crm_cust_info"])) == [(" AW004",)]
+    assert one(Q.profile_marital_status(sv["crm_cust_info"])) == [("Married",), ("Single",), ("n/a",)]
+    assert one(Q.check_product_id_unique(sv["crm_prd_info"])) == []
+    assert one(Q.check_product_name_padding(sv["crm_prd_info"])) == [(" Racer",)]
+    assert one(Q.check_product_cost(sv["crm_prd_info"])) == [(-5,)]
+    assert one(Q.profile_product_line(sv["crm_prd_info"])) == [("Other Sales",), ("Road",), ("n/a",)]
+    assert one(Q.check_product_dates(sv["crm_prd_info"])) == [(20,)]
+    assert one(Q.check_sales_date_order(sv["crm_sales_details"])) == [("SO3",)]
+    assert one(Q.check_birthdates(sv["erp_cust_az12"], AS_OF)) == [(D(1916, 2, 10),)]
+    assert one(Q.profile_gender(sv["erp_cust_az12"])) == [("Female",), ("Male",), ("n/a",)]
+    assert one(Q.profile_maintenance(sv["erp_px_cat_g1v2"])) == [("No",), ("Yes",)]
+    assert one(Q.check_customer_key_unique(s.dim_customers)) == []
+    assert one(Q.check_product_key_unique(s.dim_products)) == []
+
+
 def test_dim_customers(star):
     _, s = star
     got = _rows(s.dim_customers, s.dim_customers.columns)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparison import data_dir
 from strata.plans import jobs
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_over
+from comparison import assert_same_rows, data_dir, duck_over, rows_of_spark
 from strata.plans import jobs
 from strata.plans.oracle import layer_statements, oracle_statements
 
@@ -69,17 +69,16 @@ def test_shuffled_lookups_match_reference_sql(spark, monkeypatch, tmp_path, name
     assert_same_rows(df, con, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", ["clean_products"])
-def test_split_validity_window_matches_reference_sql(spark, monkeypatch, name):
+def test_split_validity_window_equals_plain_window(spark, monkeypatch):
     from strata.operators import skew
 
+    folder = data_dir("odd")
+    plain = rows_of_spark(jobs.clean_products(spark, folder))
     # Treat every product key as hot, so each is ordered in several value ranges.
     monkeypatch.setattr(skew, "HOT_KEY_SHARE", 0.0001)
     monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 0)
     monkeypatch.setattr(skew, "SPLIT_RANGES", 8)
-    folder = data_dir("odd")
-    df = getattr(jobs, name)(spark, folder)
-    assert_same_rows(df, duck_over(folder), STATEMENTS[name])
+    assert rows_of_spark(jobs.clean_products(spark, folder)) == plain
 
 
 def test_split_category_rank_matches_reference_sql(spark, monkeypatch, tmp_path):

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparison import data_dir
 from strata.functions import match_key
 from strata.operators import sketches
 from strata.plans import jobs

@@ -5,7 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparison import data_dir
 from strata.plans import warehouse as W
 from strata.sources.tables import read_extract_tables
 from strata.sources.warehouse import LoadFailed, Warehouse
