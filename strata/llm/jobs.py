@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from strata.llm.decontamination import find_leaks
 from strata.llm.exact_dedup import exact_duplicates
+from strata.llm.fill_in_middle import fill_in_middle, restored
 from strata.llm.licenses import find_licenses
 from strata.llm.packing import pack_documents
+from strata.llm.quality import fit_quality, score_quality
 from strata.llm.sentence_dedup import remove_repeated_passages
 from strata.llm.sharding import assign_shards
 from strata.llm.simhash import near_duplicates
@@ -81,3 +83,20 @@ def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     found = remove_repeated_strings(read_corpus_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score and verdict; a fifth of the labels is held out to judge them."""
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_quality(docs, read_corpus_table(spark, folder, "labels").filter(~held_out))
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", F.col("good").cast("int").alias("predicted"))
+
+
+def format_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with digests of it and of the text restored from it."""
+    cut = fill_in_middle(read_corpus_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
