@@ -33,15 +33,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def text_udf(function: Callable, returns: str) -> Callable[..., Column]:
-    """An Arrow UDF over whole texts, which reach Python in batches of few rows.
+def small_batches(spark: SparkSession) -> None:
+    """Let texts reach Python in batches of few rows, as a task holds a batch in memory several times.
 
-    A task holds a batch in memory several times. The session's own batch size
-    counts if it differs from Spark's default, which is meant for short rows.
+    The session's own batch size counts if it differs from Spark's default,
+    which is meant for short rows.
     """
-    spark = SparkSession.active()
     if spark.conf.get(BATCH_SETTING) == "10000":
         spark.conf.set(BATCH_SETTING, str(BATCH_TEXTS))
+
+
+def text_udf(function: Callable, returns: str) -> Callable[..., Column]:
+    """An Arrow UDF over whole texts, which reach Python in small batches."""
+    small_batches(SparkSession.active())
     return F.arrow_udf(function, returns)
 
 

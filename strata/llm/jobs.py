@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.decontamination import find_leaks
+from strata.llm.divergence import source_divergence
 from strata.llm.exact_dedup import exact_duplicates
 from strata.llm.fill_in_middle import fill_in_middle, restored
 from strata.llm.licenses import find_licenses
@@ -100,3 +101,8 @@ def format_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                       F.sha2("output", 256).alias("output_sha256"),
                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def audit_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and by which words."""
+    return source_divergence(read_corpus_table(spark, folder, "documents"))
