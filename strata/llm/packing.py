@@ -18,15 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.common import column, staged
+from strata.llm.common import column, shuffle_partitions, staged
 from strata.llm.tokens import token_pieces
 
 SEQUENCE_TOKENS = 2048
 # Coarse histogram bins, and documents per pattern.
 BINS = 32
 PATTERN_DOCUMENTS = 4
-# Documents ranked by one task for one length.
-RANK_ROWS = 1_000_000
+# Parts of a task's fair share of documents; those of one length are ranked in such parts.
+RANK_SHARE = 8
 
 Group = tuple[int, list[int]]  # how many sequences, and the lengths each one holds
 
@@ -177,7 +177,9 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     starts, sequences, offsets = _places(plan(histogram, size))
-    slices = 1 + max(histogram.values(), default=0) // RANK_ROWS
+    # A common length is dealt to several tasks, so that none ranks more rows than the others.
+    fair = 1 + sum(histogram.values()) // (RANK_SHARE * shuffle_partitions(pieces.sparkSession))
+    slices = 1 + max(histogram.values(), default=0) // fair
     dealt = pieces.withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slices)))
     before = (dealt.groupBy("length", "slice").agg(F.count(F.lit(1)).alias("n"))
               .select("length", "slice", (F.sum("n").over(

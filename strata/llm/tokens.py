@@ -1,9 +1,9 @@
 """Token ids of whole texts for a BPE vocabulary with word ends.
 
-White space separates tokens of this vocabulary, so texts are encoded chunk by
-chunk. Latin words with any closing punctuation, which are most of them, go
-through the merge table directly, every other chunk through the tokenizer itself. Each task
-remembers the chunks it has met.
+White space separates tokens of this vocabulary, so the distinct chunks of a
+batch of texts are encoded once each. Latin words with any closing punctuation,
+which are most of them, go through the merge table together, every other chunk
+through the tokenizer itself. Each worker remembers the chunks it has met.
 """
 
 from __future__ import annotations
@@ -12,10 +12,14 @@ import json
 import os
 import zlib
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from string import punctuation
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +30,10 @@ from strata.llm.common import column, text_udf
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
 # Chunks remembered by one Python worker.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 WORD_END = "</w>"
-# A byte that UTF-8 never uses marks the end of a word in the merge table.
-END_MARK = b"\xff"
+# Marks the end of a word in the merge table; neither letter nor punctuation.
+END_MARK = "\x01"
 # Letters before this one are single code points in normal form, whatever surrounds them.
 AFTER_LATIN = "\u0250"
 
@@ -64,32 +68,53 @@ class Encoder(dict):
             if token not in self.special:
                 end = token.endswith(WORD_END)
                 body = bytes(byte_of[c] for c in (token[:-len(WORD_END)] if end else token))
-                ranks[body + END_MARK * end] = rank
-        self.merge = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks,
-                                       special_tokens={})._core_bpe.encode_single_piece
-
-    def __missing__(self, chunk: str) -> bytes:
-        word = chunk.rstrip(punctuation)
-        if len(word) < len(chunk) and (not word or _is_latin(word)):
-            closing = array("I", self.merge(chunk[len(word):].encode() + END_MARK)).tobytes()
-            ids = self[word] + closing
-        elif _is_latin(word):
-            ids = array("I", self.merge(word.lower().encode() + END_MARK)).tobytes()
-        else:
-            ids = self._plainly(chunk)
-        self[chunk] = ids
-        return ids
+                ranks[body + END_MARK.encode() * end] = rank
+        self.merges = tiktoken.Encoding("words", pat_str=f"[^{END_MARK}]+{END_MARK}", mergeable_ranks=ranks,
+                                        special_tokens={})
+        self.is_end = np.zeros(max(ranks.values()) + 1, bool)
+        self.is_end[[rank for token, rank in ranks.items() if token.endswith(END_MARK.encode())]] = True
 
     def _plainly(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
-            return self._plainly(text)
+    def learn(self, chunks: list[str]) -> None:
+        """Remember the ids of new chunks: all of them go through the merge table at once."""
         if len(self) > REMEMBERED:
             self.clear()
             self[""] = b""
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        new, words, sizes = [], [], []
+        for chunk in chunks:
+            if chunk not in self:
+                word = chunk.rstrip(punctuation)
+                if word and not _is_latin(word):
+                    self[chunk] = self._plainly(chunk)
+                    continue
+                new.append(chunk)
+                parts = [part for part in (word.lower(), chunk[len(word):]) if part]
+                words += parts
+                sizes.append(len(parts))
+        if not new:
+            return
+        ids = np.array(self.merges.encode_ordinary(END_MARK.join([*words, ""])), np.uint32)
+        ends = np.concatenate([[0], np.flatnonzero(self.is_end[ids]) + 1])
+        bounds = 4 * ends[np.concatenate([[0], np.cumsum(sizes)])]
+        data = ids.astype("<u4").tobytes()
+        self.update(zip(new, [data[start:stop] for start, stop in pairwise(bounds.tolist())]))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text. Equal chunks of all the texts are encoded once."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        special = {i for s in self.special for i in np.flatnonzero(pc.match_substring(texts, s))}
+        chunks = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        found = pc.list_flatten(chunks).dictionary_encode()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn(distinct)
+        joined = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary()).take(found.indices)
+        # The ids of all chunks lie side by side; a text's are those from its first chunk to its last.
+        places = np.frombuffer(joined.buffers()[1], np.int64)[chunks.offsets.to_numpy()] if len(texts) else [0]
+        data = joined.buffers()[2]
+        for i, (start, stop) in enumerate(pairwise(map(int, places))):
+            yield self._plainly(texts[i].as_py()) if i in special else data[start:stop].to_pybytes()
 
 
 def _is_latin(word: str) -> bool:
@@ -114,10 +139,9 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, id_column: str =
     step = 4 * size
 
     def cut(texts: pa.Array) -> pa.Array:
-        encode = encoder(path).encode
         rows = []
-        for text in texts:
-            ids = encode(text.as_py() or "") + array("I", [END_ID]).tobytes()
+        for ids in encoder(path).encode(texts):
+            ids += array("I", [END_ID]).tobytes()
             parts = [ids[i:i + step] for i in range(0, len(ids), step)]
             rows.append([{"length": len(p) // 4, "ids_crc32": zlib.crc32(p)} for p in parts])
         return pa.array(rows, pa.list_(pa.struct([("length", pa.int64()), ("ids_crc32", pa.int64())])))
