@@ -25,6 +25,8 @@ RUN_WORDS = 20
 SENTENCE_WORDS = 12
 # Long sentences are cut after words whose hash is the least among so many on either side.
 NEIGHBOURS = 3
+# Runs with more than one in so many of all repetitions are broadcast, which are fewer than this.
+COMMON_RUNS = 1000
 
 # A sentence ends after .!? and white space, or a line break. Pieces cover the whole text.
 _SENTENCE = re.compile(rb"[^.!?\n]*+(?:[.!?]++(?!\s)[^.!?\n]*+)*+(?:[.!?]*+\s++|[.!?]++|$)")
@@ -128,12 +130,19 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id",
                            found(column(text_column).cast("binary")).alias("runs")), "sentence-runs")
     spans = table.select("doc_id", F.inline("runs"))
     # Partial aggregation leaves one row per task of even the most common run.
-    repeated = (spans.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"),
-                                          F.count(F.lit(1)).alias("n"))
-                .filter(F.col("n") > 1).select("hash", "first"))
-    later = (spans.join(repeated, "hash").filter(F.struct("doc_id", "start") > F.col("first"))
-             .groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.collect_set(F.struct("start", "stop")).alias("removed")))
+    repeated = staged(spans.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"),
+                                                F.count(F.lit(1)).alias("n"))
+                      .filter(F.col("n") > 1), "repeated-runs")
+    total = repeated.agg(F.sum("n")).first()[0] or 0
+    is_common = F.col("n") * COMMON_RUNS > total
+    common = F.broadcast(repeated.filter(is_common).select("hash", "first"))
+    others = repeated.filter(~is_common).select("hash", "first")
+    later = staged(
+        spans.join(common, "hash")
+        .unionByName(spans.join(common.select("hash"), "hash", "left_anti").join(others, "hash"))
+        .filter(F.struct("doc_id", "start") > F.col("first"))
+        .groupBy(F.col("doc_id").alias("_id"))
+        .agg(F.collect_set(F.struct("start", "stop")).alias("removed")), "removed-runs")
     cut = text_udf(_cut, "struct<text:string, n_removed:bigint, n_removed_words:bigint>")
     texts = docs.select(column(id_column).alias("doc_id"), column(text_column).cast("binary").alias("raw"))
     return (texts.join(later, texts["doc_id"] == later["_id"], "left")
