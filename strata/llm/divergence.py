@@ -102,7 +102,8 @@ def perfect_hashes(terms: DataFrame) -> Shards:
                          "hashes": pa.array([pickle.dumps(PerfectHash(words))], pa.binary())})
 
     shard = F.crc32(F.col("term").cast("binary")) % (F.col("more") + 1)
-    built = (terms.join(sizes, "lang").select("lang", "term", "more", shard.alias("shard"))
+    # A row per language: broadcast, so that words are dealt by shard and not by language.
+    built = (terms.join(F.broadcast(sizes), "lang").select("lang", "term", "more", shard.alias("shard"))
              .groupBy("lang", "shard").applyInArrow(build, "lang string, shard bigint, hashes binary"))
     counts = {r["lang"]: r["more"] + 1 for r in sizes.collect()}
     empty = PerfectHash([])
