@@ -7,23 +7,27 @@ that stamps the silver rows.
 
 from __future__ import annotations
 
-import os
+import atexit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators import baskets as B
 from strata.operators import cleanse as C
 from strata.operators import modeling as M
 from strata.operators import quality as Q
 from strata.operators import reports as R
 from strata.operators import sketches as S
+from strata.operators.forecast import forecast_sales
+from strata.plans import deliveries as D
 from strata.plans import warehouse as W
 from strata.plans.star import Star, build_star, cleanse
 from strata.schemas import BRONZE
 from strata.session import checkpoint_dir
 from strata.sources import extracts as X
-from strata.sources.tables import read_extract_tables, read_table
-from strata.sources.warehouse import LoadFailed, Warehouse, new_run_id
+from strata.sources.tables import is_single_file, read_extract_tables, read_table
+from strata.sources.warehouse import LoadFailed, Warehouse, delete_folder, new_run_id
+from strata.streaming import orders as SO
 from strata.streaming import sales as ST
 
 # Run time used when a job is not given one, so that repeated runs agree.
@@ -249,6 +253,22 @@ def product_cost_segments(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
     return R.product_cost_segments(dim_products(spark, folder, as_of))
 
 
+def bought_together_products(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = 5) -> DataFrame:
+    """For each product the k products most often bought with it, with confidence and lift."""
+    return B.bought_together(read_table(spark, folder, "crm_sales_details"), k)
+
+
+def recommend_products(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, n: int = 5) -> DataFrame:
+    """For each customer the n products to offer next."""
+    return B.recommend_products(read_table(spark, folder, "crm_sales_details"), n)
+
+
+def sales_forecast(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, cutoff="2024-07-01",
+                   horizon: int = 6) -> DataFrame:
+    """Each category's expected monthly sales from the cutoff on, learnt from earlier months."""
+    return forecast_sales(monthly_sales_by_category(spark, folder, as_of), cutoff, horizon)
+
+
 # ---------------------------------------------------------------- quality checks
 
 def check_customer_id_unique(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -471,13 +491,15 @@ def approx_heavy_products(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
 LOAD_EVERYTHING = 2**62
 
 
-def fresh_warehouse(spark: SparkSession, in_catalog: bool = False) -> Warehouse:
-    """A new warehouse root inside the session's shared checkpoint folder.
+def fresh_warehouse(spark: SparkSession, in_catalog: bool = False, fingerprints: bool = False) -> Warehouse:
+    """A new warehouse root inside the session's shared checkpoint folder, deleted when Python exits.
 
     The catalog names of a standing warehouse stay as they are unless asked for.
     """
-    return Warehouse(spark, f"{checkpoint_dir(spark).rstrip('/')}/warehouse-{new_run_id()}",
-                     in_catalog=in_catalog)
+    root = f"{checkpoint_dir(spark).rstrip('/')}/warehouse-{new_run_id()}"
+    if not in_catalog:
+        atexit.register(delete_folder, spark, root)
+    return Warehouse(spark, root, in_catalog=in_catalog, fingerprints=fingerprints)
 
 
 def _entries_of(step) -> list:
@@ -558,20 +580,63 @@ def layer_row_reconciliation(spark: SparkSession, folder: str, as_of=DEFAULT_AS_
     return W.layer_row_counts(read_extract_tables(spark, folder), as_of)
 
 
+def refresh_reports(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Build the star schema once and six report tables from it; rows and sales per report."""
+    wh = _loaded(spark, folder)
+    W.load_silver(wh, as_of)
+    W.build_gold(wh)
+    W.refresh_reports(wh, as_of)
+    return W.report_totals(wh)
+
+
+def load_audit_history(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, runs: int = 3) -> DataFrame:
+    """Refresh one warehouse several times; its audit by run, with a comparison of full contents."""
+    wh = fresh_warehouse(spark, fingerprints=True)
+    for _ in range(runs):
+        W.refresh_warehouse(wh, read_extract_tables(spark, folder), as_of, LOAD_EVERYTHING)
+    return W.load_history(wh)
+
+
+# ---------------------------------------------------------------- series of deliveries
+
+def _delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/delivery_lines.parquet")
+
+
+def refresh_from_deliveries(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Merge a series of deliveries into all layers; monthly sales per category from the result."""
+    wh = fresh_warehouse(spark)
+    D.refresh_from_deliveries(wh, _delivery_lines(spark, folder), as_of)
+    products = wh.read("gold", "dim_products")
+    return R.monthly_sales_by_category(wh.read("gold", "fact_sales"), products, products.count())
+
+
+def load_failures_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, max_errors: int = 10) -> DataFrame:
+    """Load deliveries in turn; per failed file, the error and the delivery that readers kept."""
+    wh = fresh_warehouse(spark)
+    D.load_each_delivery(wh, _delivery_lines(spark, folder), max_errors)
+    return D.load_failures(wh)
+
+
+def load_sales_strict(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Load sales deliveries in turn, refusing those with impossible dates; what is live after each."""
+    return D.load_sales_strictly(fresh_warehouse(spark), _delivery_lines(spark, folder), as_of)
+
+
 # ---------------------------------------------------------------- streams
 
 def _stream_root(spark: SparkSession) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/stream-{new_run_id()}"
 
 
-def _stream_source(folder: str, table: str) -> tuple[str, str | None]:
+def _stream_source(spark: SparkSession, folder: str, table: str) -> tuple[str, str | None]:
     """Folder to stream and file filter for a table kept as ``<folder>/<table>.parquet``.
 
-    A table stored as a single local file is streamed from its folder with a
+    A table stored as a single file is streamed from its folder with a
     file-name filter; a table stored as a folder is streamed directly.
     """
     path = f"{folder.rstrip('/')}/{table}.parquet"
-    if os.path.isfile(path):
+    if is_single_file(spark, path):
         return folder, f"{table}.parquet"
     return path, None
 
@@ -579,7 +644,7 @@ def _stream_source(folder: str, table: str) -> tuple[str, str | None]:
 def stream_clean_sales(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Cleanse the sales table as a stream into a silver sink; the sink's rows."""
     root = _stream_root(spark)
-    source, glob = _stream_source(folder, "crm_sales_details")
+    source, glob = _stream_source(spark, folder, "crm_sales_details")
     ST.clean_sales_stream(spark, source, f"{root}/silver_sales", f"{root}/_checkpoint",
                           as_of, file_glob=glob).awaitTermination()
     return spark.read.parquet(f"{root}/silver_sales")
@@ -588,7 +653,7 @@ def stream_clean_sales(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
 def stream_sales_extract(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Parse delivered sales lines as a stream; the accepted rows."""
     root = _stream_root(spark)
-    source, glob = _stream_source(folder, "extract_lines")
+    source, glob = _stream_source(spark, folder, "extract_lines")
     ST.sales_extract_stream(spark, source, root, f"{root}/_checkpoint",
                             file_glob=glob).awaitTermination()
     schema = "batch_id bigint, line_no bigint, " + ", ".join(
@@ -599,8 +664,16 @@ def stream_sales_extract(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
 def stream_daily_sales(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily sales totals maintained by a stream; the current daily table."""
     root = _stream_root(spark)
-    source, glob = _stream_source(folder, "crm_sales_details")
+    source, glob = _stream_source(spark, folder, "crm_sales_details")
     ST.daily_sales_stream(spark, source, root, f"{root}/_checkpoint", as_of,
                           file_glob=glob).awaitTermination()
     updates = ST.read_stream_output(spark, f"{root}/order_updates", ST.ORDER_UPDATES_SCHEMA)
     return ST.current_daily_sales(updates)
+
+
+def stream_current_orders(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Stream sales deliveries into a warehouse table of current orders; the table."""
+    wh = fresh_warehouse(spark)
+    source, glob = _stream_source(spark, folder, "delivery_lines")
+    SO.current_orders_stream(wh, source, f"{wh.root}/_stream", file_glob=glob).awaitTermination()
+    return wh.read("silver", SO.TABLE)

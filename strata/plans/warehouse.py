@@ -11,10 +11,12 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators import reports
 from strata.operators.cleanse import CLEANSERS, conform
 from strata.operators.modeling import dim_customers_keyed, dim_products_keyed, fact_sales
 from strata.operators.quality import (
@@ -23,7 +25,8 @@ from strata.plans.star import build_star, cleanse
 from strata.schemas import (
     BRONZE, GOLD_DESCRIPTIONS, TABLE_OF_FILE, TABLES, TEXT_LIMIT, text_columns)
 from strata.sources.extracts import parse_lines, read_csv_files
-from strata.sources.warehouse import AuditEntry, LoadFailed, Stopwatch, Warehouse
+from strata.sources.warehouse import (
+    AUDIT_COLUMNS, AuditEntry, LoadFailed, Stopwatch, Warehouse)
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
@@ -62,8 +65,9 @@ def _finish(layer: str, entries: list[AuditEntry]) -> list[AuditEntry]:
     return entries
 
 
-def _load_layer(wh: Warehouse, layer: str, load: Callable[[AuditEntry], None]) -> list[AuditEntry]:
-    """Load the six tables of a layer side by side and record them in one audit append.
+def load_layer(wh: Warehouse, layer: str, load: Callable[[AuditEntry], None],
+                names=TABLES, batch_id: int | None = None) -> list[AuditEntry]:
+    """Load the tables of a layer side by side and record them in one audit append.
 
     ``load`` fills in the audit entry of one table. A failed table keeps its
     previous version, the others still load, and :class:`LoadFailed` is raised
@@ -71,7 +75,7 @@ def _load_layer(wh: Warehouse, layer: str, load: Callable[[AuditEntry], None]) -
     """
     def step(name: str) -> AuditEntry:
         sw = Stopwatch()
-        entry = AuditEntry(layer, name)
+        entry = AuditEntry(layer, name, batch_id=batch_id)
         try:
             load(entry)
         except Exception as exc:
@@ -80,7 +84,7 @@ def _load_layer(wh: Warehouse, layer: str, load: Callable[[AuditEntry], None]) -
         return entry
 
     with ThreadPoolExecutor(len(TABLES)) as pool:
-        entries = list(pool.map(step, TABLES))
+        entries = list(pool.map(step, names))
     wh.record(entries)
     for entry in entries:
         if entry.status == "ok":
@@ -113,11 +117,11 @@ def load_bronze(wh: Warehouse, tables: dict[str, DataFrame], max_errors: int = 1
         else:
             entry.path, entry.rows_written = path, written
 
-    return _load_layer(wh, "bronze", load)
+    return load_layer(wh, "bronze", load)
 
 
 def _load_parsed(wh: Warehouse, parsed: dict[str, DataFrame], reject_cols: list[str],
-                 max_errors: int) -> list[AuditEntry]:
+                 max_errors: int, batch_id: int | None = None) -> list[AuditEntry]:
     """Load parsed deliveries (typed columns plus ``reason``) into bronze.
 
     Rejected rows are quarantined with their reason; a table with more than
@@ -138,19 +142,19 @@ def _load_parsed(wh: Warehouse, parsed: dict[str, DataFrame], reject_cols: list[
             entry.path, entry.rows_written = wh.write_version(accepted, "bronze", name)
             entry.rows_read = entry.rows_written + entry.rows_rejected
 
-    return _load_layer(wh, "bronze", load)
+    return load_layer(wh, "bronze", load, tuple(parsed), batch_id)
 
 
-def load_bronze_from_extracts(wh: Warehouse, lines: DataFrame, batch_id: int,
-                              max_errors: int = 10) -> list[AuditEntry]:
-    """Load one delivery of the six CSV files, held as raw lines, into bronze.
+def load_bronze_from_extracts(wh: Warehouse, lines: DataFrame, batch_id: int, max_errors: int = 10,
+                              names=TABLES) -> list[AuditEntry]:
+    """Load one delivery of CSV files, held as raw lines, into bronze (``names``: all six tables).
 
     Malformed lines are quarantined with file, line number and reason; a file
     with more than ``max_errors`` rejects keeps its table's previous version.
     """
     batch = lines.filter(F.col("batch_id") == F.lit(batch_id))
-    parsed = {name: parse_lines(batch, name) for name in TABLE_OF_FILE.values()}
-    return _load_parsed(wh, parsed, ["batch_id", "file_name", "line_no", "line"], max_errors)
+    parsed = {name: parse_lines(batch, name) for name in names}
+    return _load_parsed(wh, parsed, ["batch_id", "file_name", "line_no", "line"], max_errors, batch_id)
 
 
 def load_bronze_from_files(wh: Warehouse, folder: str, max_errors: int = 10) -> list[AuditEntry]:
@@ -183,7 +187,7 @@ def load_silver(wh: Warehouse, as_of=None, strict_dates: bool = False) -> list[A
             require_valid_raw_dates(bronze)
         entry.path, entry.rows_written = wh.write_version(CLEANSERS[name](bronze, as_of), "silver", name)
 
-    return _load_layer(wh, "silver", load)
+    return load_layer(wh, "silver", load)
 
 
 def build_gold(wh: Warehouse) -> list[AuditEntry]:
@@ -261,25 +265,68 @@ def refresh_warehouse(wh: Warehouse, tables: dict[str, DataFrame], as_of=None,
     """
     as_of = run_time(as_of)
     wh.start_run()
-    wh.hold()
     entries: list[AuditEntry] = []
     steps = (lambda: load_bronze(wh, tables, max_errors),
              lambda: load_silver(wh, as_of, strict_dates),
              lambda: build_gold(wh))
-    complete = False
-    try:
+    with wh.together():
         for step in steps:
             try:
                 entries += step()
             except LoadFailed as failure:
                 raise LoadFailed(str(failure), entries + failure.entries) from failure
         run_quality_checks(wh, as_of)
-        complete = True
-    finally:
-        wh.release(complete)
     return entries
 
 
+def refresh_reports(wh: Warehouse, as_of=None) -> list[AuditEntry]:
+    """Write the six report tables from the committed star schema; readers switch to all of them together.
+
+    The gold tables are read as they were built, with the row counts known from
+    their files, and not built again for any report.
+    """
+    as_of = run_time(as_of)
+    paths = wh.current_paths("gold")
+    gold = wh.read_layer("gold", GOLD_TABLES)
+    fact, customers, products = gold["fact_sales"], gold["dim_customers"], gold["dim_products"]
+    n_customers, n_products = (wh.row_count(paths["gold", t]) for t in ("dim_customers", "dim_products"))
+    builders = {
+        "customer_behavior": lambda: reports.customer_behavior(fact, customers, as_of, n_customers),
+        "customer_report": lambda: reports.customer_report(fact, customers, as_of, n_customers),
+        "product_performance": lambda: reports.product_performance(fact, products, n_products),
+        "product_report": lambda: reports.product_report(fact, products, as_of, n_products),
+        "sales_trends": lambda: reports.sales_trends(fact, "month"),
+        "yearly_product_performance": lambda: reports.yearly_product_performance(fact, products, n_products),
+    }
+
+    def load(entry: AuditEntry) -> None:
+        entry.path, entry.rows_written = wh.write_version(builders[entry.table_name](), "reports", entry.table_name)
+
+    with wh.together():
+        return load_layer(wh, "reports", load, tuple(builders))
+
+
+def report_totals(wh: Warehouse) -> DataFrame:
+    """Rows and total sales of every committed report table."""
+    parts = [wh.spark.read.parquet(path).agg(
+        F.lit(name).alias("report_name"), F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("total_sales"), F.lit(0)).cast("long").alias("total_sales"))
+        for (_, name), path in sorted(wh.current_paths("reports").items())]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def load_history(wh: Warehouse) -> DataFrame:
+    """Every load in the audit by run, and whether it left the same contents as the run before.
+
+    Needs a warehouse that keeps ``fingerprints``. The first load of a table has
+    nothing to be compared with (NULL).
+    """
+    runs = Window.partitionBy("layer", "table_name").orderBy("run_id")
+    return wh.audit().select(
+        F.row_number().over(runs).alias("run_no"), *AUDIT_COLUMNS,
+        (F.col("fingerprint") == F.lag("fingerprint").over(runs)).alias("same_as_previous"))
+
+
 def published_row_counts(wh: Warehouse) -> DataFrame:
     """Rows of every committed table: layer, table_name, rows."""
     order = {"bronze": 0, "silver": 1, "gold": 2}

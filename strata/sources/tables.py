@@ -21,3 +21,10 @@ def read_extract_tables(spark: SparkSession, folder: str,
                         names: tuple[str, ...] = TABLES) -> dict[str, DataFrame]:
     """The extract tables of ``folder`` by name (Parquet, one file or folder each)."""
     return {name: read_table(spark, folder, name) for name in names}
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether a table is one file rather than a folder, on whatever file system it lies."""
+    context = spark.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(target).isFile()

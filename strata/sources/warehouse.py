@@ -5,8 +5,10 @@ table's current version is the newest folder recorded as ``ok`` in the
 audit table. A failed or interrupted write is therefore never visible:
 readers keep the previous version until the audit append that commits the
 new one. Several tables committed in one audit append switch together.
-Catalog views (``bronze.x``, ``silver.x``, ``gold.x``) are repointed after
-each commit. All I/O goes through Spark, so any shared file system works.
+Catalog views (``bronze.x``, ``silver.x``, ``gold.x``) look the current version
+up in the audit table whenever they are queried, so the same append switches
+them all; their definitions never change. All I/O goes through Spark, so any
+shared file system works.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +37,10 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("error", T.StringType()),
     T.StructField("recorded_at", T.TimestampNTZType()),
+    # The delivery that a load took its rows from, if it took them from one.
+    T.StructField("batch_id", T.LongType()),
+    # Of a table's full contents, whatever the order of rows, if asked for.
+    T.StructField("fingerprint", T.StringType()),
 ])
 
 AUDIT_COLUMNS = ["layer", "table_name", "rows_read", "rows_written", "rows_rejected",
@@ -54,6 +62,7 @@ class AuditEntry:
     seconds: float = 0.0
     path: str | None = None
     error: str | None = None
+    batch_id: int | None = None
 
 
 class LoadFailed(RuntimeError):
@@ -73,6 +82,11 @@ class Warehouse:
     run_id: str = field(default_factory=new_run_id)
     # Whether commits also point the session's catalog views at this warehouse.
     in_catalog: bool = True
+    # Whether the audit also keeps a fingerprint of each new version's contents.
+    fingerprints: bool = False
+    # Superseded versions of a table that stay for readers who have just opened them.
+    keep_versions: int = 1
+    _written: list[tuple[str, str, str]] = field(default_factory=list, repr=False)
     _held: list[AuditEntry] | None = field(default=None, repr=False)
     _views: list[tuple] = field(default_factory=list, repr=False)
 
@@ -101,22 +115,49 @@ class Warehouse:
         self.run_id = new_run_id()
         return self.run_id
 
-    def hold(self) -> None:
-        """Keep what follows from readers until :meth:`release`; only this object reads it."""
-        self._held, self._views = [], []
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Commit everything recorded inside with one audit append at the end.
 
-    def release(self, complete: bool) -> None:
-        """End a hold with one audit append: readers get all held tables, or none of them."""
-        held, views = self._held, self._views
-        self._held, self._views = None, []
-        if not complete:
-            held = [replace(e, status="withdrawn", path=None) if e.status == "ok" else e
-                    for e in held]
-        if held:
-            self.record(held)
-        if complete:
-            for view in views:
-                self.publish(*view)
+        Until then only this object reads the new tables. If the block raises,
+        readers never get any of them. Superseded versions are removed afterwards.
+        """
+        self._held, self._views = [], []
+        complete = False
+        try:
+            yield
+            complete = True
+        finally:
+            held, views = self._held, self._views
+            self._held, self._views = None, []
+            if not complete:
+                held = [replace(e, status="withdrawn", path=None) if e.status == "ok" else e
+                        for e in held]
+            if held:
+                self.record(held)
+            if complete:
+                for view in views:
+                    self.publish(*view)
+                self.remove_superseded()
+
+    def remove_superseded(self) -> None:
+        """Delete versions that this object wrote and that newer commits have replaced.
+
+        The current version and the ``keep_versions`` before it stay, so storage
+        stays level over repeated loads. Versions of other runs are left alone.
+        """
+        committed = (self.audit().filter((F.col("status") == "ok") & F.col("path").isNotNull())
+                     .select("path", "layer", "table_name", "recorded_at").collect())
+        newest: dict[tuple[str, str], list[str]] = {}
+        for row in sorted(committed, key=lambda r: r["recorded_at"], reverse=True):
+            newest.setdefault((row["layer"], row["table_name"]), []).append(row["path"])
+        stay = []
+        for layer, table, path in self._written:
+            if path in newest.get((layer, table), [path])[:1 + self.keep_versions]:
+                stay.append((layer, table, path))
+            else:
+                delete_folder(self.spark, path)
+        self._written = stay
 
     # ------------------------------------------------------------------ writes
     def write_version(self, df: DataFrame, layer: str, table: str) -> tuple[str, int]:
@@ -126,6 +167,7 @@ class Warehouse:
         distort the count.
         """
         path = self.version_path(layer, table)
+        self._written.append((layer, table, path))
         df.write.mode("overwrite").parquet(path)
         return path, self.row_count(path)
 
@@ -136,7 +178,9 @@ class Warehouse:
             return
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         rows = [(self.run_id, e.layer, e.table_name, int(e.rows_read), int(e.rows_written),
-                 int(e.rows_rejected), e.status, float(e.seconds), e.path, e.error, now)
+                 int(e.rows_rejected), e.status, float(e.seconds), e.path, e.error, now, e.batch_id,
+                 contents_fingerprint(self.spark.read.parquet(e.path))
+                 if self.fingerprints and e.path else None)
                 for e in entries]
         (self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.audit_path))
@@ -163,11 +207,14 @@ class Warehouse:
         self.publish(layer, table, entry.path, descriptions)
         return entry
 
-    def quarantine(self, rejects: DataFrame, layer: str, table: str) -> int:
-        """Store rejected rows (``record`` text and ``reason``) and return how many."""
+    def quarantine(self, rejects: DataFrame, layer: str, table: str, load: str | None = None) -> int:
+        """Store rejected rows (their text and ``reason``) and return how many.
+
+        A repeated ``load`` of a run replaces what it stored before.
+        """
         path = self._path("_quarantine", f"layer={layer}", f"table_name={table}",
-                          f"run={self.run_id}", f"load={uuid.uuid4().hex[:8]}")
-        rejects.write.parquet(path)
+                          f"run={self.run_id}", f"load={load or uuid.uuid4().hex[:8]}")
+        rejects.write.mode("overwrite").parquet(path)
         return self.row_count(path)
 
     # ------------------------------------------------------------------ reads
@@ -217,23 +264,44 @@ class Warehouse:
 
     def publish(self, layer: str, table: str, path: str,
                 descriptions: dict[str, str] | None = None) -> None:
-        """Point the catalog view ``layer.table`` at a committed version."""
+        """Create the catalog view ``layer.table``, which shows the version that is current when it is read.
+
+        ``path`` is any committed version and gives the columns.
+        """
         if not self.in_catalog:
             return
         if self._held is not None:
             self._views.append((layer, table, path, descriptions))
             return
         self.ensure_namespaces((layer,))
-        cols = ""
-        if descriptions:
-            names = self.spark.read.parquet(path).columns
-            parts = []
-            for c in names:
-                text = descriptions.get(c, "").replace("'", "''")
-                parts.append(f"`{c}` COMMENT '{text}'" if text else f"`{c}`")
-            cols = " (" + ", ".join(parts) + ")"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table}{cols} AS "
-                       f"SELECT * FROM parquet.`{path}`")
+        names = [f"`{c}`" for c in self.spark.read.parquet(path).columns]
+        notes = [(descriptions or {}).get(c.strip("`"), "").replace("'", "''") for c in names]
+        columns = ", ".join(f"{c} COMMENT '{note}'" if note else c for c, note in zip(names, notes))
+        self.spark.sql(f"""
+            CREATE OR REPLACE VIEW {layer}.{table} ({columns}) AS
+            SELECT {', '.join(names)} FROM parquet.`{self._path(layer, table)}`
+            WHERE run = (SELECT substring_index(max_by(path, struct(recorded_at, run_id)), '/run=', -1)
+                         FROM parquet.`{self.audit_path}`
+                         WHERE status = 'ok' AND path IS NOT NULL
+                           AND layer = '{layer}' AND table_name = '{table}')""")
+
+
+def contents_fingerprint(df: DataFrame) -> str:
+    """A text that is the same for the same rows, repeats counted, in any order.
+
+    Two 64-bit hashes of every row are summed, so one pass compares tables of any size.
+    """
+    cells = [cell for c in df.columns for cell in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(38,0)"))
+    return "/".join(str(value) for value in df.agg(F.count(F.lit(1)), total(1), total(2)).first())
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder written by this process, on whatever file system it lies."""
+    context = spark.sparkContext
+    if context._jsc is not None:
+        target = context._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
 
 
 class Stopwatch:
