@@ -147,18 +147,20 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     if not toxic.any() or toxic.all():
         return SeverityModel(weights, np.full(GRADES - 1, np.inf))
     numbers = features.flatten().to_numpy()
-    document = np.repeat(np.arange(len(toxic)), features.value_lengths().to_numpy())
+    document = np.repeat(np.arange(len(toxic), dtype=np.int32), features.value_lengths().to_numpy())
     evidence = _evidence(numbers, document, toxic, table["language"].to_numpy().astype(str))
     used = np.flatnonzero(np.abs(evidence) >= EVIDENCE)
     # A smaller value costs a feature more penalty for the same effect.
     value = np.minimum(np.abs(evidence[used]) / FULL_EVIDENCE, 1) ** 2
-    place = np.full(len(weights), -1)
+    place = np.full(len(weights), -1, np.int32)
     place[used] = np.arange(len(used))
-    kept = place[numbers] >= 0
-    x = np.zeros((len(toxic), len(used)))
-    x[document[kept], place[numbers[kept]]] = value[place[numbers[kept]]]
-    signs = np.count_nonzero(x[:, evidence[used] > 0], axis=1)
+    kept = np.flatnonzero(place[numbers] >= 0)
+    document, numbers = document[kept], numbers[kept]
+    signs = np.bincount(document[evidence[numbers] > 0], minlength=len(toxic))
     grade = np.where(toxic, 1 + (signs > np.median(signs[toxic])), 0)
+    x = np.zeros((len(toxic), len(used)))
+    x[document, place[numbers]] = value[place[numbers]]
+    del table, features, document, numbers
     fitted, thresholds = fit_ordinal(x, grade)
     weights[used] = fitted * value
     return SeverityModel(weights, thresholds)
