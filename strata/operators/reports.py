@@ -516,7 +516,7 @@ def customer_rfm_scores(fact: DataFrame, as_of) -> DataFrame:
         # The highest value is the worst, so a rank counts the worse customers plus one.
         scored = rank_within_key(scored, F.lit(0), value, "_rank")
         scored = scored.withColumn(
-            score, (1 + F.floor(5 * (F.col("_rank") - 1) / customers)).cast("int")).drop("_rank")
+            score, (1 + F.floor(5 * (F.col("_rank").cast("long") - 1) / customers)).cast("int")).drop("_rank")
     return scored.drop("_f", "_m")
 
 

@@ -43,22 +43,21 @@ def hot_keys(df: DataFrame, key: str, share: float | None = None,
 
 def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot: list,
                      buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Left join on ``key`` that spreads each hot key over ``buckets`` tasks.
+    """Left join on ``key`` that spreads each hot key, and the rows without a key, over ``buckets`` tasks.
 
     Rows of the left side with a hot key get a salt from a hash of the whole
     row (the same on every recomputation); right rows of hot keys are copied
     once per salt. Every left row still meets exactly the right rows of its
-    key, so the result equals the plain left join.
+    key, so the result equals the plain left join. NULL matches nothing, so its
+    rows need no copies.
     """
-    if not hot:
-        return left.join(right, key, "left")
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     salted_left = left.withColumn(
-        "_salt", F.when(is_hot, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
-    salted_right = right.withColumn(
-        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1)))
-                           .otherwise(F.array(F.lit(0)))))
+        "_salt", F.when(is_hot | F.col(key).isNull(), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
+    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    # Never a plain literal, which the planner would take out of the join's keys.
+    salted_right = right.withColumn("_salt", F.explode(salts))
     return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")
 
 

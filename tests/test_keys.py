@@ -1,5 +1,7 @@
 """Gap-free surrogate keys: exact, repeatable, and indifferent to partitioning and skew."""
 
+from collections import Counter
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -115,3 +117,23 @@ def test_split_rank_equals_plain_rank(spark):
         Window.partitionBy("k").orderBy(F.col("v").desc_nulls_last())))
     assert sorted(map(tuple, split.select("id", "r").collect())) == \
         sorted(map(tuple, plain.select("id", "r").collect()))
+
+
+def test_rows_without_a_key_are_spread(spark):
+    from strata.operators.skew import salted_left_join
+
+    left = spark.range(4000).select(F.when(F.col("id") % 4 == 0, F.col("id") % 7).alias("k"), "id")
+    right = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (None, "d")], "k bigint, v string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for hot in ([], [1]):
+            joined = salted_left_join(left, right, "k", hot)
+            assert sorted(map(tuple, joined.collect()), key=repr) == sorted(
+                map(tuple, left.join(right, "k", "left").collect()), key=repr)
+            places = joined.select("k", F.spark_partition_id().alias("place")).collect()
+            sizes = Counter(r["place"] for r in places if r["k"] is None)
+            assert len(sizes) == 4 and max(sizes.values()) < 1500
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
