@@ -1,9 +1,9 @@
 """Benchmark decontamination by winnowing.
 
-Of every few consecutive word k-grams only the one with the smallest hash is a
-fingerprint. A document and a benchmark item that share a whole window of words
-therefore share a fingerprint of it. Fingerprints are looked up in those of the
-benchmark, and each hit is extended word by word to the full shared span.
+Of every window of words only the word k-gram with the smallest hash is a
+fingerprint. A document and a benchmark item that share a whole window therefore
+share its fingerprint. Fingerprints of both are matched, and each hit is extended
+to the windows that chose it, which are compared as a whole.
 """
 
 from __future__ import annotations
@@ -15,133 +15,202 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import column, text_udf
+from strata.llm.common import column, staged, text_udf
 from strata.llm.words import Words, blocks
 
 WINDOW = 10
 GRAM = 5
-# Bytes of benchmark text broadcast at once; a larger benchmark is searched in several parts.
-PART_BYTES = 32 << 20
+# Bytes of benchmark text up to which its fingerprints are broadcast; those of a larger one are joined.
+BROADCAST_BYTES = 32 << 20
 
-FOUND = "struct<n_words:bigint, spans:array<struct<start:bigint, stop:bigint>>, items:array<string>>"
+LEAK = "struct<n_words:bigint, n_hit:bigint, items:array<string>>"
+WINDOWS = "array<struct<size:int, print:bigint, hash:bigint, start:int>>"
+WINDOW_TYPE = pa.list_(pa.struct([
+    ("size", pa.int32()), ("print", pa.int64()), ("hash", pa.int64()), ("start", pa.int32())]))
+
+
+def fingerprints(words: Words, size: int, gram: int) -> np.ndarray:
+    """The smallest hash of a k-gram in the window of ``size`` words at each word.
+
+    Windows that reach into the next text are included; ``words.room`` tells them apart.
+    """
+    gram = min(gram, size)
+    grams = words.runs(gram)
+    count = max(0, len(words.hashes) - size + 1)
+    least = grams[:count]
+    for i in range(1, size - gram + 1):
+        least = np.minimum(least, grams[i:i + count])
+    return least
+
+
+def hit_windows(words: Words, size: int, gram: int, known: np.ndarray) -> np.ndarray:
+    """First words of the windows whose fingerprint is in the sorted array ``known``."""
+    least = fingerprints(words, size, gram)
+    if not len(least) or not len(known):
+        return np.zeros(0, np.int64)
+    # Neighbouring windows mostly share their fingerprint, which is looked up once.
+    new = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    place = np.minimum(np.searchsorted(known, least[new]), len(known) - 1)
+    hit = np.repeat(known[place] == least[new], np.diff(np.append(new, len(least))))
+    return np.flatnonzero(hit & (words.room(len(least)) >= size))
+
+
+def item_windows(words: Words, size: int, gram: int, window: int) -> tuple[np.ndarray, ...]:
+    """Item number, fingerprint and hash of the windows of ``size`` words that items are searched by."""
+    sizes = np.diff(words.first)
+    fits = sizes >= window if size == window else sizes == size
+    item = np.repeat(np.arange(len(sizes)), sizes)
+    least = fingerprints(words, size, gram)
+    at = np.flatnonzero(fits[item[:len(least)]] & (words.room(len(least)) >= size))
+    return item[at], least[at], words.runs(size)[at]
 
 
 @dataclass
-class Fingerprints:
-    """Fingerprints of k-grams of one length, sorted, with their places in the benchmark."""
+class Windows:
+    """Distinct windows of one size in the benchmark, sorted by hash, and the items that hold each."""
 
-    gram: int
-    window: int
+    size: int
+    prints: np.ndarray
     hashes: np.ndarray
-    places: np.ndarray
+    first: np.ndarray
+    items: np.ndarray
 
 
 @dataclass
 class Index:
-    """Benchmark items of one part: word hashes, item bounds and fingerprints."""
-
-    words: Words
-    items: list[str | None]
-    item_of: np.ndarray
-    prints: list[Fingerprints]
-
+    """The windows of all benchmark items, by size, and the items' ids."""
 
-def winnowed(words: Words, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the smallest k-gram of every ``window`` words (the first of equals)."""
-    grams = words.runs(gram)
-    each = window - gram + 1
-    count = max(0, len(grams) - each + 1)
-    # The place in the low bits makes the minimum unique and tells where it is.
-    keyed = (grams & ~np.uint64(0xFFFFFFFF)) | np.arange(len(grams), dtype=np.uint64)
-    least = keyed[:count]
-    for i in range(1, each):
-        least = np.minimum(least, keyed[i:i + count])
-    least = least[words.room(count) >= window]
-    places = np.unique((least & np.uint64(0xFFFFFFFF)).astype(np.int64))
-    return places, grams[places]
+    gram: int
+    ids: list[str | None]
+    windows: list[Windows]
 
 
 def build_index(items: list[tuple[str | None, str | None]], window: int, gram: int) -> Index:
-    """Fingerprint benchmark items; an item shorter than a window is one window of its own."""
+    """Index benchmark items; an item shorter than a window is one window of its own."""
     words = Words.of([(text or "").encode() for _, text in items])
-    sizes = np.diff(words.first)
-    prints = []
-    for size in sorted({min(int(s), window) for s in sizes if s}):
-        k = gram if size == window else size
-        places, hashes = winnowed(words, k, size)
-        item = np.searchsorted(words.first, places, "right") - 1
-        fits = sizes[item] >= window if size == window else sizes[item] == size
-        order = np.argsort(hashes[fits], kind="stable")
-        prints.append(Fingerprints(k, size, hashes[fits][order], places[fits][order]))
-    return Index(words, [i for i, _ in items], np.repeat(np.arange(len(items)), sizes), prints)
-
-
-def shared_spans(words: Words, index: Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word spans (start, stop) of the texts that hold windows of items, and the item of each."""
     found = []
-    text_of = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-    for prints in index.prints:
-        places, hashes = winnowed(words, prints.gram, prints.window)
-        low = np.searchsorted(prints.hashes, hashes, "left")
-        times = np.searchsorted(prints.hashes, hashes, "right") - low
-        here = np.repeat(places, times)
-        if not len(here):
-            continue
-        nth = np.arange(len(here)) - np.repeat(np.cumsum(times) - times, times)
-        there = prints.places[np.repeat(low, times) + nth]
-        text, item = text_of[here], index.item_of[there]
-
-        def same(offset: int) -> np.ndarray:
-            a, b = here + offset, there + offset
-            inside = (a >= 0) & (a < len(text_of)) & (b >= 0) & (b < len(index.item_of))
-            a, b = np.where(inside, a, 0), np.where(inside, b, 0)
-            return (inside & (text_of[a] == text) & (index.item_of[b] == item)
-                    & (words.hashes[a] == index.words.hashes[b]))
-
-        whole = np.ones(len(here), bool)
-        for offset in range(prints.gram):
-            whole &= same(offset)
-        start, stop = here.copy(), here + prints.gram
-        for step, edge in ((-1, start), (1, stop)):
-            going = whole.copy()
-            for i in range(prints.window - prints.gram):
-                going &= same(-1 - i if step < 0 else prints.gram + i)
-                edge += step * going
-        whole &= stop - start >= prints.window
-        found.append((start[whole], stop[whole], item[whole]))
-    if not found:
-        return (np.zeros(0, np.int64),) * 3
-    return tuple(np.concatenate(x) for x in zip(*found))
-
-
-def _merged(starts: np.ndarray, stops: np.ndarray) -> list[dict]:
-    """The union of spans, as disjoint spans in order."""
-    order = np.argsort(starts, kind="stable")
-    starts, reach = starts[order], np.maximum.accumulate(stops[order])
-    new = np.concatenate([[True], starts[1:] > reach[:-1]])
-    last = np.concatenate([new[1:], [True]])
-    return [{"start": int(a), "stop": int(b)} for a, b in zip(starts[new], reach[last])]
+    for size in sorted({min(int(s), window) for s in np.diff(words.first) if s}):
+        item, prints, hashes = item_windows(words, size, gram, window)
+        order = np.lexsort((item, hashes))
+        item, hashes = item[order], hashes[order]
+        new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (item[1:] != item[:-1])])
+        item, hashes = item[new], hashes[new]
+        distinct, first = np.unique(hashes, return_index=True)
+        found.append(Windows(size, np.unique(prints), distinct, np.append(first, len(hashes)), item))
+    return Index(gram, [i for i, _ in items], found)
 
 
 def search(texts: pa.Array, index: Index) -> pa.Array:
-    """For every text its words, the spans it shares with items, and those items' ids."""
+    """For every text its number of words, how many of them are hit, and the items that hit them."""
     out = []
     for block in blocks(texts):
         words = Words.of(block)
-        starts, stops, items = shared_spans(words, index)
-        rows = [{"n_words": int(n), "spans": [], "items": []} for n in np.diff(words.first)]
-        text = np.searchsorted(words.first, starts, "right") - 1
-        order = np.argsort(text, kind="stable")
-        cuts = np.flatnonzero(np.diff(text[order])) + 1
-        for group in np.split(order, cuts) if len(order) else []:
-            row, base = rows[text[group[0]]], words.first[text[group[0]]]
-            row["spans"] = _merged(starts[group] - base, stops[group] - base)
-            row["items"] = sorted({index.items[i] for i in items[group]} - {None})
+        change = np.zeros(len(words.hashes) + 1, np.int64)
+        pairs = [np.zeros(0, np.int64)]
+        for windows in index.windows:
+            at = hit_windows(words, windows.size, index.gram, windows.prints)
+            if not len(at):
+                continue
+            hashes = words.runs(windows.size)[at]
+            place = np.minimum(np.searchsorted(windows.hashes, hashes), len(windows.hashes) - 1)
+            same = windows.hashes[place] == hashes
+            at, place = at[same], place[same]
+            np.add.at(change, at, 1)
+            np.add.at(change, at + windows.size, -1)
+            # A window that a text repeats brings its items once.
+            text = np.searchsorted(words.first, at, "right") - 1
+            text, place = np.unique(np.stack([text, place]), axis=1)
+            times = windows.first[place + 1] - windows.first[place]
+            nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            item = windows.items[np.repeat(windows.first[place], times) + nth]
+            pairs.append(np.unique(np.repeat(text, times) * len(index.ids) + item))
+        hit = np.concatenate([[0], np.cumsum(np.cumsum(change[:-1]) > 0)])
+        counts = hit[words.first[1:]] - hit[words.first[:-1]]
+        rows = [{"n_words": int(n), "n_hit": int(h), "items": set()}
+                for n, h in zip(np.diff(words.first), counts)]
+        for pair in np.concatenate(pairs).tolist():
+            text, item = divmod(pair, len(index.ids))
+            rows[text]["items"].add(index.ids[item])
+        for row in rows:
+            row["items"] = sorted(row["items"] - {None})
         out += rows
     return pa.array(out, pa.struct([
-        ("n_words", pa.int64()),
-        ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
-        ("items", pa.list_(pa.string()))]))
+        ("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string()))]))
+
+
+def _signed(values: np.ndarray) -> list[int]:
+    return values.view(np.int64).tolist()
+
+
+def _join_fingerprints(docs: DataFrame, items: DataFrame, text_column: str,
+                       window: int, gram: int) -> DataFrame:
+    """``text_key``, ``n_hit`` and ``items`` of the texts that share windows with items.
+
+    Documents and benchmark meet in joins on fingerprints and then on windows.
+    Texts are told apart by a digest, so that copies share one result.
+    """
+    def of_items(texts: pa.Array) -> pa.Array:
+        out = []
+        for text in texts:
+            words = Words.of([text.as_py() or b""])
+            size = min(len(words.hashes), window)
+            if not size:
+                out.append([])
+                continue
+            _, prints, hashes = item_windows(words, size, gram, window)
+            out.append([{"size": size, "print": p, "hash": h, "start": 0}
+                        for p, h in set(zip(_signed(prints), _signed(hashes)))])
+        return pa.array(out, WINDOW_TYPE)
+
+    benchmark = staged(items.select("item_id", F.inline(text_udf(of_items, WINDOWS)(F.col("text").cast("binary")))),
+                       "benchmark-windows")
+    prints = benchmark.select("size", "print").distinct()
+    sizes = sorted(r["size"] for r in benchmark.select("size").distinct().collect())
+
+    def of_texts(texts: pa.Array) -> pa.Array:
+        out = []
+        for text in texts:
+            words, rows = Words.of([text.as_py() or b""]), []
+            for size in sizes:
+                rows += [{"size": size, "print": p} for p in _signed(np.unique(fingerprints(words, size, gram)))]
+            out.append(rows)
+        return pa.array(out, pa.list_(pa.struct([("size", pa.int32()), ("print", pa.int64())])))
+
+    def around_hits(texts: pa.Array, hits: pa.Array) -> pa.Array:
+        out = []
+        for text, found in zip(texts, hits):
+            words, rows = Words.of([text.as_py() or b""]), []
+            for size in sizes:
+                known = np.array([h["print"] for h in found.as_py() if h["size"] == size], np.int64)
+                at = hit_windows(words, size, gram, np.sort(known.view(np.uint64)))
+                rows += [{"size": size, "print": 0, "hash": h, "start": s}
+                         for h, s in zip(_signed(words.runs(size)[at]), at.tolist())]
+            out.append(rows)
+        return pa.array(out, WINDOW_TYPE)
+
+    text = column(text_column).cast("binary")
+    texts = docs.select(F.md5(text).alias("text_key"), text.alias("text")).filter(F.col("text").isNotNull())
+    hits = (texts.select("text_key", F.inline(text_udf(
+                of_texts, "array<struct<size:int, print:bigint>>")("text")))
+            .join(prints, ["size", "print"], "left_semi")
+            .groupBy("text_key").agg(F.collect_set(F.struct("size", "print")).alias("hits")))
+    # One text of every group of copies goes on.
+    once = texts.join(hits, "text_key").groupBy("text_key").agg(
+        F.first("text").alias("text"), F.first("hits").alias("hits"))
+    windows = staged(once.select("text_key", F.inline(text_udf(around_hits, WINDOWS)("text", "hits")))
+                     .drop("print"), "windows-around-hits")
+    shared = windows.join(benchmark.select("size", "hash").distinct(), ["size", "hash"], "left_semi")
+    hit = shared.select("text_key", F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("word"))
+    hit = hit.distinct().groupBy("text_key").agg(F.count("word").alias("n_hit"))
+    holders = (windows.select("text_key", "size", "hash").distinct()
+               .join(benchmark.select("item_id", "size", "hash"), ["size", "hash"])
+               .groupBy("text_key").agg(F.array_sort(F.collect_set("item_id")).alias("items")))
+    return hit.join(holders, "text_key")
+
+
+def _count_words(texts: pa.Array) -> pa.Array:
+    return pa.array(np.concatenate(
+        [np.zeros(0, np.int64), *[np.diff(Words.of(block).first) for block in blocks(texts)]]), pa.int64())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
@@ -152,36 +221,39 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
     A document word is hit when it lies in any occurrence of ``window``
     consecutive words of an item; an item with fewer words is one window. NULL
     and empty texts have no words, and items without words match nothing. An
-    item with a NULL id marks words but is not listed. ``benchmark`` has the
-    columns ``item_id`` and ``text``; it is broadcast in parts of at most
-    ``PART_BYTES`` (plus one item), so its size is not limited.
+    item with a NULL id marks words but is not listed. Every row is judged by its
+    own text, whatever its id. A column ``leak`` of ``docs`` is replaced.
+
+    ``benchmark`` has the columns ``item_id`` and ``text``. Up to
+    ``BROADCAST_BYTES`` of text its fingerprints are broadcast; those of a larger
+    one are joined with the documents' fingerprints.
     """
-    spark = docs.sparkSession
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // PART_BYTES
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    found = []
-    for part in range(parts):
-        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        index = spark.sparkContext.broadcast(
-            build_index([(r["item_id"], r["text"]) for r in rows], window, gram))
-        scan = text_udf(lambda texts, index=index: search(texts, index.value), FOUND)
-        found.append(scan(column(text_column).cast("binary")))
-    names = [f"_part_{i}" for i in range(parts)]
-    scanned = docs.select("*", *[f.alias(n) for f, n in zip(found, names)])
-    spans = F.flatten(F.array(*[F.col(n)["spans"] for n in names]))
-    covered = F.array_distinct(F.flatten(
-        F.transform(spans, lambda s: F.sequence(s["start"], s["stop"] - 1))))
-    leak = F.struct(
-        F.col(names[0])["n_words"].alias("n_words"),
-        F.size(covered).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(n)["items"] for n in names]))))
-        .alias("items"))
-    return scanned.select(*[column(c) for c in docs.columns if c != "leak"], leak.alias("leak"))
+    others = [c for c in docs.columns if c.lower() != "leak"]
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        index = docs.sparkSession.sparkContext.broadcast(
+            build_index([(r["item_id"], r["text"]) for r in items.collect()], window, gram))
+        scan = text_udf(lambda texts: search(texts, index.value), LEAK)
+        return docs.select(*map(column, others), scan(column(text_column).cast("binary")).alias("leak"))
+    found = _join_fingerprints(docs, items, text_column, window, gram)
+    text = column(text_column).cast("binary")
+    # The columns travel as one, so that none of their names can clash.
+    rows = docs.select(F.struct(*map(column, others)).alias("row"), F.md5(text).alias("text_key"),
+                       text_udf(_count_words, "bigint")(text).alias("n_words"))
+    return rows.join(found, "text_key", "left").select(
+        *[F.col("row")[c].alias(c) for c in others],
+        F.struct("n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+                 F.coalesce("items", F.array().cast("array<string>")).alias("items")).alias("leak"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame,
                       text_column: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold any window of a benchmark item."""
-    kept = find_leaks(docs, benchmark, text_column).filter(F.col("leak")["n_hit"] == 0)
-    return kept.select(*[column(c) for c in docs.columns])
+    """``docs`` without the documents that hold any window of a benchmark item.
+
+    NULL and empty texts stay; rows that share an id are judged one by one.
+    """
+    # The found column must not replace one of the documents' own.
+    kept = docs.select(F.struct(*map(column, docs.columns)).alias("row"), column(text_column).alias("text"))
+    kept = find_leaks(kept, benchmark).filter(F.col("leak")["n_hit"] == 0)
+    return kept.select(*[F.col("row")[c].alias(c) for c in docs.columns])

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from strata.llm.decontamination import drop_contaminated, find_leaks
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -29,7 +31,10 @@ def expected(docs, items):
     return out
 
 
-def test_every_shared_window_is_found(spark, documents):
+@pytest.mark.parametrize("limit", [1 << 20, 0])
+def test_every_shared_window_is_found(spark, documents, monkeypatch, limit):
+    # The fingerprints of a benchmark beyond the limit are joined, not broadcast.
+    monkeypatch.setattr("strata.llm.decontamination.BROADCAST_BYTES", limit)
     draw = random.Random(5)
     vocabulary = ["ab", "cd", "É", "ef9", "gh", "ij"]
     text = lambda n: " ".join(draw.choice(vocabulary) for _ in range(n))
@@ -43,20 +48,23 @@ def test_every_shared_window_is_found(spark, documents):
     docs += [(200, "x " + " ".join(passage[5:25]) + " y"), (201, "x " + " ".join(passage[5:14]) + " y")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     got = {r["doc_id"]: (r["leak"]["n_words"], r["leak"]["n_hit"], r["leak"]["items"])
-           for r in find_leaks(documents(docs, extra=["leak"]), benchmark).collect()}
+           for r in find_leaks(documents(docs, extra=["leak", "_part_0", "text_key", "row"]), benchmark).collect()}
     want = expected(docs, items)
     assert got == want
     assert want[200][1] == 20 and want[201][1] == 0
-    kept = drop_contaminated(documents(docs), benchmark)
+    kept = drop_contaminated(documents(docs, extra=["leak"]), benchmark)
+    assert "leak" in kept.columns
     assert {r["doc_id"] for r in kept.collect()} == {d for d, w in want.items() if not w[1]}
 
 
-def test_large_benchmarks_are_searched_in_parts(spark, documents, monkeypatch):
-    monkeypatch.setattr("strata.llm.decontamination.PART_BYTES", 40)
-    items = [(i, " ".join(f"w{i}x{j}" for j in range(12))) for i in range(6)]
-    docs = [(1, items[0][1] + " and " + items[5][1]), (2, "nothing")]
-    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    got = {r["doc_id"]: (r["leak"]["n_hit"], r["leak"]["items"])
-           for r in find_leaks(documents(docs), benchmark).collect()}
-    assert got == {1: (24, ["0", "5"]), 2: (0, [])}
-    assert find_leaks(documents([]), benchmark.limit(0)).count() == 0
+@pytest.mark.parametrize("limit", [1 << 20, 0])
+def test_repetitive_texts_and_repeated_ids(spark, documents, monkeypatch, limit):
+    monkeypatch.setattr("strata.llm.decontamination.BROADCAST_BYTES", limit)
+    benchmark = spark.createDataFrame(
+        [(1, "so " * 20_000), (2, "so la " * 5_000), (3, "")], "item_id bigint, text string")
+    docs = [(1, "so " * 50_000), (1, "clean"), (1, "so " * 50_000), (2, "la so " * 5), (3, "so " * 9)]
+    got = sorted((r["doc_id"], *r["leak"]) for r in find_leaks(documents(docs), benchmark).collect())
+    assert got == [(1, 1, 0, []), (1, 50_000, 50_000, ["1"]), (1, 50_000, 50_000, ["1"]),
+                   (2, 10, 10, ["2"]), (3, 9, 0, [])]
+    assert find_leaks(documents([]), benchmark).count() == 0
+    assert find_leaks(documents(docs), benchmark.limit(0)).filter("leak.n_hit > 0").count() == 0
