@@ -24,6 +24,14 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores added as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character kept."""
     return F.translate(text, UPPER, UPPER.lower())
@@ -51,8 +59,8 @@ def text_udf(function: Callable, returns: str) -> Callable[..., Column]:
 
 def without(docs: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose id is in the only column of ``ids``; NULL ids stay."""
-    dropped = ids.toDF("_dropped_id")
-    return docs.join(dropped, column(id_column) == F.col("_dropped_id"), "left_anti")
+    name = unused_name(docs, "dropped_id")
+    return docs.join(ids.toDF(name), column(id_column) == column(name), "left_anti")
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import column, text_udf
+from strata.llm.common import column, text_udf, unused_name
 from strata.llm.words import Words, blocks
 
 FEATURE_BITS = 20
@@ -186,13 +186,20 @@ def score_severity(docs: DataFrame, model: SeverityModel, text_column: str = "te
 
     score = text_udf(score, "struct<severity:double, toxic:boolean>")
     kept = [column(c) for c in docs.columns if c.lower() not in ("severity", "toxic")]
-    return (docs.select(*kept, score(column(text_column).cast("binary")).alias("_severity"))
-            .select(*kept, "_severity.severity", "_severity.toxic"))
+    name = unused_name(docs, "scored")
+    return (docs.select(*kept, score(column(text_column).cast("binary")).alias(name))
+            .select(*kept, column(name)["severity"].alias("severity"), column(name)["toxic"].alias("toxic")))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                text_column: str = "text") -> DataFrame:
-    """``docs`` without those that a model fitted on their own labels finds toxic."""
+    """``docs`` without those that a model fitted on their own labels finds toxic.
+
+    NULL and empty texts are judged like texts without features, and rows that
+    share an id one by one. An empty table stays empty.
+    """
     model = fit_severity(docs, labels, id_column, text_column)
-    scored = score_severity(docs.select("*", column(text_column).alias("_text")), model, "_text")
-    return scored.filter(~F.col("toxic")).select(*[column(c) for c in docs.columns])
+    # The verdict must not replace one of the documents' own columns.
+    rows = docs.select(F.struct(*map(column, docs.columns)).alias("row"), column(text_column).alias("text"))
+    kept = score_severity(rows, model).filter(~F.col("toxic"))
+    return kept.select(*[F.col("row")[c].alias(c) for c in docs.columns])

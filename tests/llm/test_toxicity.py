@@ -26,14 +26,15 @@ def test_held_out_documents_are_graded(spark, documents):
     table = spark.createDataFrame([*labels, (None, 0, 1), (3, 0, None)], LABELS)
     model = fit_severity(documents(rows), table)
     unseen, truth = corpus(1000, 400, 2)
-    docs = documents([*unseen, (5000, None), (5001, "")], extra=["toxic"])
+    docs = documents([*unseen, (5000, None), (5001, "")], extra=["toxic", "scored"])
     got = {r["doc_id"]: r for r in score_severity(docs, model).collect()}
     right = sum(got[i]["toxic"] == bool(t) for i, _, t in truth)
     assert right >= 0.98 * len(truth)
     assert not got[5000]["toxic"] and got[5001]["severity"] == got[5000]["severity"] < 0.5
     assert all(0 <= r["severity"] <= 2 for r in got.values())
-    kept = drop_toxic(documents(rows), table)
-    assert kept.columns == documents(rows).columns and 500 < kept.count() < 600
+    clashing = documents(rows, extra=["toxic", "severity", "scored", "_text", "row"])
+    kept = drop_toxic(clashing, table)
+    assert kept.columns == clashing.columns and kept.first()["toxic"] == "x" and 500 < kept.count() < 600
 
 
 def test_grades_share_weights_in_order():
