@@ -6,6 +6,8 @@ and are numbered in the order in which they count.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from strata.plans.warehouse import (
     load_layer, build_gold, load_bronze_from_extracts, load_silver, run_time)
 from strata.schemas import BRONZE, FILE_NAMES, TABLE_OF_FILE
 from strata.sources.extracts import parse_lines, read_extract
-from strata.sources.warehouse import AuditEntry, LoadFailed, Stopwatch, Warehouse
+from strata.sources.warehouse import AuditEntry, LoadFailed, Stopwatch, Warehouse, rows_fingerprint
 
 SALES = "crm_sales_details"
 
@@ -81,6 +83,32 @@ def refresh_from_deliveries(wh: Warehouse, lines: DataFrame, as_of=None) -> list
         return merge_deliveries(wh, lines) + load_silver(wh, run_time(as_of)) + build_gold(wh)
 
 
+def changed_records(lines: DataFrame) -> DataFrame:
+    """Every record that a delivery brought new or changed, so that later jobs can leave out the rest.
+
+    A record is all a delivery's accepted rows of a table under one key, the
+    table's first column; rows without a key and rejected lines are left out. It
+    is compared with the same record of the latest earlier delivery that has it,
+    whatever the order of its rows: ``batch_id``, ``table_name``, ``record_key``,
+    ``change`` (``new`` or ``changed``) and ``previous_batch_id``.
+    """
+    records = []
+    for table, schema in BRONZE.items():
+        columns = schema.fieldNames()
+        key = F.col(columns[0])
+        records.append(read_extract(lines, table).filter(key.isNotNull())
+                       .groupBy("batch_id", F.lit(table).alias("table_name"), key.cast("string").alias("record_key"))
+                       .agg(rows_fingerprint(columns).alias("contents")))
+    # One row per delivery that has the record, however many rows it holds.
+    deliveries = Window.partitionBy("table_name", "record_key").orderBy("batch_id")
+    compared = reduce(DataFrame.unionByName, records).withColumns({
+        "previous_batch_id": F.lag("batch_id").over(deliveries), "before": F.lag("contents").over(deliveries)})
+    change = (F.when(F.col("previous_batch_id").isNull(), "new")
+              .when(F.col("contents") != F.col("before"), "changed"))
+    return (compared.withColumn("change", change).filter(F.col("change").isNotNull())
+            .select("batch_id", "table_name", "record_key", "change", "previous_batch_id"))
+
+
 def load_each_delivery(wh: Warehouse, lines: DataFrame, max_errors: int = 10) -> None:
     """Replace bronze tables by each delivery's files in turn; failed files leave their tables alone.
 

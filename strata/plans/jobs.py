@@ -19,6 +19,7 @@ from strata.operators import quality as Q
 from strata.operators import reports as R
 from strata.operators import sketches as S
 from strata.operators.forecast import forecast_sales
+from strata.operators.repurchase import repurchase_scores
 from strata.plans import deliveries as D
 from strata.plans import warehouse as W
 from strata.plans.star import Star, build_star, cleanse
@@ -269,6 +270,12 @@ def sales_forecast(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, cutoff
     return forecast_sales(monthly_sales_by_category(spark, folder, as_of), cutoff, horizon)
 
 
+def customer_repurchase_scores(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, cutoff="2024-07-01",
+                               months: int = 6) -> DataFrame:
+    """Each customer's chance of ordering again within the months after the cutoff, to aim retention offers."""
+    return repurchase_scores(clean_sales(spark, folder, as_of), cutoff, months)
+
+
 # ---------------------------------------------------------------- quality checks
 
 def check_customer_id_unique(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -597,6 +604,14 @@ def load_audit_history(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, ru
     return W.load_history(wh)
 
 
+def profile_warehouse(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Load all layers and profile every column of their tables, to spot gaps and skew."""
+    wh = _loaded(spark, folder)
+    W.load_silver(wh, as_of)
+    W.build_gold(wh)
+    return W.profile_columns(wh)
+
+
 # ---------------------------------------------------------------- series of deliveries
 
 def _delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -611,6 +626,11 @@ def refresh_from_deliveries(spark: SparkSession, folder: str, as_of=DEFAULT_AS_O
     return R.monthly_sales_by_category(wh.read("gold", "fact_sales"), products, products.count())
 
 
+def delivery_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that each delivery brought new or changed."""
+    return D.changed_records(_delivery_lines(spark, folder))
+
+
 def load_failures_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, max_errors: int = 10) -> DataFrame:
     """Load deliveries in turn; per failed file, the error and the delivery that readers kept."""
     wh = fresh_warehouse(spark)

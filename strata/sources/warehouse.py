@@ -20,7 +20,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -286,14 +286,19 @@ class Warehouse:
                            AND layer = '{layer}' AND table_name = '{table}')""")
 
 
-def contents_fingerprint(df: DataFrame) -> str:
-    """A text that is the same for the same rows, repeats counted, in any order.
+def rows_fingerprint(columns: list[str]) -> Column:
+    """An aggregate that is the same for the same rows, repeats counted, in any order.
 
-    Two 64-bit hashes of every row are summed, so one pass compares tables of any size.
+    Two 64-bit hashes of every row are summed, so it reduces before a shuffle.
     """
-    cells = [cell for c in df.columns for cell in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
-    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(38,0)"))
-    return "/".join(str(value) for value in df.agg(F.count(F.lit(1)), total(1), total(2)).first())
+    cells = [cell for c in columns for cell in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(38,0)")) for seed in (1, 2)]
+    return F.concat_ws("/", F.count(F.lit(1)), *[F.coalesce(s.cast("string"), F.lit("None")) for s in sums])
+
+
+def contents_fingerprint(df: DataFrame) -> str:
+    """The fingerprint of all rows of a table, from one pass."""
+    return df.agg(rows_fingerprint(df.columns)).first()[0]
 
 
 def delete_folder(spark: SparkSession, path: str) -> None:

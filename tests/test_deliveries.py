@@ -57,6 +57,24 @@ def test_merging_one_by_one_equals_all_at_once(spark, warehouse):
     assert spark.read.parquet(at_once.quarantine_path).select("line").collect() == [("too,short",)]
 
 
+def test_changed_records(spark):
+    files = {"crm_cust_info": {**CUSTOMERS, 4: CUSTOMERS[2][::-1]}, "crm_sales_details": {**SALES, 4: SALES[1][::-1]}}
+    # The same rows with an empty field in another place, and one copy of a line less.
+    files["crm_sales_details"][5] = ["SO3,,2,20240301,20240306,20240307,,2,6", *SALES[2][:1]]
+    files["crm_sales_details"][6] = ["SO3,2,,20240301,20240306,20240307,,2,6", *SALES[2][:2]]
+    got = {}
+    for batch, table, key, change, previous in D.changed_records(lines(spark, files)).collect():
+        got.setdefault((table, key), []).append((batch, change, previous))
+    assert {k: sorted(v) for k, v in got.items()} == {
+        ("crm_cust_info", "1"): [(1, "new", None), (2, "changed", 1)],
+        ("crm_cust_info", "2"): [(2, "new", None)],
+        ("crm_sales_details", "SO1"): [(1, "new", None), (2, "changed", 1), (4, "changed", 2), (5, "changed", 4),
+                                       (6, "changed", 5)],
+        ("crm_sales_details", "SO2"): [(1, "new", None)],
+        ("crm_sales_details", "SO3"): [(2, "new", None), (3, "changed", 2), (5, "changed", 3), (6, "changed", 5)],
+        ("crm_sales_details", "so1"): [(3, "new", None)]}
+
+
 def test_failed_files_keep_the_last_good_delivery(spark, warehouse):
     bad = ["1,2"] * 3
     files = {"crm_sales_details": {1: bad, 2: SALES[1], 3: bad, 4: bad}, "crm_cust_info": {2: CUSTOMERS[1]}}
