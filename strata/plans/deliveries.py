@@ -15,7 +15,7 @@ from strata.functions.dates import strict_int_date_invalid
 from strata.operators.cleanse import clean_sales
 from strata.operators.quality import RAW_DATE_COLUMNS
 from strata.plans.warehouse import (
-    load_layer, build_gold, load_bronze_from_extracts, load_silver, run_time)
+    load_layer, build_gold, load_bronze_from_extracts, load_bronze_from_files, load_silver, run_time)
 from strata.schemas import BRONZE, FILE_NAMES, TABLE_OF_FILE
 from strata.sources.extracts import parse_lines, read_extract
 from strata.sources.warehouse import AuditEntry, LoadFailed, Stopwatch, Warehouse, rows_fingerprint
@@ -123,6 +123,30 @@ def load_each_delivery(wh: Warehouse, lines: DataFrame, max_errors: int = 10) ->
         wh.remove_superseded()
 
 
+def load_file_deliveries(wh: Warehouse, folders: dict[int, str], max_errors: int = 10) -> DataFrame:
+    """Replace bronze tables by the CSV files of each delivery's folder in turn, deliveries in order.
+
+    One row per file: its audit figures, and ``live_rows``, what readers of the
+    table find after that delivery.
+    """
+    report = []
+    for batch_id, folder in sorted(folders.items()):
+        wh.start_run()
+        try:
+            entries = load_bronze_from_files(wh, folder, max_errors, batch_id)
+        except LoadFailed as failure:
+            entries = failure.entries
+        live = wh.current_paths("bronze")
+        for e in entries:
+            path = live.get(("bronze", e.table_name))
+            report.append((batch_id, e.table_name, e.rows_read, e.rows_written, e.rows_rejected, e.status,
+                           wh.row_count(path) if path else 0))
+        wh.remove_superseded()
+    return wh.spark.createDataFrame(
+        report, "batch_id bigint, table_name string, rows_read bigint, rows_written bigint, "
+                "rows_rejected bigint, status string, live_rows bigint")
+
+
 def load_failures(wh: Warehouse) -> DataFrame:
     """Failed loads of deliveries, from the audit alone: what went wrong and which rows readers kept.
 

@@ -22,6 +22,7 @@ from strata.operators.forecast import forecast_sales
 from strata.operators.repurchase import repurchase_scores
 from strata.plans import deliveries as D
 from strata.plans import warehouse as W
+from strata.plans.erasure import erase_inactive_customers as erase_customers
 from strata.plans.star import Star, build_star, cleanse
 from strata.schemas import BRONZE
 from strata.session import checkpoint_dir
@@ -612,6 +613,15 @@ def profile_warehouse(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
     return W.profile_columns(wh)
 
 
+def erase_inactive_customers(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                             cutoff="2022-01-01") -> DataFrame:
+    """Load all layers, then erase customers inactive since the cutoff; rows per table before and after."""
+    wh = _loaded(spark, folder)
+    W.load_silver(wh, as_of)
+    W.build_gold(wh)
+    return erase_customers(wh, cutoff, as_of)
+
+
 # ---------------------------------------------------------------- series of deliveries
 
 def _delivery_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,9 +24,9 @@ from strata.operators.quality import (
 from strata.plans.star import build_star, cleanse
 from strata.schemas import (
     BRONZE, GOLD_DESCRIPTIONS, TABLE_OF_FILE, TABLES, TEXT_LIMIT, text_columns)
-from strata.sources.extracts import parse_lines, read_csv_files
+from strata.sources.extracts import parse_lines, read_file_lines
 from strata.sources.warehouse import (
-    AUDIT_COLUMNS, AuditEntry, LoadFailed, Stopwatch, Warehouse)
+    AUDIT_COLUMNS, AuditEntry, LoadFailed, Stopwatch, Warehouse, matching_paths)
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
@@ -120,17 +120,18 @@ def load_bronze(wh: Warehouse, tables: dict[str, DataFrame], max_errors: int = 1
     return load_layer(wh, "bronze", load)
 
 
-def _load_parsed(wh: Warehouse, parsed: dict[str, DataFrame], reject_cols: list[str],
-                 max_errors: int, batch_id: int | None = None) -> list[AuditEntry]:
-    """Load parsed deliveries (typed columns plus ``reason``) into bronze.
+def _load_lines(wh: Warehouse, lines: dict[str, DataFrame], max_errors: int,
+                batch_id: int | None = None) -> list[AuditEntry]:
+    """Load each table's lines into bronze.
 
-    Rejected rows are quarantined with their reason; a table with more than
+    Rejected lines are quarantined with their reason; a table with more than
     ``max_errors`` of them keeps its previous version.
     """
     def load(entry: AuditEntry) -> None:
         name = entry.table_name
-        rows = parsed[name]
-        rejects = rows.filter(F.col("reason").isNotNull()).select(*reject_cols, "reason")
+        rows = parse_lines(lines[name], name)
+        rejects = rows.filter(F.col("reason").isNotNull()).select(
+            "batch_id", "file_name", "line_no", "line", "reason")
         entry.rows_rejected = wh.quarantine(rejects, "bronze", name)
         accepted = (rows.filter(F.col("reason").isNull())
                     .select(*[f.name for f in BRONZE[name].fields]))
@@ -142,7 +143,7 @@ def _load_parsed(wh: Warehouse, parsed: dict[str, DataFrame], reject_cols: list[
             entry.path, entry.rows_written = wh.write_version(accepted, "bronze", name)
             entry.rows_read = entry.rows_written + entry.rows_rejected
 
-    return load_layer(wh, "bronze", load, tuple(parsed), batch_id)
+    return load_layer(wh, "bronze", load, tuple(lines), batch_id)
 
 
 def load_bronze_from_extracts(wh: Warehouse, lines: DataFrame, batch_id: int, max_errors: int = 10,
@@ -153,16 +154,21 @@ def load_bronze_from_extracts(wh: Warehouse, lines: DataFrame, batch_id: int, ma
     with more than ``max_errors`` rejects keeps its table's previous version.
     """
     batch = lines.filter(F.col("batch_id") == F.lit(batch_id))
-    parsed = {name: parse_lines(batch, name) for name in names}
-    return _load_parsed(wh, parsed, ["batch_id", "file_name", "line_no", "line"], max_errors, batch_id)
+    return _load_lines(wh, {name: batch for name in names}, max_errors, batch_id)
 
 
-def load_bronze_from_files(wh: Warehouse, folder: str, max_errors: int = 10) -> list[AuditEntry]:
-    """Load the six delivered CSV files of ``folder`` (``cust_info.csv``, …) into bronze."""
-    root = folder.rstrip("/")
-    parsed = {name: read_csv_files(wh.spark, f"{root}/{file_name}", name)
-              for file_name, name in TABLE_OF_FILE.items()}
-    return _load_parsed(wh, parsed, ["file_name", "record"], max_errors)
+def load_bronze_from_files(wh: Warehouse, folder: str, max_errors: int = 10,
+                           batch_id: int | None = None) -> list[AuditEntry]:
+    """Load the delivered CSV files in ``folder`` (``cust_info.csv``, …) into bronze, each as a whole table.
+
+    A missing file leaves its table alone. Malformed lines are treated as in
+    :func:`load_bronze_from_extracts`; ``batch_id`` names the delivery in the
+    audit and in the quarantine.
+    """
+    delivered = {path.rsplit("/", 1)[-1]: path for path in matching_paths(wh.spark, f"{folder.rstrip('/')}/*.csv")}
+    lines = {table: read_file_lines(wh.spark, delivered[name], batch_id)
+             for name, table in TABLE_OF_FILE.items() if name in delivered}
+    return _load_lines(wh, lines, max_errors, batch_id)
 
 
 def load_silver(wh: Warehouse, as_of=None, strict_dates: bool = False) -> list[AuditEntry]:

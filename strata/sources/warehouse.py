@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
@@ -87,6 +87,7 @@ class Warehouse:
     # Superseded versions of a table that stay for readers who have just opened them.
     keep_versions: int = 1
     _written: list[tuple[str, str, str]] = field(default_factory=list, repr=False)
+    _rejected: list[tuple[str, str]] = field(default_factory=list, repr=False)
     _held: list[AuditEntry] | None = field(default=None, repr=False)
     _views: list[tuple] = field(default_factory=list, repr=False)
 
@@ -121,7 +122,11 @@ class Warehouse:
 
         Until then only this object reads the new tables. If the block raises,
         readers never get any of them. Superseded versions are removed afterwards.
+        A block inside another one commits with it.
         """
+        if self._held is not None:
+            yield
+            return
         self._held, self._views = [], []
         complete = False
         try:
@@ -140,12 +145,14 @@ class Warehouse:
                     self.publish(*view)
                 self.remove_superseded()
 
-    def remove_superseded(self) -> None:
+    def remove_superseded(self, keep: int | None = None) -> None:
         """Delete versions that this object wrote and that newer commits have replaced.
 
-        The current version and the ``keep_versions`` before it stay, so storage
-        stays level over repeated loads. Versions of other runs are left alone.
+        The current version and the ``keep`` (by default ``keep_versions``) before
+        it stay, so storage stays level over repeated loads. Versions of other runs
+        are left alone.
         """
+        keep = self.keep_versions if keep is None else keep
         committed = (self.audit().filter((F.col("status") == "ok") & F.col("path").isNotNull())
                      .select("path", "layer", "table_name", "recorded_at").collect())
         newest: dict[tuple[str, str], list[str]] = {}
@@ -153,12 +160,31 @@ class Warehouse:
             newest.setdefault((row["layer"], row["table_name"]), []).append(row["path"])
         stay = []
         for layer, table, path in self._written:
-            if path in newest.get((layer, table), [path])[:1 + self.keep_versions]:
+            if path in newest.get((layer, table), [path])[:1 + keep]:
                 stay.append((layer, table, path))
             else:
                 delete_folder(self.spark, path)
         self._written = stay
 
+    def folders_of_others(self, tables: Iterable[tuple[str, str]]) -> list[str]:
+        """Versions and rejects of ``tables`` (layer, name) that other objects wrote, which this one never deletes."""
+        own = {_last_two(path) for _, _, path in self._written} | {_last_two(path) for _, path in self._rejected}
+        patterns = []
+        for layer, table in tables:
+            patterns.append(self._path(layer, table, "run=*"))
+            patterns.append(self._path("_quarantine", f"layer={layer}", f"table_name={table}", "run=*", "load=*"))
+        return [path for pattern in patterns for path in matching_paths(self.spark, pattern)
+                if _last_two(path) not in own]
+
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """A new shared folder for intermediate tables, deleted when the block ends."""
+        path = self._path("_scratch", uuid.uuid4().hex)
+        try:
+            yield path
+        finally:
+            delete_folder(self.spark, path)
+
     # ------------------------------------------------------------------ writes
     def write_version(self, df: DataFrame, layer: str, table: str) -> tuple[str, int]:
         """Write ``df`` as a new, not yet visible version; return its path and row count.
@@ -215,8 +241,23 @@ class Warehouse:
         path = self._path("_quarantine", f"layer={layer}", f"table_name={table}",
                           f"run={self.run_id}", f"load={load or uuid.uuid4().hex[:8]}")
         rejects.write.mode("overwrite").parquet(path)
+        if (table, path) not in self._rejected:
+            self._rejected.append((table, path))
         return self.row_count(path)
 
+    def rewrite_rejects(self, keep: Callable[[str, DataFrame], DataFrame]) -> None:
+        """Reduce the rejects that this object stored to those that ``keep(table, rejects)`` returns."""
+        for i, (table, path) in enumerate(self._rejected):
+            rejects = self.spark.read.parquet(path)
+            kept = keep(table, rejects)
+            if kept is rejects:
+                continue
+            # Beside the old folder, so the rows keep the run that they were rejected in.
+            new_path = f"{path}-{uuid.uuid4().hex[:8]}"
+            kept.write.parquet(new_path)
+            self._rejected[i] = (table, new_path)
+            delete_folder(self.spark, path)
+
     # ------------------------------------------------------------------ reads
     def audit(self) -> DataFrame:
         try:
@@ -301,6 +342,18 @@ def contents_fingerprint(df: DataFrame) -> str:
     return df.agg(rows_fingerprint(df.columns)).first()[0]
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a glob pattern, on whatever file system they lie."""
+    context = spark.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = target.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(target)
+    return [status.getPath().toString() for status in found or ()]
+
+
+def _last_two(path: str) -> str:
+    return "/".join(path.rstrip("/").split("/")[-2:])
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder written by this process, on whatever file system it lies."""
     context = spark.sparkContext
