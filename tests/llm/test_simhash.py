@@ -5,6 +5,9 @@ import re
 
 import xxhash
 
+from strata.llm import components as components_module
+from strata.llm.common import staged
+from strata.llm.components import connected_components
 from strata.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates
 
 
@@ -68,3 +71,20 @@ def test_anchors_find_every_close_pair(spark):
 
 def test_empty_table(documents):
     assert near_duplicates(documents([])).count() == 0
+
+
+def test_components_of_a_long_chain_without_broadcasts(spark, monkeypatch):
+    plans = []
+
+    def seen(df, name):
+        out = staged(df, name)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(components_module, "staged", seen)
+    links = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (102, 101), (7, 7)]
+    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
+    assert {tuple(r) for r in found.collect()} == {(i, 1) for i in range(2, 41)} | {(101, 100), (102, 100)}
+    # Later passes are no larger than the first, and no links pass through the driver.
+    assert len(plans) > 4 and not any("BroadcastExchange" in p for p in plans)
+    assert max(map(len, plans[3:])) < 1.5 * max(map(len, plans[:3]))
