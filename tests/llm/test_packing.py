@@ -4,8 +4,10 @@ import zlib
 from array import array
 from collections import defaultdict
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from strata.llm import tokens
 from strata.llm.packing import nonnegative_least_squares, pack_documents, plan
 from strata.llm.tokens import default_tokenizer
 
@@ -57,3 +59,13 @@ def test_least_squares_stays_nonnegative():
 
 def test_empty_table(documents):
     assert pack_documents(documents([])).count() == 0
+
+
+def test_many_texts_are_encoded_a_few_at_a_time(monkeypatch):
+    encoder, sizes, learn = tokens.Encoder(default_tokenizer()), [], tokens.Encoder.learn
+    monkeypatch.setattr(tokens.Encoder, "learn", lambda self, chunks: sizes.append(len(chunks)) or learn(self, chunks))
+    texts = [f"common word{i} text {i}" for i in range(1000)]
+    found = list(encoder.encode(pa.array(texts)))
+    plain = Tokenizer.from_file(default_tokenizer())
+    assert found == [array("I", plain.encode(t, add_special_tokens=False).ids).tobytes() for t in texts]
+    assert len(sizes) == 4 and max(sizes) <= 502
