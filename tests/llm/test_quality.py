@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from strata.llm.quality import GOOD, fit_preferences, fit_quality, measures, score_quality
+from strata.llm import quality
+from strata.llm.quality import GOOD, fit_preferences, fit_quality, measures, preference_sums, score_quality
 
 WORDS = "the quick river of stones and a small boat went along under old trees while rain fell".split()
 
@@ -50,6 +51,33 @@ def test_preferences_recover_known_scores():
     assert np.allclose(found, true, atol=0.1)
 
 
+def test_every_labelled_document_counts(spark, documents, monkeypatch):
+    monkeypatch.setattr(quality, "GROUP_DOCUMENTS", 100)
+    rows = [(i, made_up(i)) for i in range(900)]
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i, _ in rows], "doc_id bigint, quality int")
+    seen, summed = [], quality._summed
+
+    def counted(groups, function):
+        seen.append(summed(groups, lambda good, poor: np.array([1, len(good), len(poor), len(good) * len(poor) > 0])))
+        return summed(groups, function)
+
+    monkeypatch.setattr(quality, "_summed", counted)
+    model = fit_quality(documents(rows), labels)
+    assert all(s.tolist() == [9, 675, 225, 9] for s in seen)
+    x = measures([t.encode() for _, t in rows])
+    # The threshold is the score of the document at the rank that the share of poor ones gives.
+    scores = np.sort((x - x.mean(axis=0)) @ model.weights)
+    assert scores[223] < model.threshold + 1e-6 and model.threshold < scores[225] + 1e-6
+
+
 def test_texts_do_not_influence_each_other():
     texts = [b"", b"a a b", "é! é".encode(), b"a"]
     assert np.allclose(measures(texts), np.concatenate([measures([t]) for t in texts]))
+
+
+def test_sums_over_a_group_are_those_of_its_pairs():
+    draw = np.random.default_rng(2)
+    good, poor = draw.normal(size=(5, 3)), draw.normal(size=(4, 3))
+    weights = np.array([0.5, -1.0, 0.2])
+    pairs = [preference_sums(x[None], y[None], weights) for x in good for y in poor]
+    assert np.allclose(preference_sums(good, poor, weights), np.sum(pairs, axis=0))
