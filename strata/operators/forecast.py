@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import checkpoint_dir
+
 # Yearly growth outside these bounds is taken for an accident of few sales.
 LEAST_GROWTH, MOST_GROWTH = 0.5, 2.0
 
@@ -38,7 +40,9 @@ def forecast_sales(monthly: DataFrame, cutoff: str | dt.date = "2024-07-01", hor
     month; the categories are forecast side by side. NULL is one category.
     """
     cutoff = dt.date.fromisoformat(str(cutoff)[:10])
-    past = monthly.filter(F.col("month") < F.lit(cutoff))
+    checkpoint_dir(monthly.sparkSession)
+    # Read twice below, so the months are computed once.
+    past = monthly.filter(F.col("month") < F.lit(cutoff)).checkpoint()
     totals = {r["month"]: r["total"] for r in
               past.groupBy("month").agg(F.sum("sales_amount").alias("total")).collect()}
     year = lambda back: sum(totals.get(_month(cutoff, -i), 0) for i in range(12 * back - 11, 12 * back + 1))
