@@ -9,12 +9,16 @@ whose number is bounded by periods, categories or ``k``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import as_of_date, calendar_months_between, completed_years, match_key
 from strata.operators.modeling import bounded_broadcast
 from strata.operators.skew import rank_within_key
+from strata.session import checkpoint_dir
 
 
 def _sum0(c: str) -> Column:
@@ -452,15 +456,43 @@ def sales_cube(fact: DataFrame, products: DataFrame, customers: DataFrame,
              .agg(_sum0("sales_amount").alias("sales"), _sum0("quantity").alias("qty")))
     lines = _attach(lines, products, "product_key", ["category"], products_rows)
     lines = _attach(lines, customers, "customer_key", ["country"], customers_rows)
+    checkpoint_dir(fact.sparkSession)
+    # Read three times below, so the lines are computed once.
+    lines = lines.select("year", "country", "category", "order_number", "customer_key", "sales",
+                         "qty").checkpoint()
     keys = ["year", "_country_key", "_category_key"]
-    cube = lines.withColumns({"_country_key": match_key("country"),
-                              "_category_key": match_key("category")}).cube(*keys).agg(
-        *[(F.grouping(k) == 0).alias(f"by_{n}")
-          for k, n in zip(keys, ("year", "country", "category"))],
+    flags = ["by_year", "by_country", "by_category"]
+    match = {"_country_key": match_key("country"), "_category_key": match_key("category")}
+    # One row per exact spelling, so subtotals and spellings are taken from few rows.
+    spellings = (lines.groupBy("year", "country", "category")
+                 .agg(F.sum("sales").alias("sales"), F.sum("qty").alias("qty")).withColumns(match))
+    totals = spellings.cube(*keys).agg(
+        *[(F.grouping(k) == 0).alias(f) for k, f in zip(keys, flags)],
         F.min("country").alias("country"), F.min("category").alias("category"),
-        _count_distinct_non_null("order_number").alias("orders"),
-        _count_distinct_non_null("customer_key").alias("customers"),
-        _sum0("sales").alias("total_sales"), _sum0("qty").alias("total_quantity"))
+        F.sum("sales").alias("total_sales"), F.sum("qty").alias("total_quantity"))
+
+    def subtotal(kept: tuple[bool, ...]) -> Callable[[Column], Column]:
+        """The subtotal that a cell falls in if it is split by the ``kept`` keys only."""
+        return lambda cell: F.struct(*[F.lit(k).alias(f) for k, f in zip(kept, flags)],
+                                     *[F.when(F.lit(k), cell[key]).alias(key) for k, key in zip(kept, keys)])
+
+    def subtotals(counted: str, name: str) -> DataFrame:
+        """In how many distinct values of ``counted`` each subtotal occurs."""
+        cells = (lines.filter(F.col(counted).isNotNull()).select(counted, "year", *[
+            c.alias(k) for k, c in match.items()]).groupBy(counted)
+            .agg(F.collect_set(F.struct(*keys)).alias("cells")))
+        # Each value names its subtotals once, and these are counted before they are shuffled.
+        levels = [F.transform("cells", subtotal(kept)) for kept in product((False, True), repeat=len(keys))]
+        return (cells.select(F.inline(F.array_distinct(F.concat(*levels))))
+                .groupBy(*flags, *keys).agg(F.count(F.lit(1)).alias(name)))
+
+    cube = totals.unionByName(subtotals("order_number", "orders"), allowMissingColumns=True)
+    cube = cube.unionByName(subtotals("customer_key", "customers"), allowMissingColumns=True)
+    zero = F.lit(0)
+    cube = cube.groupBy(*flags, *keys).agg(
+        F.min("country").alias("country"), F.min("category").alias("category"),
+        *[F.coalesce(F.sum(c), zero).cast("long").alias(c)
+          for c in ("orders", "customers", "total_sales", "total_quantity")])
     return cube.select(
         "by_year", "by_country", "by_category", "year",
         *[F.when(F.col(f"by_{n}"), F.col(n)).alias(n) for n in ("country", "category")],

@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from strata.operators import reports as R
+from strata.operators.forecast import forecast_sales
 
 D = dt.date
 FACT = "order_number string, product_key long, customer_key long, order_date date, sales_amount int, quantity int"
@@ -47,3 +50,34 @@ def test_scores_count_the_strictly_worse(spark, monkeypatch):
     for floor in (10**6, 0):
         monkeypatch.setattr("strata.operators.skew.HOT_KEY_MIN_ROWS", floor)
         assert {tuple(r) for r in R.customer_rfm_scores(fact, "2025-01-01 00:00:00").collect()} == want
+
+
+def test_sales_cube_repeats_no_lines_per_subtotal(spark):
+    fact = spark.createDataFrame(
+        [("A", 1, 1, dt.date(2024, 1, 1), 5, 1), ("A", 2, 1, dt.date(2024, 1, 1), 6, 1),
+         (None, 1, None, dt.date(2023, 1, 1), 7, 1), ("B", None, 2, dt.date(2023, 1, 1), None, 2)],
+        "order_number string, product_key bigint, customer_key bigint, order_date date, "
+        "sales_amount int, quantity int")
+    products = spark.createDataFrame([(1, "Bikes"), (2, "bikes ")], "product_key bigint, category string")
+    customers = spark.createDataFrame([(1, "France"), (2, None)], "customer_key bigint, country string")
+    cube = R.sales_cube(fact, products, customers)
+    rows = {tuple(r)[:6]: tuple(r)[6:] for r in cube.collect()}
+    assert rows[False, False, False, None, None, None] == (2, 2, 18, 5)
+    assert rows[False, False, True, None, None, "Bikes"] == (1, 1, 18, 3)
+    assert rows[True, False, False, 2023, None, None] == (1, 1, 7, 3)
+    # Only the few sums per spelling are copied for every subtotal.
+    assert cube._jdf.queryExecution().optimizedPlan().toString().count("Expand ") == 1
+
+
+def test_forecast_computes_the_months_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(amount):
+        seen.add(1)
+        return amount
+
+    months = spark.createDataFrame([(dt.date(2023, m, 1), "Bikes", 10 * m) for m in range(1, 13)],
+                                   "month date, category string, sales_amount bigint")
+    monthly = months.withColumn("sales_amount", F.udf(counted, "bigint")("sales_amount"))
+    assert forecast_sales(monthly, "2024-01-01", 2).count() == 2
+    assert seen.value == 12
