@@ -63,6 +63,12 @@ def test_offers_equal_plain_count(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_offers_bring_customers_lines_together_once(spark, capsys):
+    baskets.recommend_products(spark.createDataFrame(made_up_sales(), SALES)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("hashpartitioning(customer_id") == 1
+
+
 def made_up_months(years=5, growth=1.2):
     """Sales with seasons and growth, and some noise; one category is nameless."""
     draw = random.Random(5)
