@@ -112,15 +112,19 @@ def changed_records(lines: DataFrame) -> DataFrame:
 def load_each_delivery(wh: Warehouse, lines: DataFrame, max_errors: int = 10) -> None:
     """Replace bronze tables by each delivery's files in turn; failed files leave their tables alone.
 
-    Failures are in the audit, where :func:`load_failures` finds them.
+    Failures are in the audit, where :func:`load_failures` finds them. The lines
+    are first laid out by delivery and file, so that every load reads only its own.
     """
-    for batch_id, names in delivered_tables(lines).items():
-        wh.start_run()
-        try:
-            load_bronze_from_extracts(wh, lines, batch_id, max_errors, names)
-        except LoadFailed:
-            pass  # recorded in the audit; the next delivery may load
-        wh.remove_superseded()
+    with wh.scratch() as scratch:
+        lines.write.partitionBy("batch_id", "file_name").parquet(scratch)
+        lines = wh.spark.read.schema(lines.schema).parquet(scratch)
+        for batch_id, names in delivered_tables(lines).items():
+            wh.start_run()
+            try:
+                load_bronze_from_extracts(wh, lines, batch_id, max_errors, names)
+            except LoadFailed:
+                pass  # recorded in the audit; the next delivery may load
+            wh.remove_superseded()
 
 
 def load_file_deliveries(wh: Warehouse, folders: dict[int, str], max_errors: int = 10) -> DataFrame:

@@ -24,7 +24,7 @@ from strata.operators.quality import (
 from strata.plans.star import build_star, cleanse
 from strata.schemas import (
     BRONZE, GOLD_DESCRIPTIONS, TABLE_OF_FILE, TABLES, TEXT_LIMIT, text_columns)
-from strata.sources.extracts import parse_lines, read_file_lines
+from strata.sources.extracts import loadable_lines, parse_lines, read_file_lines
 from strata.sources.warehouse import (
     AUDIT_COLUMNS, AuditEntry, LoadFailed, Stopwatch, Warehouse, matching_paths)
 
@@ -130,18 +130,20 @@ def _load_lines(wh: Warehouse, lines: dict[str, DataFrame], max_errors: int,
     def load(entry: AuditEntry) -> None:
         name = entry.table_name
         rows = parse_lines(lines[name], name)
-        rejects = rows.filter(F.col("reason").isNotNull()).select(
-            "batch_id", "file_name", "line_no", "line", "reason")
-        entry.rows_rejected = wh.quarantine(rejects, "bronze", name)
         accepted = (rows.filter(F.col("reason").isNull())
                     .select(*[f.name for f in BRONZE[name].fields]))
+        # Not visible before it is recorded, so lines are parsed again only where some were rejected.
+        path, written = wh.write_version(accepted, "bronze", name)
+        entry.rows_read = loadable_lines(lines[name], name).count()
+        entry.rows_rejected = entry.rows_read - written
+        if entry.rows_rejected:
+            wh.quarantine(rows.filter(F.col("reason").isNotNull()).select(
+                "batch_id", "file_name", "line_no", "line", "reason"), "bronze", name)
         if entry.rows_rejected > max_errors:
             entry.status = "failed"
             entry.error = f"{entry.rows_rejected} rejected lines exceed max_errors={max_errors}"
-            entry.rows_read = entry.rows_rejected + accepted.count()
         else:
-            entry.path, entry.rows_written = wh.write_version(accepted, "bronze", name)
-            entry.rows_read = entry.rows_written + entry.rows_rejected
+            entry.path, entry.rows_written = path, written
 
     return load_layer(wh, "bronze", load, tuple(lines), batch_id)
 

@@ -96,6 +96,19 @@ def test_strict_load_refuses_impossible_dates(spark, warehouse):
         (2, "1 dates are not in the calendar")]
 
 
+@pytest.mark.parametrize("load", [D.load_each_delivery])
+def test_every_delivered_line_is_read_once(spark, warehouse, load):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(line):
+        reads.add(1)
+        return line
+
+    delivered = lines(spark, {"crm_sales_details": SALES})
+    load(warehouse(), delivered.withColumn("line", F.udf(read).asNondeterministic()("line")))
+    assert reads.value == delivered.count()
+
+
 # Of SO1 the second delivery counts; "so1" is another order, and the line without a number is none.
 CURRENT = [("SO1", 2, 2, dt.date(2024, 1, 1), 60, 6), ("SO2", 1, 1, dt.date(2024, 1, 5), 10, 1),
            ("SO3", 3, 1, dt.date(2024, 3, 1), 12, 2), ("so1", 3, 1, None, 5, 1)]
