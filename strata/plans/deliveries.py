@@ -175,26 +175,31 @@ def load_sales_strictly(wh: Warehouse, lines: DataFrame, as_of=None) -> DataFram
     as_of, report = run_time(as_of), []
     live_batch, live_sales = None, 0
     sales_lines = lines.filter(F.col("file_name") == FILE_NAMES[SALES])
-    for batch_id in delivered_tables(sales_lines):
-        wh.start_run()
-        watch = Stopwatch()
-        accepted = read_extract(sales_lines.filter(F.col("batch_id") == batch_id), SALES)
-        impossible = sum((F.coalesce(strict_int_date_invalid(F.col(c)), F.lit(False)).cast("long")
-                          for c in RAW_DATE_COLUMNS), F.lit(0))
-        rows, dates = accepted.agg(F.count(F.lit(1)), F.coalesce(F.sum(impossible), F.lit(0))).first()
-        entry = AuditEntry("silver", SALES, rows_read=rows, batch_id=batch_id)
-        if dates:
-            entry.status, entry.error = "failed", f"{dates} dates are not in the calendar"
-        else:
-            entry.path, entry.rows_written = wh.write_version(clean_sales(accepted, as_of), "silver", SALES)
-        entry.seconds = watch.seconds()
-        wh.record([entry])
-        if entry.status == "ok":
-            wh.publish("silver", SALES, entry.path)
-            live_batch = batch_id
-            live_sales = wh.read("silver", SALES).agg(F.sum(F.col("sls_sales").cast("long"))).first()[0] or 0
-            wh.remove_superseded()
-        report.append((batch_id, rows, dates, entry.status, live_batch, live_sales))
+    with wh.scratch() as scratch:
+        # Every line is parsed once, and each delivery reads only its own rows.
+        parsed = read_extract(sales_lines, SALES)
+        parsed.write.partitionBy("batch_id").parquet(scratch)
+        parsed = wh.spark.read.schema(parsed.schema).parquet(scratch)
+        for batch_id in delivered_tables(sales_lines):
+            wh.start_run()
+            watch = Stopwatch()
+            accepted = parsed.filter(F.col("batch_id") == batch_id)
+            impossible = sum((F.coalesce(strict_int_date_invalid(F.col(c)), F.lit(False)).cast("long")
+                              for c in RAW_DATE_COLUMNS), F.lit(0))
+            rows, dates = accepted.agg(F.count(F.lit(1)), F.coalesce(F.sum(impossible), F.lit(0))).first()
+            entry = AuditEntry("silver", SALES, rows_read=rows, batch_id=batch_id)
+            if dates:
+                entry.status, entry.error = "failed", f"{dates} dates are not in the calendar"
+            else:
+                entry.path, entry.rows_written = wh.write_version(clean_sales(accepted, as_of), "silver", SALES)
+            entry.seconds = watch.seconds()
+            wh.record([entry])
+            if entry.status == "ok":
+                wh.publish("silver", SALES, entry.path)
+                live_batch = batch_id
+                live_sales = wh.read("silver", SALES).agg(F.sum(F.col("sls_sales").cast("long"))).first()[0] or 0
+                wh.remove_superseded()
+            report.append((batch_id, rows, dates, entry.status, live_batch, live_sales))
     return wh.spark.createDataFrame(
         report, "batch_id bigint, rows_accepted bigint, impossible_dates bigint, status string, "
                 "live_batch_id bigint, live_sales bigint")

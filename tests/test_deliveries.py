@@ -96,7 +96,7 @@ def test_strict_load_refuses_impossible_dates(spark, warehouse):
         (2, "1 dates are not in the calendar")]
 
 
-@pytest.mark.parametrize("load", [D.load_each_delivery])
+@pytest.mark.parametrize("load", [D.load_each_delivery, D.load_sales_strictly])
 def test_every_delivered_line_is_read_once(spark, warehouse, load):
     reads = spark.sparkContext.accumulator(0)
 
