@@ -1,5 +1,6 @@
 """Versioned loads: audit rows, idempotent refresh, failures that keep the last good tables."""
 
+import os
 import tempfile
 
 import pytest
@@ -158,3 +159,10 @@ def test_refresh_table_replaces_or_keeps(spark):
     wh.start_run()
     wh.refresh_table(spark.createDataFrame([(4,)], "x int"), "silver", "demo")
     assert [r[0] for r in spark.sql("SELECT x FROM silver.demo").collect()] == [4]
+
+
+def test_versions_are_stored_compactly(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="strata-wh-"), in_catalog=False)
+    path, rows = wh.write_version(spark.range(3).coalesce(1), "silver", "t")
+    assert rows == 3
+    assert [f for f in os.listdir(path) if ".zst" in f and f.endswith(".parquet")]
