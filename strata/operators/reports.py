@@ -70,7 +70,7 @@ def monthly_sales_by_category(fact: DataFrame, products: DataFrame,
             .select("month", "category", "sales_amount", "order_lines"))
 
 
-def _customer_totals(fact: DataFrame) -> DataFrame:
+def customer_totals(fact: DataFrame) -> DataFrame:
     """Per-customer aggregates over fact rows with a customer key."""
     return (fact.filter(F.col("customer_key").isNotNull())
             .groupBy("customer_key")
@@ -83,10 +83,12 @@ def _customer_totals(fact: DataFrame) -> DataFrame:
 
 
 def customer_behavior(fact: DataFrame, customers: DataFrame, as_of,
-                      customers_rows: int | None = None) -> DataFrame:
+                      customers_rows: int | None = None, totals: DataFrame | None = None) -> DataFrame:
     """Per customer: orders, distinct products, spend, quantity, first and last
-    order, and days since the last order at the run date."""
-    totals = _customer_totals(fact)
+    order, and days since the last order at the run date.
+
+    ``totals`` are the :func:`customer_totals` of ``fact``, if already computed."""
+    totals = customer_totals(fact) if totals is None else totals
     out = _attach(totals, customers, "customer_key", ["customer_id"], customers_rows)
     return out.select(
         "customer_key", "customer_id", "orders", "products", "total_sales", "total_quantity",
@@ -308,9 +310,11 @@ def customer_spend_segments(fact: DataFrame) -> DataFrame:
 
 
 def customer_report(fact: DataFrame, customers: DataFrame, as_of,
-                    customers_rows: int | None = None) -> DataFrame:
-    """One consolidated row per buying customer: profile, age, segment, recency and averages."""
-    totals = _customer_totals(fact)
+                    customers_rows: int | None = None, totals: DataFrame | None = None) -> DataFrame:
+    """One consolidated row per buying customer: profile, age, segment, recency and averages.
+
+    ``totals`` are the :func:`customer_totals` of ``fact``, if already computed."""
+    totals = customer_totals(fact) if totals is None else totals
     out = _attach(totals, customers, "customer_key",
                   ["customer_number", "first_name", "last_name", "birthdate"], customers_rows)
     lifespan = calendar_months_between("first_order_date", "last_order_date")

@@ -291,16 +291,22 @@ def refresh_reports(wh: Warehouse, as_of=None) -> list[AuditEntry]:
     """Write the six report tables from the committed star schema; readers switch to all of them together.
 
     The gold tables are read as they were built, with the row counts known from
-    their files, and not built again for any report.
+    their files, and not built again for any report. Both customer reports take
+    the same totals, so the sales are brought together by customer once.
     """
     as_of = run_time(as_of)
     paths = wh.current_paths("gold")
     gold = wh.read_layer("gold", GOLD_TABLES)
     fact, customers, products = gold["fact_sales"], gold["dim_customers"], gold["dim_products"]
     n_customers, n_products = (wh.row_count(paths["gold", t]) for t in ("dim_customers", "dim_products"))
+
+    def written(df: DataFrame, path: str) -> DataFrame:
+        df.write.parquet(path)
+        return wh.spark.read.parquet(path)
+
     builders = {
-        "customer_behavior": lambda: reports.customer_behavior(fact, customers, as_of, n_customers),
-        "customer_report": lambda: reports.customer_report(fact, customers, as_of, n_customers),
+        "customer_behavior": lambda: reports.customer_behavior(fact, customers, as_of, n_customers, totals.result()),
+        "customer_report": lambda: reports.customer_report(fact, customers, as_of, n_customers, totals.result()),
         "product_performance": lambda: reports.product_performance(fact, products, n_products),
         "product_report": lambda: reports.product_report(fact, products, as_of, n_products),
         "sales_trends": lambda: reports.sales_trends(fact, "month"),
@@ -310,7 +316,8 @@ def refresh_reports(wh: Warehouse, as_of=None) -> list[AuditEntry]:
     def load(entry: AuditEntry) -> None:
         entry.path, entry.rows_written = wh.write_version(builders[entry.table_name](), "reports", entry.table_name)
 
-    with wh.together():
+    with wh.scratch() as scratch, ThreadPoolExecutor(1) as pool, wh.together():
+        totals = pool.submit(written, reports.customer_totals(fact), scratch)
         return load_layer(wh, "reports", load, tuple(builders))
 
 

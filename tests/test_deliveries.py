@@ -7,6 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import reports
 from strata.plans import deliveries as D
 from strata.plans import warehouse as W
 from strata.schemas import FILE_NAMES, TABLE_OF_FILE
@@ -169,14 +170,18 @@ def test_one_append_switches_all_views(spark, tmp_path):
         assert seen() == [value, value]
 
 
-def test_reports_come_from_one_committed_star(spark, warehouse):
+def test_reports_come_from_one_committed_star(spark, warehouse, monkeypatch):
     sales = {1: [line.replace("P2", "HE-1").replace("P1", "HE-1") for line in SALES[1]]}
     files = {"crm_cust_info": CUSTOMERS, "crm_sales_details": sales,
              "crm_prd_info": {1: ["7,AC-HE-HE-1,Helmet,4,S,2020-01-01 00:00:00,"]}}
     wh = warehouse()
     D.refresh_from_deliveries(wh, lines(spark, files), AS_OF)
     before = wh.current_paths("gold")
+    computed = []
+    customer_totals = reports.customer_totals
+    monkeypatch.setattr(reports, "customer_totals", lambda fact: computed.append(fact) or customer_totals(fact))
     W.refresh_reports(wh, AS_OF)
+    assert len(computed) == 1
     totals = {r["report_name"]: (r["rows"], r["total_sales"]) for r in W.report_totals(wh).collect()}
     assert totals == {"customer_behavior": (2, 47), "customer_report": (2, 47), "product_performance": (1, 47),
                       "product_report": (1, 47), "sales_trends": (1, 47), "yearly_product_performance": (1, 47)}
