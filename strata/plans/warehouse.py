@@ -342,29 +342,38 @@ def load_history(wh: Warehouse) -> DataFrame:
         (F.col("fingerprint") == F.lag("fingerprint").over(runs)).alias("same_as_previous"))
 
 
+# The type that a column's values are counted in, where that is not text.
+_COUNTED_AS = {"int": "bigint", "bigint": "bigint", "date": "date", "timestamp_ntz": "timestamp_ntz"}
+
+
 def profile_columns(wh: Warehouse) -> DataFrame:
     """Profile every column of the committed layers and store the profile as a table.
 
     One row per column: ``rows``, ``null_rows``, ``distinct_values`` and
     ``top_rows``, the rows that hold its most frequent value. All counts are
-    exact. Values are counted per column and text before anything is summed up,
-    so a value that most rows share is no burden to any task.
+    exact. Values are counted per column before anything is summed up, so a
+    value that most rows share is no burden to any task. Numbers, dates and
+    times are compared as they are, and only other values as text.
     """
-    columns, cells = [], []
+    columns, cells = [], {}
     for (layer, table), path in sorted(wh.current_paths().items()):
         if layer not in ("bronze", "silver", "gold"):
             continue
         df, rows = wh.spark.read.parquet(path), wh.row_count(path)
-        values = []
-        for name in df.columns:
-            values.append(F.struct(F.lit(len(columns)).alias("no"), F.col(name).cast("string").alias("value")))
+        values = {}
+        for name, dtype in df.dtypes:
+            kind = _COUNTED_AS.get(dtype, "string")
+            values.setdefault(kind, []).append(
+                F.struct(F.lit(len(columns)).alias("no"), F.col(name).cast(kind).alias("value")))
             columns.append((len(columns), layer, table, name, rows))
-        cells.append(df.select(F.inline(F.array(*values))))
-    counts = reduce(DataFrame.unionByName, cells).groupBy("no", "value").agg(F.count(F.lit(1)).alias("n"))
+        for kind, found in values.items():
+            cells.setdefault(kind, []).append(df.select(F.inline(F.array(*found))))
     filled = F.when(F.col("value").isNotNull(), F.col("n"))
-    profile = counts.groupBy("no").agg(
-        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_rows"),
-        F.count(filled).alias("distinct_values"), F.max(filled).alias("top_rows"))
+    profile = reduce(DataFrame.unionByName, [
+        reduce(DataFrame.unionByName, same_kind).groupBy("no", "value").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("no").agg(F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_rows"),
+                           F.count(filled).alias("distinct_values"), F.max(filled).alias("top_rows"))
+        for same_kind in cells.values()])
     names = wh.spark.createDataFrame(
         columns, "no int, layer string, table_name string, column_name string, rows bigint")
     found = names.join(F.broadcast(profile), "no", "left").select(
